@@ -8,15 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def quoted(name: str) -> str:
-    """A column name as SQL text."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def double_sql(value: float | None) -> str:
-    """A double as SQL text that keeps every bit; a bare ``0.1`` would be read as a decimal."""
-    return "double(null)" if value is None else f"double('{float(value)!r}')"
+from riskloom.functions.literals import quoted
 
 
 def finite_sql(name: str) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import finite_sql
+from riskloom.operators.quantiles import finite_cells
 from riskloom.session import small_table
 
 _MOMENTS = (
@@ -51,6 +52,18 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def correlations_with(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """One row of the matrix, as ``column_name`` and ``correlation``. So few pairs fit a plain aggregate."""
+    known = rows.selectExpr(f"{finite_sql(target)} as _target", *columns).where("_target is not null")
+    varies = "min(value) < max(value) and min(_target) < max(_target)"
+    found = finite_cells(known, columns, ["_target"]).groupBy("column_name")
+    found = found.agg(F.expr(f"if({varies}, nanvl(corr(value, _target), null), null) as r"))
+    names = small_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
+    return names.join(F.broadcast(found), "column_name", "left").selectExpr(
+        "column_name", f"if(abs(r) > 1 or column_name = '{target}', sign(r), r) as correlation"
+    )
+
+
 def _task_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Reduce a task's rows to one row per pair. Entry [a, b] describes column a where b is present too."""
     origin = None

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import quoted
-from riskloom.operators.ordering import SLICE, with_slices
+from riskloom.functions.literals import quoted
+from riskloom.operators.ordering import SLICE, slice_cuts, with_slices
 
 # 2**18 registers give a standard error of 0.2%, and near-exact counts for small tables.
 _SKETCH_BITS = 18
@@ -32,7 +32,8 @@ def repeated_rows(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataF
     A set is ranked in slices of ``row_id``, so it may be of any size.
     """
     first = f"first_{row_id}"
-    sliced = with_slices(rows.selectExpr(row_id, f"struct({', '.join(columns)}) as _values"), row_id)
+    packed = rows.selectExpr(row_id, f"struct({', '.join(columns)}) as _values")
+    sliced = with_slices(packed, row_id, slice_cuts(rows, row_id))
     in_set = Window.partitionBy("_values").orderBy(SLICE)
     whole_set = in_set.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     slices = (

@@ -1,4 +1,4 @@
-"""Exact ranks and running totals that never put a whole group into one task.
+"""Exact ranks and running totals that never put a large group into one task.
 
 A window over a group is computed by a single task. Here the ordering column is first cut into slices of
 about equal size. Windows then run within a slice, and each slice starts from the total of those before
@@ -8,73 +8,59 @@ it, which comes from a pre-aggregated table with one row per group and slice.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import slice_count
+from riskloom.functions.literals import quoted
+from riskloom.operators import skew
 
 SLICE = "_slice"
 
 
-def bucketize(rows: DataFrame, column: str, cuts: Iterable[float], output: str) -> DataFrame:
-    """Add ``output``: how many of the distinct finite ``cuts`` lie at or below the column's value."""
-    borders = sorted({float(cut) for cut in cuts if math.isfinite(cut)})
-    if not borders:
-        return rows.withColumn(output, F.when(F.col(column).isNotNull(), 0))
-    bucketizer = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol=column, outputCol=output)
-    return bucketizer.transform(rows).withColumn(output, F.col(output).cast("int"))
+def slice_cuts(rows: DataFrame, column: str) -> list[float]:
+    """Values of a numeric column that cut the table into even slices; none for a small table."""
+    values = sorted(row[0] for row in skew.load_sample(rows.select(column)) if row[0] is not None)
+    return values[skew.SAMPLE_ROWS_PER_SLICE :: skew.SAMPLE_ROWS_PER_SLICE]
 
 
-def with_slices(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``SLICE``, which never falls as the numeric, non-null ``column`` rises. Reads that column once."""
-    slices = slice_count(rows.sparkSession)
-    cuts = rows.approxQuantile(column, [step / slices for step in range(1, slices)], 0.25 / slices)
-    return bucketize(rows, column, cuts, SLICE)
+def with_slices(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
+    """Add ``SLICE``: how many of the distinct finite ``cuts`` lie at or below the column's value."""
+    borders = sorted({float(cut) + 0.0 for cut in cuts if math.isfinite(cut)})
+    if not borders:
+        return rows.withColumn(SLICE, F.when(F.col(column).isNotNull(), 0))
+    # Adding zero turns -0.0 into 0.0, which Bucketizer would tell apart.
+    numbers = rows.withColumn("_number", F.col(column) + 0.0)
+    bucketizer = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="_number", outputCol=SLICE)
+    return bucketizer.transform(numbers).withColumn(SLICE, F.col(SLICE).cast("int")).drop("_number")
 
 
-def running_totals(
-    sliced: DataFrame, order: Sequence[str], amounts: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def running_totals(rows: DataFrame, order: str, amounts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``<amount>_before``, summed over the group's earlier rows, and the group's ``<amount>_total``.
 
-    ``sliced`` has a ``SLICE`` column that follows ``order``, and no null in ``by``.
+    ``order`` is numeric, and neither it nor ``by`` holds nulls. ``rows`` is read several times, so it
+    should be a scan or a stored table.
     """
-    in_slice = [*by, SLICE]
-    group = Window.partitionBy(*by).orderBy(SLICE)
-    earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier_rows = Window.partitionBy(*in_slice).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-    sums = sliced.groupBy(*in_slice).agg(*(F.sum(amount).alias(amount) for amount in amounts))
-    starts = sums.select(
-        *in_slice,
-        *(F.zeroifnull(F.sum(amount).over(earlier_slices)).alias(f"{amount}_before") for amount in amounts),
-        *(F.sum(amount).over(all_slices).alias(f"{amount}_total") for amount in amounts),
+    cuts = slice_cuts(rows, order)
+    sliced, in_slice = with_slices(rows, order, cuts), [*by, SLICE]
+    if not cuts:
+        return _window_totals(sliced, in_slice, order, amounts).drop(SLICE)
+
+    sums = sliced.groupBy(*in_slice).agg(*(F.sum(amount).alias(f"_{amount}") for amount in amounts))
+    starts = _window_totals(sums, by, SLICE, [f"_{amount}" for amount in amounts])
+    return _window_totals(sliced, in_slice, order, amounts).join(starts, in_slice).selectExpr(
+        *map(quoted, rows.columns),
+        *(f"_{amount}_before + {amount}_before as {amount}_before" for amount in amounts),
+        *(f"_{amount}_total as {amount}_total" for amount in amounts),
     )
-    before = {
-        f"{amount}_before": F.col(f"{amount}_before") + F.zeroifnull(F.sum(amount).over(earlier_rows))
-        for amount in amounts
-    }
-    return sliced.join(starts, in_slice).withColumns(before).drop(SLICE)
-
-
-def number_sliced_rows(sliced: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add each row's ``place`` in its group, from 1, and the ``group_size``."""
-    totals = running_totals(sliced.withColumn("_rows", F.lit(1)), order, ["_rows"], by)
-    numbered = totals.withColumns({"place": F.col("_rows_before") + 1, "group_size": F.col("_rows_total")})
-    return numbered.drop("_rows", "_rows_before", "_rows_total")
 
 
 def number_rows(rows: DataFrame, order: str, output: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number each group's rows 1..N by the numeric column ``order``, replacing any column ``output``.
-
-    ``rows`` is read three times, so it should be a scan or a materialized table.
-    """
-    numbered = number_sliced_rows(with_slices(rows, order), [order], by)
-    return numbered.withColumn(output, F.col("place")).drop("place", "group_size")
+    """Number each group's rows 1..N as ``running_totals`` orders them, replacing any column ``output``."""
+    totals = running_totals(rows.withColumn("_rows", F.lit(1)), order, ["_rows"], by)
+    return totals.withColumn(output, F.col("_rows_before") + 1).drop("_rows", "_rows_before", "_rows_total")
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -82,6 +68,19 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
     This is an aggregate, so a hot key is reduced to one row per task before the shuffle.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(order)})) as _winner")
-    return rows.groupBy(*keys).agg(winner).selectExpr(*keys, "_winner.*").selectExpr(*rows.columns)
+    others = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    winner = F.expr(f"max_by(struct({others}), struct({', '.join(order)})) as _winner")
+    return rows.groupBy(*keys).agg(winner).selectExpr(
+        *(quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns)
+    )
+
+
+def _window_totals(rows: DataFrame, by: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*by).orderBy(order)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*",
+        *(F.zeroifnull(F.sum(amount).over(earlier)).alias(f"{amount}_before") for amount in amounts),
+        *(F.sum(amount).over(whole).alias(f"{amount}_total") for amount in amounts),
+    )

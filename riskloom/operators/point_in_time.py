@@ -7,16 +7,16 @@ into slices of time, each of which starts from the newest row of the slices befo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import quoted
+from riskloom.functions.literals import quoted
 from riskloom.functions.times import epoch_micros, moment
 from riskloom.operators import skew
-from riskloom.operators.ordering import SLICE, bucketize, latest_by
+from riskloom.operators.ordering import SLICE, with_slices
 from riskloom.specs import FeatureService, FeatureView
 
 FEATURE_TIME = "feature_timestamp"
@@ -25,40 +25,18 @@ FEATURE_TIME = "feature_timestamp"
 _EXACT_IN_DOUBLES = 2**53
 
 
-def newest_before(observations: DataFrame, history: DataFrame, view: FeatureView) -> DataFrame:
+def newest_before(
+    observations: DataFrame, history: DataFrame, view: FeatureView, drop_copies: bool = False
+) -> DataFrame:
     """Add the struct ``match``: the entity's newest history row at or before the observation, however old.
 
-    Every observation is kept; ``match`` is null if there is no such row, or no key or time to look up.
+    ``match`` is null if there is no such row, or no key or time to look up. Every observation is kept,
+    except that ``drop_copies`` reduces identical ones to one.
     """
-    key, time = F.col(view.key), F.col(view.time)
-    match = F.expr(f"struct({view.time} as {FEATURE_TIME}, {view.tiebreak}, {', '.join(view.features)})")
-    # Odd positions put an observation just after the feature rows of the same microsecond.
-    position = epoch_micros(time) * 2
-    known = history.where(key.isNotNull() & time.isNotNull())
-    timeline = known.select(key.alias("_key"), position.alias("_position"), match.alias("match")).unionByName(
-        observations.select(key.alias("_key"), (position + 1).alias("_position"), F.struct("*").alias("_row")),
-        allowMissingColumns=True,
-    )
-
-    hot, cuts = _hot_entities(timeline)
-    is_hot = F.col("_key").isin(hot)
-    sliced = bucketize(timeline, "_position", [*cuts, *(cut + 1 for cut in cuts)], SLICE)
-    sliced = sliced.withColumn(SLICE, F.when(is_hot, F.col(SLICE)))
-
-    # A cut has a slice to itself, whose rows all share one position and so need not see each other.
-    # Neither do rows that cannot match. Both kinds may be many, and are dealt out freely.
-    unordered = F.col("_key").isNull() | F.col("_position").isNull() | (is_hot & F.col("_position").isin(cuts))
-    salt = F.when(unordered, F.pmod(F.hash("match", "_row"), F.lit(skew.slice_count(history.sparkSession))))
-    so_far = (
-        Window.partitionBy("_key", SLICE, salt)
-        .orderBy("_position", f"match.{view.tiebreak}")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    matched = sliced.withColumn("_found", F.last("match", True).over(so_far)).where("_row is not null")
-    if not hot:
-        return matched.selectExpr("_row.*", "_found as match")
-    carried = matched.join(_newest_before_each_slice(sliced.where(is_hot)), ["_key", SLICE], "left")
-    return carried.selectExpr("_row.*", "coalesce(_found, _carried) as match")
+    hot, cuts = _hot_entities(_timeline(observations, history, view))
+    timeline = _timeline(observations.distinct() if drop_copies else observations, history, view)
+    matched = _match_in_slices(timeline, view, hot, cuts) if hot else _match(timeline, view, ["_key"])
+    return matched.selectExpr("_row.*", "match")
 
 
 def is_alive(view: FeatureView, feature_time: Column, at: Column) -> Column:
@@ -66,16 +44,20 @@ def is_alive(view: FeatureView, feature_time: Column, at: Column) -> Column:
     return feature_time >= at - F.lit(view.lifetime)
 
 
-def join_features(observations: DataFrame, history: DataFrame, view: FeatureView) -> DataFrame:
+def join_features(
+    observations: DataFrame, history: DataFrame, view: FeatureView, drop_copies: bool = False
+) -> DataFrame:
     """Add the tiebreak, ``feature_timestamp`` and features of each observation's newest unexpired row."""
     alive = is_alive(view, F.col(f"match.{FEATURE_TIME}"), F.col(view.time))
-    matched = newest_before(observations, history, view).withColumn("match", F.when(alive, F.col("match")))
-    added = (f"match.{name}" for name in (view.tiebreak, FEATURE_TIME, *view.features))
-    return matched.selectExpr(*map(quoted, observations.columns), *added)
+    matched = newest_before(observations, history, view, drop_copies)
+    return matched.withColumn("match", F.when(alive, F.col("match"))).selectExpr(
+        *map(quoted, observations.columns),
+        *(f"match.{name}" for name in (view.tiebreak, FEATURE_TIME, *view.features)),
+    )
 
 
 def join_service(
-    observations: DataFrame, service: FeatureService, histories: dict[str, DataFrame]
+    observations: DataFrame, service: FeatureService, histories: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Add the features of all of a service's views, whose histories are given by view name."""
     for view in service.views:
@@ -84,24 +66,40 @@ def join_service(
     return observations
 
 
-def unexpired_at(history: DataFrame, view: FeatureView, at: datetime) -> DataFrame:
-    """The history rows that may be served at a moment: neither expired nor in its future."""
-    return history.where(F.col(view.time).between(moment(at - view.lifetime), moment(at)))
+def is_servable(view: FeatureView, at: datetime) -> Column:
+    """Whether a history row may be served at a moment: it has neither expired nor lies in the future."""
+    return F.col(view.time).between(moment(at - view.lifetime), moment(at))
 
 
 def snapshots(history: DataFrame, view: FeatureView, times: Sequence[datetime]) -> DataFrame:
     """Every entity's features ``as_of`` each of a few fixed times, from a single aggregation."""
-    row = F.expr(f"struct({view.time} as {FEATURE_TIME}, {view.tiebreak}, {', '.join(view.features)})")
 
     def snapshot(at: datetime) -> Column:
-        servable = F.col(view.time).between(moment(at - view.lifetime), moment(at))
-        return F.struct(moment(at).alias("as_of"), F.max(F.when(servable, row)).alias("match"))
+        newest = F.max(F.when(is_servable(view, at), _feature_row(view)))
+        return F.struct(moment(at).alias("as_of"), newest.alias("match"))
 
     per_entity = history.groupBy(view.key).agg(F.array(*map(snapshot, sorted(set(times)))).alias("_all"))
     values = (f"match.{name}" for name in (FEATURE_TIME, *view.features))
     return per_entity.select(view.key, F.inline("_all")).select(view.key, "as_of", *values)
 
 
+def _feature_row(view: FeatureView) -> Column:
+    """A history row as a struct that sorts from oldest to newest."""
+    return F.expr(f"struct({view.time} as {FEATURE_TIME}, {view.tiebreak}, {', '.join(view.features)})")
+
+
+def _timeline(observations: DataFrame, history: DataFrame, view: FeatureView) -> DataFrame:
+    key, time = F.col(view.key), F.col(view.time)
+    # Odd positions put an observation just after the feature rows of the same microsecond.
+    position = epoch_micros(time) * 2
+    known = history.where(key.isNotNull() & time.isNotNull())
+    features = known.select(key.alias("_key"), position.alias("_position"), _feature_row(view).alias("match"))
+    asking = observations.select(
+        key.alias("_key"), (position + 1).alias("_position"), F.struct("*").alias("_row")
+    )
+    return features.unionByName(asking, allowMissingColumns=True)
+
+
 def _hot_entities(timeline: DataFrame) -> tuple[list, list[int]]:
     """The keys too large for one task, and positions that cut their rows into even slices."""
     sample = skew.load_sample(timeline.select("_key", "_position"))
@@ -111,7 +109,28 @@ def _hot_entities(timeline: DataFrame) -> tuple[list, list[int]]:
     return list(hot), sorted(cuts)
 
 
-def _newest_before_each_slice(hot_rows: DataFrame) -> DataFrame:
+def _match(timeline: DataFrame, view: FeatureView, by: Sequence[str]) -> DataFrame:
+    so_far = (
+        Window.partitionBy(*by)
+        .orderBy("_position", f"match.{view.tiebreak}")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return timeline.withColumn("match", F.last("match", True).over(so_far)).where("_row is not null")
+
+
+def _match_in_slices(timeline: DataFrame, view: FeatureView, hot: list, cuts: list[int]) -> DataFrame:
+    is_hot = F.col("_key").isin([key for key in hot if key is not None])
+    sliced = with_slices(timeline, "_position", [*cuts, *(cut + 1 for cut in cuts)])
+    sliced = sliced.withColumn(SLICE, F.when(is_hot, F.col(SLICE)))
+
     earlier = Window.partitionBy("_key").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    newest = hot_rows.groupBy("_key", SLICE).agg(F.max("match").alias("match"))
-    return newest.select("_key", SLICE, F.last("match", True).over(earlier).alias("_carried"))
+    newest = sliced.where(is_hot).groupBy("_key", SLICE).agg(F.max("match").alias("match"))
+    carried = newest.select("_key", SLICE, F.last("match", True).over(earlier).alias("_carried"))
+
+    # A cut has a slice to itself, whose rows all share one position and so need not see each other.
+    # Neither do observations that cannot match. Both kinds may be many, and are dealt out freely.
+    unordered = F.expr("_key is null or _position is null") | (is_hot & F.col("_position").isin(cuts))
+    salt = F.when(unordered, F.pmod(F.hash("_row"), F.lit(skew.most_slices(timeline.sparkSession))))
+    needed = sliced.where(F.col("_row").isNotNull() | ~unordered).withColumn("_salt", salt)
+    matched = _match(needed, view, ["_key", SLICE, "_salt"]).join(carried, ["_key", SLICE], "left")
+    return matched.withColumn("match", F.coalesce("match", "_carried"))

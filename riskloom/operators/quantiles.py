@@ -11,9 +11,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import double_sql, finite_sql, is_finite
-from riskloom.operators.ordering import running_totals, with_slices
-from riskloom.session import materialize
+from riskloom.functions.literals import double_sql
+from riskloom.functions.numeric import finite_sql, is_finite
+from riskloom.operators.ordering import running_totals
+from riskloom.session import checkpoint
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -36,8 +37,8 @@ def count_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 
 
 def rank_values(counts: DataFrame, by: Sequence[str] = (), also_total: Sequence[str] = ()) -> DataFrame:
-    """Add ``n_before``, the number of smaller values in the group, and ``n_total`` to materialized counts."""
-    return running_totals(with_slices(counts, "value"), ["value"], ["n", *also_total], by)
+    """Add ``n_before``, the number of smaller values in the group, and ``n_total`` to stored counts."""
+    return running_totals(counts, "value", ["n", *also_total], by)
 
 
 def value_at(rank: Column) -> Column:
@@ -53,7 +54,7 @@ def interpolate(level: float, size: Column, pick: Callable[[Column], Column] = v
 
 
 def summarize(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
-    """Per group of materialized value counts: sizes, mean, sample deviation, extremes and exact quantiles."""
+    """Per group of stored value counts: sizes, mean, sample deviation, extremes and exact quantiles."""
     ranked = rank_values(counts.withColumn("mass", F.expr("value * n")), by, also_total=["mass"])
     squares = "sum(n * pow(value - mass_total / n_total, 2))"
     return ranked.groupBy(*by).agg(
@@ -69,7 +70,7 @@ def summarize(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float]
 
 def describe(rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
     """``summarize`` for each column that has a finite value."""
-    return summarize(materialize(count_values(rows, columns)), ["column_name"], levels)
+    return summarize(checkpoint(count_values(rows, columns)), ["column_name"], levels)
 
 
 def estimate_quantiles(rows: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> DataFrame:

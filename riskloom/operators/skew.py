@@ -13,41 +13,53 @@ from pyspark.sql import functions as F
 
 from riskloom.session import parallelism
 
-MIN_SLICES, MAX_SLICES = 32, 16_384
+# The Spark setting that says how few rows are not worth a task of their own, and its default.
+MIN_SLICE_ROWS_OPTION, MIN_SLICE_ROWS = "spark.riskloom.minSliceRows", 50_000
+
 SAMPLE_ROWS_PER_SLICE = 32
 
 
-def slice_count(spark: SparkSession) -> int:
-    """Into how many slices a table is cut when no task should get much more than its share."""
-    return min(MAX_SLICES, max(MIN_SLICES, 2 * parallelism(spark)))
+def most_slices(spark: SparkSession) -> int:
+    """Into how many slices a large table is cut so that no task gets much more than its share."""
+    return min(16_384, max(32, 2 * parallelism(spark)))
 
 
 def load_sample(rows: DataFrame) -> list[Row]:
-    """About ``SAMPLE_ROWS_PER_SLICE`` rows for each slice, however large the table is."""
-    wanted = SAMPLE_ROWS_PER_SLICE * slice_count(rows.sparkSession)
-    return rows.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0).collect()
+    """About ``SAMPLE_ROWS_PER_SLICE`` rows for each slice of a table; none if it is too small to be cut."""
+    spark, size = rows.sparkSession, rows.count()
+    slices = min(most_slices(spark), size // int(spark.conf.get(MIN_SLICE_ROWS_OPTION, str(MIN_SLICE_ROWS))))
+    if slices < 2:
+        return []
+    return rows.sample(fraction=min(1.0, SAMPLE_ROWS_PER_SLICE * slices / size), seed=0).collect()
 
 
 def hot_keys(sampled_keys: Iterable[Hashable]) -> dict[Hashable, int]:
-    """The non-null keys that fill more than one slice, each with the number of slices it needs."""
-    hits = Counter(key for key in sampled_keys if key is not None)
-    return {key: 1 + n // SAMPLE_ROWS_PER_SLICE for key, n in hits.items() if n >= SAMPLE_ROWS_PER_SLICE}
+    """The keys that fill half a slice or more, each with the number of such halves that it needs."""
+    half = SAMPLE_ROWS_PER_SLICE // 2
+    return {key: 1 + hits // half for key, hits in Counter(sampled_keys).items() if hits >= half}
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Left or inner join in which any key, null included, may hold much of ``rows``.
+    """An inner, left, semi or anti join in which any key, null included, may hold much of ``rows``.
 
     The rows of a hot key are dealt out by ``spread_by``, columns that tell them apart, and only that
-    key's ``lookup`` rows are repeated.
+    key's ``lookup`` rows are repeated. If ``rows`` is costly to compute, ``sample_from`` gives a plain scan
+    with about the same keys. Spark still broadcasts a ``lookup`` that it finds small enough.
     """
-    key_hash = F.xxhash64(*keys)
-    hot = hot_keys(row[0] for row in load_sample(rows.select(key_hash)))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    sample = load_sample((rows if sample_from is None else sample_from).select(key_hash))
+    hot = hot_keys(row[0] for row in sample)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    slices_of = F.expr(f"map({', '.join(f'{key}L, {slices}' for key, slices in hot.items())})")
-    slices = F.when(key_hash.isin(list(hot)), slices_of[key_hash]).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), slices))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    salts_of = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")
+    salts = F.when(key_hash.isin(list(hot)), salts_of[key_hash]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -4,24 +4,34 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+_folder_lock = threading.Lock()
 
-def build_session(app_name: str = "riskloom") -> SparkSession:
-    """A session for the command line; master and resources come from ``spark-submit``."""
-    options = {"spark.sql.session.timeZone": "UTC", **object_store_options(os.environ)}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+
+def build_session(app_name: str = "riskloom", options: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for unattended jobs. Master and resources come from ``spark-submit`` or from ``options``."""
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        # Recording a Python call site for every column expression is slow on wide tables.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **object_store_options(os.environ),
+    }
+    return SparkSession.builder.appName(app_name).config(map={**defaults, **(options or {})}).getOrCreate()
 
 
 def object_store_options(environment: Mapping[str, str]) -> dict[str, str]:
@@ -38,12 +48,13 @@ def object_store_options(environment: Mapping[str, str]) -> dict[str, str]:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="riskloom-"))
-    return context.getCheckpointDir()
+    with _folder_lock:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if folder is None and context.master.partition("[")[0] != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="riskloom-"))
+        return context.getCheckpointDir()
 
 
 def new_shared_path(spark: SparkSession, prefix: str) -> str:
@@ -51,17 +62,41 @@ def new_shared_path(spark: SparkSession, prefix: str) -> str:
     return f"{shared_folder(spark)}/{prefix}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute narrow or aggregated ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: later steps read only their columns and know the true size."""
+    path = new_shared_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while a block uses them repeatedly; lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a large shuffle over."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def collect_few(rows: DataFrame, at_most: int, what: str) -> list[Row]:
+    """All rows of a table that is small by nature, such as a list of classes. More rows are an error."""
+    found = rows.limit(at_most + 1).collect()
+    if len(found) > at_most:
+        raise ValueError(f"expected at most {at_most} {what}")
+    return found
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows as a DataFrame, sent through Arrow so that reading them starts no Python worker."""
     schema = StructType.fromDDL(ddl)
@@ -69,13 +104,17 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def run_together(
-    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8
-) -> list[Result]:
-    """Run independent Spark actions side by side under the caller's job group; results keep their order."""
-    with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        try:
-            return [future.result() for future in futures]
-        finally:
-            pool.shutdown(cancel_futures=True)
+@contextmanager
+def action_pool(spark: SparkSession, at_once: int) -> Iterator[Callable[..., Future]]:
+    """A function that starts Spark actions in the background, under the caller's job group."""
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run a few independent Spark actions side by side; the results keep their order."""
+    with action_pool(spark, at_once=8) as start:
+        return [future.result() for future in [start(action) for action in actions]]

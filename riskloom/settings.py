@@ -18,6 +18,14 @@ DEFAULT_GRIDS: Mapping[str, Grid] = {
     "boosted_trees": {"trees": (100,), "max_depth": (4, 6), "learning_rate": (0.05, 0.1)},
 }
 
+# The setting with which a family is fitted when there is no search.
+STANDARD_PARAMS: Mapping[str, Mapping[str, float]] = {
+    "logistic_regression": {"c": 0.1},
+    "random_forest": {"trees": 500, "max_depth": 7, "min_leaf": 10},
+    "decision_tree": {"max_depth": 5, "min_leaf": 2},
+    "boosted_trees": {"trees": 100, "max_depth": 4, "learning_rate": 0.1},
+}
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -25,15 +33,18 @@ class TrainingSettings:
 
     ``search_budget`` is the most settings tried per family; a larger grid is searched at random.
     ``forest_threshold`` fixes the forest's decision threshold; with ``None`` it is tuned like the others.
+    A ``neighbor_recall`` below 1 lets oversampling use the cheaper, approximate neighbor search.
     """
 
     test_share: float = 0.2
     seed: int = 42
     folds: int = 5
     oversample: bool = True
+    neighbor_recall: float = 1.0
     search_budget: int = 20
     forest_threshold: float | None = 0.40
     overfitting_gap: float = 0.1
+    parallel_fits: int = 8
     grids: Mapping[str, Grid] = field(default_factory=lambda: dict(DEFAULT_GRIDS))
 
     def __post_init__(self) -> None:
@@ -65,6 +76,14 @@ class StoreSettings:
     push_batch_rows: int = 5000
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How streams are read. Without ``trigger_seconds`` a stream takes what has arrived and then ends."""
+
+    files_per_batch: int = 1000
+    trigger_seconds: int | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     """The settings of one job run. Times are UTC.
@@ -79,10 +98,10 @@ class Settings:
     tables: Mapping[str, str] = field(default_factory=dict)
     now: datetime = datetime(2025, 1, 1)
     strict_validation: bool = False
-    files_per_batch: int = 1000
     training: TrainingSettings = field(default_factory=TrainingSettings)
     serving: ServingSettings = field(default_factory=ServingSettings)
     store: StoreSettings = field(default_factory=StoreSettings)
+    streams: StreamSettings = field(default_factory=StreamSettings)
 
 
 DEFAULTS = Settings()
@@ -108,6 +127,7 @@ def parse_settings(toml_text: str, default_now: datetime = DEFAULTS.now) -> Sett
             "training": TrainingSettings(grids=_enabled_grids(values.pop("models", {})), **training),
             "serving": ServingSettings(**values.pop("serving", {})),
             "store": StoreSettings(**store),
+            "streams": StreamSettings(**values.pop("streams", {})),
         }
         return Settings(**sections, **values)
     except TypeError as error:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from riskloom.functions.numeric import nan_to_null, quoted
+from riskloom.functions.literals import quoted
+from riskloom.functions.numeric import nan_to_null
 from riskloom.sources import storage
 
 ROW_NO = "row_no"
@@ -43,10 +46,10 @@ def stream_table(spark: SparkSession, path: str, ddl: str, files_per_batch: int)
     return nan_to_null(reader.option("maxFileAge", "36500d").parquet(path))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a folder of headed CSV files in place of the previous one."""
     writer = rows.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    writer.csv(path, mode="overwrite", escape='"')
+    writer.partitionBy(*partition_by).csv(path, mode="overwrite", escape='"')
 
 
 def _conform(rows: DataFrame, declared: StructType) -> DataFrame:

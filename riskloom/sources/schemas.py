@@ -12,9 +12,11 @@ def _doubles(*names: str) -> str:
     return ", ".join(f"{name} double" for name in names)
 
 
+ANSWERS_DDL = _doubles(*ANSWERS)
+
 SCHEMAS = {
     "survey_lines": "file_id bigint, line_no bigint, line_text string",
-    "survey_rows": f"row_no bigint, {_doubles(*ANSWERS)}",
+    "survey_rows": f"row_no bigint, {ANSWERS_DDL}",
     "feature_history": (
         "write_id bigint, patient_id bigint, event_timestamp timestamp_ntz, written_at timestamp_ntz, "
         + FEATURE_VIEW.feature_ddl

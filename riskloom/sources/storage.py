@@ -4,14 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from riskloom.session import new_shared_path
-
 
 def spark_path(path: str) -> str:
     """The path as Spark wants it: ``s3://`` locations are served by the ``s3a://`` connector."""
@@ -19,6 +15,12 @@ def spark_path(path: str) -> str:
     return "s3a://" + path.removeprefix("s3://") if path.startswith("s3://") else path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, so that two spellings of it compare equal."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -62,18 +64,6 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder inside the shared folder, removed when the block ends."""
-    path = new_shared_path(spark, "scratch")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    try:
-        yield path
-    finally:
-        file_system.delete(location, True)
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

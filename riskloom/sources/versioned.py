@@ -3,7 +3,7 @@
 Plain Parquet has no ``MERGE``, and overwriting a folder leaves nothing to read if the job stops halfway.
 Here every change is written to a new folder, a *part*, and takes effect when a small numbered commit
 file lists it. The commit also carries the writer's *marks* (how far it has got), so data and progress
-can never disagree. One job writes to a table at a time; any number may read.
+can never disagree. One job writes to a table at a time; any number may read. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskloom.session import small_table
 from riskloom.sources import storage
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -24,15 +25,17 @@ MAX_PARTS = 12
 
 
 class VersionedTable:
-    """A table whose updates cost in proportion to the change, not to the table.
+    """A table, empty at first, whose updates cost in proportion to the change and not to the table.
 
     ``merge`` turns appends into upserts. It reduces rows that share a key to one, and must give the same
     result in whichever order and grouping it meets them, as "keep the newest" and "add up" do.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, ddl: str, merge: Merge | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._ddl = ddl
+        self._schema = StructType.fromDDL(ddl)
         self._merge = merge or (lambda rows: rows)
         self._version = 0
         self._commit: dict = {"parts": [], "marks": {}}
@@ -50,56 +53,65 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later commits do not change the returned DataFrame."""
-        if not self.version:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self._read_parts(self._commit["parts"], StructType.fromJson(self._commit["schema"]))
+        self._refresh()
+        return self._read_parts(self._commit["parts"])
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the table's columns; those that it lacks are null."""
+        given = set(rows.columns)
+        return rows.selectExpr(
+            *(
+                f"cast({field.name if field.name in given else 'null'} as {field.dataType.simpleString()}) "
+                f"as {field.name}"
+                for field in self._schema
+            )
+        )
+
+    def replace(self, rows: DataFrame, marks: Marks | None = None, merged: bool = False) -> None:
+        """Make ``rows`` the whole table. ``merged`` says that no key occurs twice, which saves a shuffle."""
+        self._refresh()
+        self._publish([self._write_part(rows, merged)], marks)
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Make ``rows`` the whole table."""
+    def append(
+        self, rows: DataFrame, marks: Marks | None = None, merged: bool = False, rows_per_file: int = 0
+    ) -> DataFrame:
+        """Add ``rows`` and return them as they were written."""
         self._refresh()
-        self._publish([self._write_part(self._merge(rows))], rows.schema, marks)
-
-    def append(self, rows: DataFrame, marks: Marks | None = None, rows_per_file: int = 0) -> None:
-        """Add ``rows``, which must have the table's columns."""
-        if self.version:
-            stored = StructType.fromJson(self._commit["schema"])
-            if _column_types(stored) != _column_types(rows.schema):
-                raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
-        parts = [*self._commit["parts"], self._write_part(self._merge(rows), rows_per_file)]
-        self._publish(self._fold_small_parts(parts, rows.schema), rows.schema, marks)
-
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> None:
-        """Add the rows whose non-null ``keys`` the table does not hold yet."""
-        if self.version:
-            rows = rows.join(self.read(), list(keys), "left_anti").select(*rows.columns)
-        self.append(rows, marks)
+        part = self._write_part(rows, merged, rows_per_file)
+        self._publish(self._fold_small_parts([*self._commit["parts"], part]), marks)
+        return self._read_parts([part])
 
     def live_folders(self) -> list[str]:
         """The folders that hold the current version. All others under ``parts`` are history."""
         self._refresh()
-        return [f"{self.path}/{part['folder']}" for part in self._commit["parts"]]
+        return self._folders(self._commit["parts"])
 
-    def _fold_small_parts(self, parts: list[dict], schema: StructType) -> list[dict]:
+    def _fold_small_parts(self, parts: list[dict]) -> list[dict]:
         """Rewrite the newest parts as one. An older part joins in only once they rival it in size."""
         if len(parts) <= MAX_PARTS:
             return parts
         start = len(parts) - 2
         while start and parts[start - 1]["bytes"] <= 2 * sum(part["bytes"] for part in parts[start:]):
             start -= 1
-        return [*parts[:start], self._write_part(self._read_parts(parts[start:], schema))]
+        return [*parts[:start], self._write_part(self._read_parts(parts[start:]), merged=True)]
+
+    def _folders(self, parts: Sequence[dict]) -> list[str]:
+        return [f"{self.path}/{part['folder']}" for part in parts]
 
-    def _read_parts(self, parts: list[dict], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{part['folder']}" for part in parts))
-        return self._merge(rows).select(*schema.names) if len(parts) > 1 else rows
+    def _read_parts(self, parts: Sequence[dict]) -> DataFrame:
+        if not parts:
+            return small_table(self.spark, [], self._ddl)
+        rows = self.spark.read.schema(self._schema).parquet(*self._folders(parts))
+        return self._merge(rows).selectExpr(*self._schema.names) if len(parts) > 1 else rows
 
-    def _write_part(self, rows: DataFrame, rows_per_file: int = 0) -> dict:
+    def _write_part(self, rows: DataFrame, merged: bool, rows_per_file: int = 0) -> dict:
         folder = f"parts/{uuid.uuid4().hex}"
+        rows = self.conform(rows) if merged else self._merge(self.conform(rows))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{self.path}/{folder}")
         return {"folder": folder, "bytes": storage.size_in_bytes(self.spark, f"{self.path}/{folder}")}
 
-    def _publish(self, parts: list[dict], schema: StructType, marks: Marks | None) -> None:
-        all_marks = {**self._commit["marks"], **(marks or {})}
-        commit = {"parts": parts, "marks": all_marks, "schema": schema.jsonValue()}
+    def _publish(self, parts: list[dict], marks: Marks | None) -> None:
+        commit = {"parts": parts, "marks": {**self._commit["marks"], **(marks or {})}}
         storage.create_json(self.spark, self._commit_path(self._version + 1), commit)
         self._version, self._commit = self._version + 1, commit
 
@@ -116,7 +128,3 @@ class VersionedTable:
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:012d}.json"
-
-
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,26 +13,25 @@ from riskloom.sources import files, storage
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.versioned import Merge, VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 class Workspace:
-    """The input tables in ``data_dir``, which are only read, and the run's output folder."""
+    """The delivered tables in ``data_dir``, which are only read, and the run's output folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
-        self.data_dir = storage.spark_path(data_dir)
         self.settings = settings
-        if settings.output_dir and storage.spark_path(settings.output_dir) == self.data_dir:
+        self.data_dir = storage.spark_path(data_dir)
+        self.output_dir = storage.spark_path(settings.output_dir or new_shared_path(spark, "run"))
+        if storage.qualified(spark, self.output_dir) == storage.qualified(spark, self.data_dir):
             raise ValueError("the output folder must differ from the data folder")
 
-    @cached_property
-    def output_dir(self) -> str:
-        return storage.spark_path(self.settings.output_dir or new_shared_path(self.spark, "run"))
-
     def find(self, table: str) -> str | None:
-        """A table's path: as configured, else in the data folder, else as an earlier stage wrote it."""
+        """A table's path: as configured, else as an earlier stage wrote it, else in the data folder."""
         if table in self.settings.tables:
             return storage.spark_path(self.settings.tables[table])
-        folders = [self.data_dir, self.output_dir] if self.settings.output_dir else [self.data_dir]
+        folders = (self.output_dir, self.data_dir)
         paths = (f"{folder}/{table}.{suffix}" for folder in folders for suffix in ("parquet", "csv"))
         return next((path for path in paths if storage.exists(self.spark, path)), None)
 
@@ -40,6 +39,7 @@ class Workspace:
         path = self.find(table)
         if path is None:
             raise FileNotFoundError(f"{self.data_dir} holds neither {table}.parquet nor {table}.csv")
+        log.info("reading %s from %s", table, path)
         return path
 
     def read(self, table: str, allow_absent: bool = False) -> DataFrame:
@@ -47,13 +47,13 @@ class Workspace:
 
     def stream(self, table: str) -> DataFrame:
         path = self.path_of(table)
-        return files.stream_table(self.spark, path, SCHEMAS[table], self.settings.files_per_batch)
+        return files.stream_table(self.spark, path, SCHEMAS[table], self.settings.streams.files_per_batch)
 
     def output(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
     def write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``<name>.parquet`` and return it as written, so that the work is not done twice.
+        """Write ``<name>.parquet`` and return that table, so that the work is not done twice.
 
         The previous output is replaced; of a partitioned one, only the partitions that ``rows`` has.
         """
@@ -62,14 +62,15 @@ class Workspace:
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        written = self.spark.read.schema(rows.schema).parquet(path)
+        return written.select(*rows.columns) if partition_by else written
 
-    def write_csv(self, rows: DataFrame, name: str) -> str:
+    def write_csv(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
         """Replace ``<name>.csv`` and return its path."""
         path = self.output(f"{name}.csv")
-        files.write_csv(rows, path)
+        files.write_csv(rows, path, partition_by)
         return path
 
-    def stored(self, name: str, merge: Merge | None = None) -> VersionedTable:
+    def stored(self, name: str, ddl: str, merge: Merge | None = None) -> VersionedTable:
         """A table in the output folder that jobs keep up to date from run to run."""
-        return VersionedTable(self.spark, self.output(name), merge)
+        return VersionedTable(self.spark, self.output(name), ddl, merge)
