@@ -64,7 +64,7 @@ class Scorer:
                     result[places == place] = predictor(place)(values[places == place])
                 yield pa.array(result, mask=places < 0)
 
-        probability = F.arrow_udf(probabilities, DoubleType(), F.ArrowUDFType.SCALAR_ITER)
+        probability = F.arrow_udf(probabilities, DoubleType())
         return rows.withColumn("probability", probability("_model", *map(quoted, features)))
 
     def _apply_shuffled(self, rows: DataFrame, max_depth: int | None) -> DataFrame:

@@ -57,7 +57,9 @@ def correlations_with(rows: DataFrame, columns: Sequence[str], target: str) -> D
     known = rows.selectExpr(f"{finite_sql(target)} as _target", *columns).where("_target is not null")
     varies = "min(value) < max(value) and min(_target) < max(_target)"
     found = finite_cells(known, columns, ["_target"]).groupBy("column_name")
-    found = found.agg(F.expr(f"if({varies}, nanvl(corr(value, _target), null), null) as r"))
+    # Spark's own corr raises an error for a constant column.
+    pearson = "try_divide(covar_pop(value, _target), stddev_pop(value) * stddev_pop(_target))"
+    found = found.agg(F.expr(f"if({varies}, nanvl({pearson}, null), null) as r"))
     names = small_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
     return names.join(F.broadcast(found), "column_name", "left").selectExpr(
         "column_name", f"if(abs(r) > 1 or column_name = '{target}', sign(r), r) as correlation"

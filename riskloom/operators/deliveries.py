@@ -18,7 +18,7 @@ from riskloom.operators.skew import salted_join
 from riskloom.specs import ColumnSpec
 
 # Stripped from both ends of a field: space, double quote, carriage return and byte-order mark.
-_PADDING = ' "\r\N{ZERO WIDTH NO-BREAK SPACE}'
+_PADDING = ' "\r\N{BOM}'
 
 GATE_CHECKS = ("overlong_lines", "absent_columns", "null_cells", "invalid_cells", "duplicate_rows")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.diabetes import FEATURE_VIEW, FEATURES, TARGET
 from riskloom.functions.numeric import all_null
 from riskloom.functions.times import MICROS_PER_DAY, epoch_micros, moment, month_text
-from riskloom.operators import point_in_time
+from riskloom.operators import point_in_time, quantiles
 from riskloom.operators.point_in_time import FEATURE_TIME
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.workspace import Workspace
@@ -93,6 +93,13 @@ def list_patients(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     )
 
 
+def approx_column_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The quartiles and the 99th percentile of every stored feature, to within 0.05% in rank, in one scan."""
+    history = Workspace(spark, data_dir, settings).read("feature_history")
+    estimates = quantiles.estimate_quantiles(history, FEATURES, (0.25, 0.5, 0.75, 0.99))
+    return estimates.withColumnRenamed("column_name", "feature")
+
+
 def diagnoses_with_features(workspace: Workspace) -> DataFrame:
     """Each distinct diagnosis with the newest unexpired feature row at its time, or nulls."""
     diagnoses = workspace.read("diagnoses").select(*DIAGNOSIS)
