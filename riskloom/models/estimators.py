@@ -74,6 +74,7 @@ def _boosted_trees(params: Params, training: TrainingSet, seed: int) -> Estimato
         stepSize=params["learning_rate"],
         subsamplingRate=BOOSTING_SAMPLE,
         featureSubsetStrategy=str(BOOSTING_SAMPLE),
+        checkpointInterval=5,
         seed=seed,
     )
 
