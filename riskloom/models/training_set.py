@@ -25,7 +25,7 @@ _MOST_ROWS_PER_TASK = 1_000_000
 
 def feature_vector(features: Sequence[str], scales: Sequence[Scale] = ()) -> Column:
     """The features as one Spark ML vector, standardized if ``scales`` are given."""
-    scaled = [f"({quoted(name)} - {double_sql(centre)}) / {double_sql(spread)}" for name, centre, spread in scales]
+    scaled = [f"({quoted(s.feature)} - {double_sql(s.centre)}) * {double_sql(1 / s.spread)}" for s in scales]
     values = scaled or [f"double({quoted(name)})" for name in features]
     return array_to_vector(F.expr(f"array({', '.join(values)})"))
 
@@ -81,7 +81,8 @@ class TrainingSet:
         class_total = self.size / len(self.class_sizes)
         weights = [class_total / self.class_sizes.get(label, 1) for label in range(self.classes)]
         vector = feature_vector(self.features, self.scales if standardized else ())
-        label_facts = {"ml_attr": {"type": "nominal", "num_vals": self.classes}}
+        # Told of two classes but shown only class 0, Spark's logistic regression would predict class 1.
+        label_facts = {"ml_attr": {"type": "nominal", "num_vals": self.classes}} if self.classes > 2 else {}
         ordered = self._rows.repartition(tasks, *self._identity).sortWithinPartitions(*self._identity)
         return ordered.select(
             vector.alias("features", metadata={"ml_attr": {"num_attrs": len(self.features)}}),

@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import constant, double_sql
-from riskloom.functions.numeric import is_finite
-from riskloom.functions.text import read_decimal
 from riskloom.operators.skew import salted_join
 from riskloom.specs import ColumnSpec
 
@@ -61,15 +59,18 @@ def parse_lines(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) ->
     text = F.col("line_text")
     filled = lines.where(text.contains(",") | (_bare(text) != ""))
     body = salted_join(filled, layouts, ["file_id"], ["line_no"], "inner", sample_from=lines)
-    fields = body.where("line_no > header_line").withColumn("fields", F.split(text, ","))
-    texts = fields.withColumn("texts", F.transform("places", lambda place: _bare(F.get("fields", place))))
-    numbers = F.transform(F.transform("texts", read_decimal), lambda value: F.when(is_finite(value), value))
-    return texts.withColumn("numbers", numbers).selectExpr(
+    split = body.where("line_no > header_line").withColumn("fields", F.split(_castable(text), ","))
+    fields = split.selectExpr(
+        "*",
+        "transform(places, place -> nullif(get(fields, place), '')) as texts",
+        "transform(try_cast(texts as array<double>), value -> if(abs(value) < double('inf'), value, null)) as numbers",
+    )
+    return fields.selectExpr(
         "file_id",
         "line_no",
-        *(f"numbers[{place}] as {name}" for place, name in enumerate(columns)),
-        "size(filter(texts, text -> text != '')) - size(array_compact(numbers)) as unparsed",
-        "size(fields) > width as overlong",
+        *(f"get(numbers, {place}) as {name}" for place, name in enumerate(columns)),
+        "size(array_compact(texts)) - size(array_compact(numbers)) as unparsed",
+        "octet_length(line_text) - octet_length(replace(line_text, ',', '')) >= width as overlong",
         "line_text",
     )
 
@@ -109,3 +110,14 @@ def check_files(parsed: DataFrame, headers: DataFrame, specs: Sequence[ColumnSpe
 
 def _bare(field: Column) -> Column:
     return F.btrim(field, F.lit(_PADDING))
+
+
+def _castable(line: Column) -> Column:
+    """The line without padding, and with 'NaN' for each field that has a character no decimal number has.
+
+    On what is left, a cast accepts exactly the decimal numbers. Most lines need no change at all.
+    """
+    padding, digits = f"[{_PADDING}]", r"0-9.eE+\-"
+    stripped = F.regexp_replace(line, rf"(?<![^,]){padding}++|(?<!{padding}){padding}++(?![^,])", "")
+    blanked = F.regexp_replace(stripped, rf"(?<![^,])[{digits}]*+[^,]++", "NaN")
+    return F.when(line.rlike(rf"\A[{digits},]*+\z"), line).otherwise(blanked)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import quoted
-from riskloom.operators.ordering import SLICE, slice_cuts, with_slices
+from riskloom.operators.ordering import number_rows
+from riskloom.operators.skew import salted_join
+from riskloom.session import materialize
 
 # 2**18 registers give a standard error of 0.2%, and near-exact counts for small tables.
 _SKETCH_BITS = 18
@@ -29,28 +31,16 @@ def merge_sets(sets: DataFrame, columns: Sequence[str], row_id: str) -> DataFram
 def repeated_rows(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
     """Every row but the first of its set, with ``first_<row_id>``, ``copy_no`` (from 1) and ``set_size``.
 
-    A set is ranked in slices of ``row_id``, so it may be of any size.
+    Only the members of repeated sets are ranked, by their ids alone and in slices, so a set may be of any size.
     """
-    first = f"first_{row_id}"
-    packed = rows.selectExpr(row_id, f"struct({', '.join(columns)}) as _values")
-    sliced = with_slices(packed, row_id, slice_cuts(rows, row_id))
-    in_set = Window.partitionBy("_values").orderBy(SLICE)
-    whole_set = in_set.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    slices = (
-        sliced.groupBy("_values", SLICE)
-        .agg(F.expr("count(*) as n"), F.min(row_id).alias(first))
-        .select(
-            "_values",
-            SLICE,
-            F.min(first).over(in_set).alias(first),
-            (F.sum("n").over(in_set) - F.col("n")).alias("_before"),
-            F.sum("n").over(whole_set).alias("set_size"),
-        )
-        .where("set_size > 1")
-    )
-    place = F.row_number().over(Window.partitionBy("_values", SLICE).orderBy(row_id))
-    members = sliced.join(slices, ["_values", SLICE]).withColumn("copy_no", F.col("_before") + place - 1)
-    return members.where("copy_no > 0").select(row_id, first, "copy_no", "set_size")
+    first, listed = f"first_{row_id}", ", ".join(map(quoted, columns))
+    # Structs compare null as equal to null; the hash in front of them makes sorting cheap.
+    key = f"xxhash64({listed}) as _hash", f"struct({listed}) as _values"
+    sets = distinct_sets(rows, columns, row_id).where("copies > 1")
+    repeated = materialize(sets).selectExpr(*key, f"{row_id} as {first}", "copies as set_size")
+    members = salted_join(rows.selectExpr(row_id, *key), repeated, ["_hash", "_values"], [row_id], "inner")
+    later = materialize(members.where(f"{row_id} > {first}").select(row_id, first, "set_size"))
+    return number_rows(later, row_id, "copy_no", by=[first]).select(row_id, first, "copy_no", "set_size")
 
 
 def estimate_duplicates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -41,21 +41,22 @@ def audit(store: DataFrame, due: DataFrame, view: FeatureView) -> DataFrame:
     """The entities whose stored row is not the ``due`` one, each with the gravest ``finding``."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        values = f"array({', '.join(view.features)}) as {name}"
-        return rows.selectExpr(view.key, f"{view.time} as {name}_timestamp", values)
+        values = f"struct({', '.join(view.features)}) as {name}"
+        flagged = rows.withColumn("empty", all_null(view.features))
+        return flagged.selectExpr(view.key, f"{view.time} as {name}_timestamp", f"empty as {name}_empty", values)
 
-    unequal = " + ".join(f"int(not stored[{place}] <=> due[{place}])" for place in range(len(view.features)))
+    unequal = " + ".join(f"int(not stored.{name} <=> due.{name})" for name in view.features)
     compared = side(store, "stored").join(side(due, "due"), view.key, "full").selectExpr(
-        "*", f"if(stored is not null and due is not null, {unequal}, null) as differing_features"
+        "*", f"if(stored_timestamp is null or due_timestamp is null, null, {unequal}) as differing_features"
     )
     findings = compared.selectExpr(
         view.key,
-        """case when stored is null then 'missing'
-                when array_max(stored) is null then 'empty'
-                when due is null then 'orphan'
+        """case when stored_timestamp is null then 'missing'
+                when stored_empty then 'empty'
+                when due_timestamp is null then 'orphan'
                 when stored_timestamp < due_timestamp then 'stale'
                 when stored_timestamp > due_timestamp then 'ahead'
-                when differing_features > 0 then 'differs'
+                when stored != due then 'differs'
            end as finding""",
         "stored_timestamp",
         "due_timestamp",

@@ -24,12 +24,10 @@ def encode(history: DataFrame, view: FeatureView, batch_rows: int) -> DataFrame:
     """Cut the distinct writes, in ascending order, into payloads of ``batch_rows`` rows."""
     write = view.tiebreak
     places = number_rows(materialize(history.select(write).distinct()), write, "place")
-    writes = history.select(write, view.key, view.time, *view.features).dropDuplicates([write])
-    rows = writes.join(places, write).selectExpr(
-        f"(place - 1) div {batch_rows} + 1 as batch_no",
-        f"struct({write}, {view.key}, {view.time}, "
-        f"{', '.join(f'{finite_sql(name)} as {name}' for name in view.features)}) as row",
-    )
+    values = ", ".join(f"{finite_sql(name)} as {name}" for name in view.features)
+    writes = history.selectExpr(write, f"struct({write}, {view.key}, {view.time}, {values}) as row")
+    numbered = writes.dropDuplicates([write]).join(places, write)
+    rows = numbered.selectExpr(f"(place - 1) div {batch_rows} + 1 as batch_no", "row")
     batches = rows.groupBy("batch_no").agg(F.expr("sort_array(collect_list(row)) as rows"))
     payload = F.struct(
         F.lit(view.name).alias("feature_view_name"),

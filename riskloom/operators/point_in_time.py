@@ -50,10 +50,9 @@ def join_features(
     """Add the tiebreak, ``feature_timestamp`` and features of each observation's newest unexpired row."""
     alive = is_alive(view, F.col(f"match.{FEATURE_TIME}"), F.col(view.time))
     matched = newest_before(observations, history, view, drop_copies)
-    return matched.withColumn("match", F.when(alive, F.col("match"))).selectExpr(
-        *map(quoted, observations.columns),
-        *(f"match.{name}" for name in (view.tiebreak, FEATURE_TIME, *view.features)),
-    )
+    # Unpacking with a generator tests the lifetime once, where a projection would test it for every feature.
+    unpacked = matched.select("*", F.inline_outer(F.when(alive, F.array("match"))))
+    return unpacked.selectExpr(*map(quoted, observations.columns), view.tiebreak, FEATURE_TIME, *view.features)
 
 
 def join_service(
@@ -120,8 +119,8 @@ def _match(timeline: DataFrame, view: FeatureView, by: Sequence[str]) -> DataFra
 
 def _match_in_slices(timeline: DataFrame, view: FeatureView, hot: list, cuts: list[int]) -> DataFrame:
     is_hot = F.col("_key").isin([key for key in hot if key is not None])
-    sliced = with_slices(timeline, "_position", [*cuts, *(cut + 1 for cut in cuts)])
-    sliced = sliced.withColumn(SLICE, F.when(is_hot, F.col(SLICE)))
+    marked = timeline.withColumn("_hot_position", F.when(is_hot, F.col("_position")))
+    sliced = with_slices(marked, "_hot_position", [*cuts, *(cut + 1 for cut in cuts)])
 
     earlier = Window.partitionBy("_key").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     newest = sliced.where(is_hot).groupBy("_key", SLICE).agg(F.max("match").alias("match"))

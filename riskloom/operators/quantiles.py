@@ -18,9 +18,12 @@ from riskloom.session import checkpoint
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
-# Sketches are off by at most one part in this many in rank.
+# With this accuracy, approx_percentile is off by at most one part in this many in rank.
 SKETCH_ACCURACY = 2000
 
+# A KLL sketch of this size is off by less than 0.04% in rank, 99 times in 100.
+_KLL_SIZE = 8192
+
 
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``keep`` columns, ``column_name`` and ``value``."""
@@ -74,13 +77,17 @@ def describe(rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float
 
 
 def estimate_quantiles(rows: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> DataFrame:
-    """Sketched quantiles of each column's finite values: one scan, and only sketches are shuffled."""
+    """Quantiles of each column's finite values from KLL sketches: one scan, and only sketches are shuffled."""
     level_list = f"array({', '.join(map(double_sql, levels))})"
     sketches = ", ".join(
-        f"struct('{name}' as column_name, count({finite_sql(name)}) as value_count, "
-        f"approx_percentile(double({finite_sql(name)}), {level_list}, {SKETCH_ACCURACY}) as estimates)"
+        f"struct('{name}' as column_name, kll_sketch_agg_double(double({finite_sql(name)}), {_KLL_SIZE}) as sketch)"
         for name in columns
     )
     per_column = rows.selectExpr(f"array({sketches}) as sketches").select(F.inline("sketches"))
-    per_level = per_column.selectExpr("*", f"posexplode({level_list}) as (place, quantile_level)")
-    return per_level.selectExpr("column_name", "quantile_level", "value_count", "estimates[place] as estimate")
+    return per_column.selectExpr("*", f"explode({level_list}) as quantile_level").selectExpr(
+        "column_name",
+        "quantile_level",
+        "kll_sketch_get_n_double(sketch) as value_count",
+        f"if(value_count = 0, null, map_from_arrays({level_list}, "
+        f"kll_sketch_get_quantile_double(sketch, {level_list}))[quantile_level]) as estimate",
+    )

@@ -94,7 +94,7 @@ def list_patients(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def approx_column_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The quartiles and the 99th percentile of every stored feature, to within 0.05% in rank, in one scan."""
+    """The quartiles and the 99th percentile of every stored feature, to within 0.1% in rank, in one scan."""
     history = Workspace(spark, data_dir, settings).read("feature_history")
     estimates = quantiles.estimate_quantiles(history, FEATURES, (0.25, 0.5, 0.75, 0.99))
     return estimates.withColumnRenamed("column_name", "feature")

@@ -1,15 +1,19 @@
-"""Write small tables, and compare results with SQL."""
+"""Write and read small tables, and compute expected results without Spark."""
 
+import json
 import math
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.diabetes import FEATURES, TARGET
 from riskloom.operators.skew import MIN_SLICE_ROWS_OPTION
 from riskloom.sources.schemas import SCHEMAS
 
@@ -29,6 +33,40 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def read_csv(folder):
+    """All CSV files under a folder, in the order of their names."""
+    return pd.concat(map(pd.read_csv, sorted(Path(folder).rglob("part-*.csv"))), ignore_index=True)
+
+
+def read_stored(folder):
+    """The rows in a stored table's current parts, before any merge."""
+    commit = json.loads(max(Path(folder).glob("commits/*.json")).read_text())
+    return pd.concat(pd.read_parquet(Path(folder) / part["folder"]) for part in commit["parts"])
+
+
+def usable_patients(data_dir):
+    rows = pd.read_parquet(f"{data_dir}/training_rows.parquet").set_index("patient_id").sort_index()
+    usable = rows[np.isfinite(rows[[*FEATURES, TARGET]]).all(axis=1)]
+    return usable.assign(true_class=(usable[TARGET] >= 1).astype(int))
+
+
+def pairwise_auc(truth, scores):
+    truth, scores = np.asarray(truth, bool), np.asarray(scores)
+    return (np.sign(scores[truth, None] - scores[~truth]).mean() + 1) / 2
+
+
+def best_threshold(truth, scores, stride=1, least_precision=0):
+    truth, scores = np.asarray(truth, bool), np.asarray(scores)
+
+    def f1(threshold):
+        flagged = scores >= threshold
+        hits = (flagged & truth).sum()
+        return 2 * hits / (flagged.sum() + truth.sum()) if hits and hits / flagged.sum() >= least_precision else 0
+
+    best = max((step / 100 for step in range(10, 90, stride)), key=f1)
+    return best if f1(best) else 0.5
+
+
 @contextmanager
 def spark_options(spark, options):
     before = {name: spark.conf.get(name, None) for name in options}
