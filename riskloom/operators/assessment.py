@@ -54,10 +54,10 @@ def held_out_figures(scores: DataFrame, settings: TrainingSettings) -> DataFrame
     return _prefixed(classification.with_figures(tallies), "test")
 
 
-def with_auc(figures: DataFrame, scores: DataFrame, data_split: str = "test") -> DataFrame:
-    """Add the exact ``<data_split>_auc``."""
-    areas = auc.exact_auc(scores.where(F.col("data_split") == data_split), MODEL)
-    return figures.join(_prefixed(areas.select(*MODEL, "auc"), data_split), MODEL, "left")
+def with_auc(figures: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add the exact ``test_auc``."""
+    areas = auc.exact_auc(scores.where("data_split = 'test'"), MODEL)
+    return figures.join(areas.selectExpr(*MODEL, "auc as test_auc"), MODEL, "left")
 
 
 def with_training_figures(figures: DataFrame, scores: DataFrame, settings: TrainingSettings) -> DataFrame:
@@ -80,6 +80,14 @@ def with_training_figures(figures: DataFrame, scores: DataFrame, settings: Train
     )
 
 
+def full_report(scores: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """All figures of each model that has test rows, for both splits."""
+    figures = with_training_figures(held_out_figures(scores, settings), scores, settings)
+    areas = auc.exact_auc(scores, [*MODEL, "data_split"]).groupBy(*MODEL)
+    per_split = (F.expr(f"max(auc) filter (where data_split = '{name}') as {name}_auc") for name in ("train", "test"))
+    return figures.join(areas.agg(*per_split), MODEL)
+
+
 def likelier_class() -> Column:
     """The class that a ``score`` favours; class 0 when it is exactly one half."""
     return (F.col("score") > 0.5).cast("int")

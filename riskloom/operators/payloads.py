@@ -63,13 +63,14 @@ def decode(pushes: DataFrame, view: FeatureView) -> DataFrame:
         .when(F.size(F.array_distinct(lengths)) > 1, "uneven_lists")
     )
     distinct = pushes.select("push_id", "payload").dropDuplicates(["push_id"])
-    checked = distinct.withColumn("push", _parse(F.col("payload"), view)).withColumn("reason", reason)
-    lists = checked.selectExpr("push_id", "reason", "nvl2(reason, payload, null) as payload", "push.df.*")
-    entries = lists.selectExpr(
-        "push_id",
-        "reason",
-        "payload",
-        f"posexplode_outer(if(reason is null, arrays_zip({', '.join(columns)}), null)) as (place, entry)",
+    zipped = F.arrays_zip(*(f"push.df.{name}" for name in columns))
+    # Both uses of the lists must share one projection. Apart, Catalyst aliases each list and then derives
+    # a constraint on the reason for every subset of those aliases, which never ends.
+    checked = distinct.withColumn("push", _parse(F.col("payload"), view)).select(
+        "push_id", "payload", reason.alias("reason"), zipped.alias("entries")
+    )
+    entries = checked.withColumn("payload", F.expr("nvl2(reason, payload, null)")).selectExpr(
+        "* except (entries)", "posexplode_outer(if(reason is null, entries, null)) as (place, entry)"
     )
     rows = entries.selectExpr("push_id", "place + 1 as slot", "entry.*", "reason", "payload")
     rows = rows.withColumn(view.time, read_iso_time(F.col(view.time).try_cast("string")))

@@ -7,7 +7,7 @@ into slices of time, each of which starts from the newest row of the slices befo
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,8 @@ from riskloom.specs import FeatureService, FeatureView
 
 FEATURE_TIME = "feature_timestamp"
 
+_STRETCH = ("_key", SLICE, "_salt")
+
 # Doubles hold every whole number below this one.
 _EXACT_IN_DOUBLES = 2**53
 
@@ -33,9 +35,17 @@ def newest_before(
     ``match`` is null if there is no such row, or no key or time to look up. Every observation is kept,
     except that ``drop_copies`` reduces identical ones to one.
     """
-    hot, cuts = _hot_entities(_timeline(observations, history, view))
+    sample = skew.load_sample(_timeline(observations, history, view).select("_key", "_position"))
+    hot = skew.hot_keys(key for key, _ in sample)
     timeline = _timeline(observations.distinct() if drop_copies else observations, history, view)
-    matched = _match_in_slices(timeline, view, hot, cuts) if hot else _match(timeline, view, ["_key"])
+    if hot:
+        timeline = _cut_hot_timelines(timeline, hot, [at for key, at in sample if key in hot])
+    so_far = (
+        Window.partitionBy(*(_STRETCH if hot else ["_key"]))
+        .orderBy("_position", f"match.{view.tiebreak}")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    matched = timeline.withColumn("match", F.last("match", True).over(so_far)).where("_row is not null")
     return matched.selectExpr("_row.*", "match")
 
 
@@ -99,37 +109,25 @@ def _timeline(observations: DataFrame, history: DataFrame, view: FeatureView) ->
     return features.unionByName(asking, allowMissingColumns=True)
 
 
-def _hot_entities(timeline: DataFrame) -> tuple[list, list[int]]:
-    """The keys too large for one task, and positions that cut their rows into even slices."""
-    sample = skew.load_sample(timeline.select("_key", "_position"))
-    hot = skew.hot_keys(key for key, _ in sample)
-    positions = sorted(at for key, at in sample if key in hot and at is not None)
-    cuts = {at for at in positions[:: skew.SAMPLE_ROWS_PER_SLICE // 2] if abs(at) < _EXACT_IN_DOUBLES}
-    return list(hot), sorted(cuts)
-
+def _cut_hot_timelines(timeline: DataFrame, hot: Iterable, sampled_positions: Sequence[int | None]) -> DataFrame:
+    """Divide the timeline into stretches, and open each with the newest feature row of those before it.
 
-def _match(timeline: DataFrame, view: FeatureView, by: Sequence[str]) -> DataFrame:
-    so_far = (
-        Window.partitionBy(*by)
-        .orderBy("_position", f"match.{view.tiebreak}")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return timeline.withColumn("match", F.last("match", True).over(so_far)).where("_row is not null")
-
-
-def _match_in_slices(timeline: DataFrame, view: FeatureView, hot: list, cuts: list[int]) -> DataFrame:
+    A crowded position gets a slice to itself, whose rows need not see each other; neither do observations
+    that cannot match. Both kinds are dealt out by a salt.
+    """
+    positions = sorted(at for at in sampled_positions if at is not None and abs(at) < _EXACT_IN_DOUBLES)
+    crowded = skew.hot_keys(positions)
+    cuts = [*positions[:: skew.SAMPLE_ROWS_PER_SLICE // 2], *crowded, *(at + 1 for at in crowded)]
     is_hot = F.col("_key").isin([key for key in hot if key is not None])
     marked = timeline.withColumn("_hot_position", F.when(is_hot, F.col("_position")))
-    sliced = with_slices(marked, "_hot_position", [*cuts, *(cut + 1 for cut in cuts)])
-
-    earlier = Window.partitionBy("_key").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    newest = sliced.where(is_hot).groupBy("_key", SLICE).agg(F.max("match").alias("match"))
-    carried = newest.select("_key", SLICE, F.last("match", True).over(earlier).alias("_carried"))
-
-    # A cut has a slice to itself, whose rows all share one position and so need not see each other.
-    # Neither do observations that cannot match. Both kinds may be many, and are dealt out freely.
-    unordered = F.expr("_key is null or _position is null") | (is_hot & F.col("_position").isin(cuts))
-    salt = F.when(unordered, F.pmod(F.hash("_row"), F.lit(skew.most_slices(timeline.sparkSession))))
-    needed = sliced.where(F.col("_row").isNotNull() | ~unordered).withColumn("_salt", salt)
-    matched = _match(needed, view, ["_key", SLICE, "_salt"]).join(carried, ["_key", SLICE], "left")
-    return matched.withColumn("match", F.coalesce("match", "_carried"))
+
+    cannot_match = F.expr("_key is null or _position is null")
+    salts = skew.salt_count(F.col("_hot_position"), crowded)
+    salts = F.when(cannot_match, skew.most_slices(timeline.sparkSession)).otherwise(salts)
+    cut = with_slices(marked, "_hot_position", cuts).withColumn("_salt", F.pmod(F.hash("_row"), salts))
+
+    earlier_slices = Window.partitionBy("_key").orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
+    newest = cut.where(is_hot).groupBy(*_STRETCH).agg(F.max("match").alias("match"))
+    openers = newest.withColumn("match", F.max("match").over(earlier_slices))
+    # Feature rows at a crowded position matter only as openers. Those have no position, so they sort first.
+    return cut.where(F.col("_row").isNotNull() | (salts == 1)).unionByName(openers, allowMissingColumns=True)

@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import read_metric_value
@@ -35,6 +35,18 @@ def pushed_values(pushes: DataFrame) -> DataFrame:
     return values.where("metric_name is not null and metric_value is not null").drop("place", "entry")
 
 
+def as_exposition(pushes: DataFrame) -> DataFrame:
+    """Each push as a metrics gateway takes it: a ``path`` of its labels and a ``body`` of name-value lines."""
+
+    def line(entry: Column) -> Column:
+        return F.concat(entry.metric_name, F.lit(" "), read_metric_value(entry.value_text), F.lit("\n"))
+
+    model = F.concat(F.lit("model/"), F.nullif("model_name", F.lit("")))
+    path = F.concat_ws("/", F.lit("/metrics/job"), "job_name", F.lit("site"), "site", model)
+    lines = pushes.select("push_id", path.alias("path"), F.array_compact(F.transform("metrics", line)).alias("lines"))
+    return lines.selectExpr("push_id", "path", "size(lines) as line_count", "array_join(lines, '') as body")
+
+
 def select_series(samples: DataFrame, selection: Mapping[str, str]) -> DataFrame:
     """The samples that have a value and whose ``metric_name`` and labels equal those selected."""
     unknown = sorted(set(selection) - set(SERIES))
@@ -62,7 +74,7 @@ def resample(
     last_point, lead_in = (end - start) // step, math.ceil(lookback / step)
     just_before_axis = moment(start - (lead_in + 1) * step + timedelta(microseconds=1))
 
-    def first_point_from(time):
+    def first_point_from(time: Column) -> Column:
         return F.call_function("div", time - just_before_axis, F.lit(step)) - lead_in
 
     time = F.col("sampled_at")

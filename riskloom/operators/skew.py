@@ -6,9 +6,9 @@ Samples decide only where rows are processed. Results never depend on them.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.session import parallelism
@@ -39,6 +39,14 @@ def hot_keys(sampled_keys: Iterable[Hashable]) -> dict[Hashable, int]:
     return {key: 1 + hits // half for key, hits in Counter(sampled_keys).items() if hits >= half}
 
 
+def salt_count(key: Column, hot: Mapping[int, int]) -> Column:
+    """Over how many tasks the rows of a whole-number key are dealt out: as ``hot_keys`` says, otherwise one."""
+    if not hot:
+        return F.lit(1)
+    counts = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})")
+    return F.when(key.isin(list(hot)), counts[key]).otherwise(1)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -58,8 +66,7 @@ def salted_join(
     hot = hot_keys(row[0] for row in sample)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts_of = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")
-    salts = F.when(key_hash.isin(list(hot)), salts_of[key_hash]).otherwise(1)
+    salts = salt_count(key_hash, hot)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -126,6 +126,17 @@ def overfitting_report(spark: SparkSession, data_dir: str, settings: Settings =
     return _written(workspace, compared.select(*MODEL, *assessment.OVERFITTING_COLUMNS), "reports/overfitting")
 
 
+def model_run_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write the complete record of each two-class model: every figure on training and test rows side by side."""
+    workspace = Workspace(spark, data_dir, settings)
+    figures = ["accuracy", "auc", "recall_macro"]
+    figures += [f"{measure}_{part}" for measure in classification.MEASURES for part in ("class_0", "class_1", "weighted")]
+    report = assessment.full_report(_two_class_scores(workspace), settings.training).selectExpr(
+        *MODEL, "threshold", *(f"{split}_{name}" for name in figures for split in ("train", "test"))
+    )
+    return _written(workspace, report, "reports/model_runs")
+
+
 def register_best_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Register each new run's model with the best recall as a next version, and list all registered runs."""
     workspace = Workspace(spark, data_dir, settings)

@@ -112,6 +112,7 @@ decided as (
 figures as (
     select {_GROUP}, accuracy, avg(recall_value) as recall_macro, weighted_avg(f1_value, support) as f1_weighted,
            weighted_avg(recall_value, support) as recall_weighted,
+           weighted_avg(precision_value, support) as precision_weighted,
            {", ".join(f"max(if(k = {n[-1]}, {n.split('_')[0]}_value, 0)) as {n}" for n in _CLASS_FIGURES)}
     from {_per_class("decided")} group by all),
 judged as (from figures join {_areas(_TWO_CLASS, _GROUP)} using ({_GROUP}) join cuts using ({_MODEL})),
@@ -133,6 +134,13 @@ select {_MODEL}, train.accuracy as train_accuracy, test.accuracy as test_accurac
        accuracy_gap > 0.1 as is_overfitting
 from test join train using ({_MODEL})"""
 
+_REPORTED = ["accuracy", "auc", "recall_macro"]
+_REPORTED += [f"{name}_{part}" for name in ("precision", "recall", "f1") for part in ("class_0", "class_1", "weighted")]
+MODEL_RUNS_SQL = f"""{_JUDGED}
+select {_MODEL}, test.threshold,
+       {", ".join(f"train.{name} as train_{name}, test.{name} as test_{name}" for name in _REPORTED)}
+from test left join train using ({_MODEL})"""
+
 BEST_MODELS_SQL = f"""{_JUDGED},
 best as (
     select {_MODEL}, threshold, recall_class_1, 'diabetes_' || model_name as registered_name from test

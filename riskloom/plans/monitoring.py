@@ -25,6 +25,12 @@ def metric_push_ingest(spark: SparkSession, data_dir: str, settings: Settings =
     return metrics.add_pushed_metrics(workspace, series.pushed_values(pushes))
 
 
+def metric_push_payloads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write each push's numeric values to an outbox as plain text for a metrics gateway. Nothing is sent."""
+    workspace = Workspace(spark, data_dir, settings)
+    return workspace.write(series.as_exposition(workspace.read("metric_pushes").distinct()), "outbox/metric_payloads")
+
+
 def latest_job_durations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How long each job's latest run took, if it was reported within the past 24 hours."""
     newest = _newest(Workspace(spark, data_dir, settings), "job_duration_seconds", timedelta(hours=24))

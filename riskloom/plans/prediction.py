@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.diabetes import FEATURE_VIEW, FEATURES
@@ -133,7 +133,7 @@ def responder(workspace: Workspace) -> Responder:
     return Responder(store, Registry(workspace).servable(), FEATURE_VIEW, workspace.settings.serving)
 
 
-def _requested_features(workspace: Workspace, wanted) -> DataFrame:
+def _requested_features(workspace: Workspace, wanted: Column) -> DataFrame:
     requests = workspace.read("score_requests").select("request_id", "patient_ids").where(wanted)
     distinct = requests.distinct().withColumn("requested_count", F.size("patient_ids"))
     store = OnlineStore(workspace, FEATURE_VIEW).read()

@@ -63,6 +63,7 @@ BATCH_SQL = {
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT_SQL,
     evaluation.confusion_matrices: evaluation_sql.CONFUSION_MATRICES_SQL,
     evaluation.model_assessment_report: evaluation_sql.ASSESSMENT_SQL,
+    evaluation.model_run_report: evaluation_sql.MODEL_RUNS_SQL,
     evaluation.overfitting_report: evaluation_sql.OVERFITTING_SQL,
     evaluation.publish_model_metrics: evaluation_sql.MODEL_METRICS_SQL,
     evaluation.register_best_model: evaluation_sql.BEST_MODELS_SQL,

@@ -176,6 +176,18 @@ def test_encoding_and_scaling_save_what_they_learned(spark, odd_dir, settings):
     assert scales.loc["stroke"].tolist() == [0.1, 1]
 
 
+def test_metric_payloads_read_back_as_the_ingested_values(spark, odd_dir):
+    read_back = []
+    for push_id, path, line_count, body in tuples(monitoring.metric_push_payloads(spark, odd_dir)):
+        labels = dict(zip(path.split("/")[2::2], path.split("/")[3::2], strict=True))
+        assert body.count("\n") == line_count
+        for name, value in map(str.split, body.splitlines()):
+            read_back.append((push_id, labels["job"], labels["site"], labels.get("model", ""), name, float(value)))
+    ingested = run_sql(f"from ({BATCH_SQL[monitoring.metric_push_ingest]}) order by push_id, slot", odd_dir)
+    expected = ingested.drop_columns(["slot", "pushed_at"]).to_pandas()
+    pd.testing.assert_frame_equal(pd.DataFrame(read_back, columns=expected.columns), expected)
+
+
 def test_series_can_be_selected_by_name_and_label(spark, odd_dir):
     selected = monitoring.dashboard_series(spark, odd_dir, selection={"metric_name": "rows", "model_name": ""})
     expected = f"from ({BATCH_SQL[monitoring.dashboard_series]}) where metric_name = 'rows' and model_name = ''"
