@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.literals import quoted
 from riskloom.operators.ordering import number_rows
-from riskloom.operators.skew import salted_join
+from riskloom.operators.skew import in_task_groups, salted_join
 from riskloom.session import materialize
 
 # 2**18 registers give a standard error of 0.2%, and near-exact counts for small tables.
@@ -47,8 +47,13 @@ def estimate_duplicates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sketch the number of distinct rows of numeric columns in one scan, without shuffling them."""
     # The hash skips nulls, so NaN stands in for them to keep the other values in their places.
     cells = ", ".join(f"coalesce({quoted(name)} + 0d, double('nan'))" for name in columns)
-    sketch = f"hll_sketch_estimate(hll_sketch_agg(xxhash64({cells}), {_SKETCH_BITS}))"
-    counts = rows.selectExpr("count(*) as total_rows", f"least(count(*), {sketch}) as distinct_estimate")
+    sketches = in_task_groups(rows.selectExpr(f"xxhash64({cells}) as hash")).agg(
+        F.expr("count(*) as n"), F.hll_sketch_agg("hash", _SKETCH_BITS).alias("sketch")
+    )
+    counts = sketches.selectExpr(
+        "coalesce(sum(n), 0) as total_rows",
+        "least(sum(n), hll_sketch_estimate(hll_union_agg(sketch))) as distinct_estimate",
+    )
     return counts.selectExpr(
         "*",
         "total_rows - distinct_estimate as duplicate_estimate",

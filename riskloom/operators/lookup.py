@@ -27,9 +27,10 @@ def look_up(
     """
     entries = requests.selectExpr(f"* except ({ids})", f"posexplode_outer({ids}) as (slot, {view.key})")
     stored = store.selectExpr(view.key, f"{view.time} as {FEATURE_TIME}", *view.features)
+    stored = stored.withColumn("has_features", ~all_null(view.features))
     asked = (requests if sample_from is None else sample_from).select(F.explode_outer(ids).alias(view.key))
     found = salted_join(entries, stored, [view.key], ["request_id", "slot"], sample_from=asked)
-    return found.withColumns({"slot": F.col("slot") + 1, "has_features": ~all_null(view.features)})
+    return found.withColumns({"slot": F.col("slot") + 1, "has_features": F.expr("has_features is true")})
 
 
 def in_request_order(value: str, where: str = "true") -> Column:

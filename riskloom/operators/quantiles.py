@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.literals import double_sql
 from riskloom.functions.numeric import finite_sql, is_finite
 from riskloom.operators.ordering import running_totals
-from riskloom.session import checkpoint
+from riskloom.operators.skew import in_task_groups
+from riskloom.session import checkpoint, small_table
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -79,11 +80,14 @@ def describe(rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float
 def estimate_quantiles(rows: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> DataFrame:
     """Quantiles of each column's finite values from KLL sketches: one scan, and only sketches are shuffled."""
     level_list = f"array({', '.join(map(double_sql, levels))})"
-    sketches = ", ".join(
-        f"struct('{name}' as column_name, kll_sketch_agg_double(double({finite_sql(name)}), {_KLL_SIZE}) as sketch)"
-        for name in columns
+    sketches = (
+        F.expr(f"kll_sketch_agg_double(double({finite_sql(name)}), {_KLL_SIZE})").alias(name) for name in columns
     )
-    per_column = rows.selectExpr(f"array({sketches}) as sketches").select(F.inline("sketches"))
+    partial = melt(in_task_groups(rows.select(*columns)).agg(*sketches), columns)
+    # Every column gets a row, also in an empty table.
+    names = small_table(rows.sparkSession, [(name, None) for name in columns], "column_name string, value binary")
+    merged = F.expr(f"kll_merge_agg_double(value, {_KLL_SIZE}) as sketch")
+    per_column = partial.union(names).groupBy("column_name").agg(merged)
     return per_column.selectExpr("*", f"explode({level_list}) as quantile_level").selectExpr(
         "column_name",
         "quantile_level",

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.session import parallelism
@@ -18,6 +18,8 @@ MIN_SLICE_ROWS_OPTION, MIN_SLICE_ROWS = "spark.riskloom.minSliceRows", 50_000
 
 SAMPLE_ROWS_PER_SLICE = 32
 
+_TASK_GROUPS = 100
+
 
 def most_slices(spark: SparkSession) -> int:
     """Into how many slices a large table is cut so that no task gets much more than its share."""
@@ -70,3 +72,13 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` in one task per core. Each task's sketch ends up in the same reducer, so they must be few."""
+    return rows.coalesce(parallelism(rows.sparkSession))
+
+
+def in_task_groups(rows: DataFrame) -> GroupedData:
+    """``rows`` grouped by their input tasks, so that large sketches can be merged in two levels."""
+    return with_fewer_tasks(rows).withColumn("_tasks", F.spark_partition_id() % _TASK_GROUPS).groupBy("_tasks")

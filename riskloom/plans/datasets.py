@@ -53,7 +53,7 @@ def stratified_cv_folds(spark: SparkSession, data_dir: str, settings: Settings =
 def standardize_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Scale all patients' features by the means and deviations of the training rows, and save those."""
     workspace = Workspace(spark, data_dir, settings)
-    rows = splitting.with_key_holdout(workspace.read("training_rows"), "patient_id")
+    rows = splitting.with_key_holdout(workspace.read("training_rows", keep_nan=True), "patient_id")
     scales = scaling.learn_scales(rows.where("data_split = 'train'"), FEATURES)
     workspace.write(small_table(spark, scales, scaling.SCALE_DDL).coalesce(1), "feature_scales")
     return scaling.standardize(rows.selectExpr("patient_id", "data_split", *FEATURES), scales)
@@ -108,7 +108,7 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 def usable_examples(workspace: Workspace) -> DataFrame:
     """The labelled patients of the training set whose features are all finite."""
-    complete = labelled(workspace.read("training_rows")).where(all_finite(FEATURES))
+    complete = labelled(workspace.read("training_rows", keep_nan=True)).where(all_finite(FEATURES))
     return complete.selectExpr("patient_id", LABEL, *FEATURES)
 
 

@@ -41,8 +41,9 @@ def classification_report(spark: SparkSession, data_dir: str, settings: Settings
     likeliest = F.when(F.expr(_IS_TWO_CLASS), assessment.likelier_class()).otherwise(
         position_of_largest(F.col("class_probs"))
     )
-    scores = Workspace(spark, data_dir, settings).read("model_scores").where(f"{_IS_TWO_CLASS} or {_IS_THREE_CLASS}")
-    return classification.class_report(scores.withColumn("predicted_class", likeliest), _MODEL_SPLIT, TARGET_CLASSES)
+    scores = Workspace(spark, data_dir, settings).read("model_scores")
+    decided = scores.where(f"{_IS_TWO_CLASS} or {_IS_THREE_CLASS}").withColumn("predicted_class", likeliest)
+    return classification.class_report(decided, _MODEL_SPLIT, TARGET_CLASSES)
 
 
 def roc_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -89,7 +90,9 @@ def apply_class_thresholds(spark: SparkSession, data_dir: str, settings: Setting
     )
     levels = {k: F.col(f"threshold_{k}") for k in _RARE_CLASSES}
     probabilities = F.col("class_probs")
-    return salted_join(scores, materialize(tuned), MODEL, ["patient_id", "class_probs"], "inner").select(
+    # The log has no row ids, so only their input split tells identical rows apart.
+    placed = scores.withColumn("split_no", F.spark_partition_id())
+    return salted_join(placed, materialize(tuned), MODEL, ["split_no", "class_probs"], "inner").select(
         *MODEL,
         "patient_id",
         "true_class",
@@ -129,8 +132,9 @@ def overfitting_report(spark: SparkSession, data_dir: str, settings: Settings =
 def model_run_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the complete record of each two-class model: every figure on training and test rows side by side."""
     workspace = Workspace(spark, data_dir, settings)
+    parts = ("class_0", "class_1", "weighted")
     figures = ["accuracy", "auc", "recall_macro"]
-    figures += [f"{measure}_{part}" for measure in classification.MEASURES for part in ("class_0", "class_1", "weighted")]
+    figures += [f"{measure}_{part}" for measure in classification.MEASURES for part in parts]
     report = assessment.full_report(_two_class_scores(workspace), settings.training).selectExpr(
         *MODEL, "threshold", *(f"{split}_{name}" for name in figures for split in ("train", "test"))
     )
@@ -162,11 +166,11 @@ def publish_model_metrics(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def _two_class_scores(workspace: Workspace) -> DataFrame:
-    return workspace.read("model_scores").where(_IS_TWO_CLASS)
+    return workspace.read("model_scores", keep_nan=True).where(_IS_TWO_CLASS)
 
 
 def _three_class_scores(workspace: Workspace) -> DataFrame:
-    return workspace.read("model_scores").where(_IS_THREE_CLASS)
+    return workspace.read("model_scores", keep_nan=True).where(_IS_THREE_CLASS)
 
 
 def _written(workspace: Workspace, report: DataFrame, name: str) -> DataFrame:

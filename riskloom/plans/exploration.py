@@ -60,7 +60,8 @@ def class_density_curves(spark: SparkSession, data_dir: str, settings: Settings
     ``axis_limit``, the 99th percentile of a continuous column, tells a plot where to cut the long tail.
     """
     rows = Workspace(spark, data_dir, settings).read("survey_rows")
-    classed = rows.withColumn("target_class", F.when(F.col(TARGET).isin(*TARGET_CLASSES), F.col(TARGET).try_cast("int")))
+    valid_target = F.when(F.col(TARGET).isin(*TARGET_CLASSES), F.col(TARGET))
+    classed = rows.withColumn("target_class", valid_target.cast("int"))
     counts = checkpoint(quantiles.count_values(classed, (*CONTINUOUS_ANSWERS, *ORDINAL_ANSWERS), ["target_class"]))
     curves = distributions.density_curves(counts.where("target_class is not null"), ["column_name", "target_class"])
     continuous = counts.where(F.col("column_name").isin(*CONTINUOUS_ANSWERS))

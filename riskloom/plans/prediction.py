@@ -20,7 +20,7 @@ from riskloom.session import checkpoint, run_together
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.workspace import Workspace
 from riskloom.stores.online import OnlineStore
-from riskloom.stores.registry import Registry, resolve, with_asked_model
+from riskloom.stores.registry import ASKED, Registry, aliases, with_asked_model
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,9 @@ def score_all_patients(spark: SparkSession, data_dir: str, settings: Settings =
         lambda: workspace.write(coverage, "reports/scored_patients").first(),
     )
     log.info("skipped %d of %d patients for having no features", counts.skipped, counts.patients)
-    return stored.join(models.selectExpr(*model), ["model_name", "model_version"], "left_semi").select(*stored.columns)
+    # The folder may also hold older versions' predictions. Scoring has checked that the models are few.
+    current = F.broadcast(models.selectExpr(*model))
+    return stored.join(current, current.columns, "left_semi").select(*stored.columns)
 
 
 def backtest_registered_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -113,13 +115,13 @@ def request_missing_patients(spark: SparkSession, data_dir: str, settings: Setti
 
 def resolve_model_versions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every model and version that requests ask for, how often, and what the registry makes of it."""
-    workspace, pair = Workspace(spark, data_dir, settings), ["asked_model", "asked_version"]
+    workspace = Workspace(spark, data_dir, settings)
     requests = with_asked_model(workspace.read("score_requests"), settings.serving)
-    asked = requests.groupBy(*pair).agg(F.count_distinct("request_id").alias("request_count"))
+    asked = requests.groupBy(*ASKED).agg(F.count_distinct("request_id").alias("request_count"))
     models = Registry(workspace).servable()
     names = models.selectExpr("served_model as asked_model", "true as known").distinct()
-    return resolve(asked, models).join(names, "asked_model", "left").selectExpr(
-        *pair,
+    return asked.join(aliases(models), ASKED, "left").join(names, "asked_model", "left").selectExpr(
+        *ASKED,
         "request_count",
         "if(known, nvl2(served_version, 'resolved', 'unknown_version'), 'unknown_model') as status",
         "served_version as resolved_version",

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.functions.literals import quoted
 from riskloom.functions.numeric import nan_to_null
+from riskloom.session import materialize
 from riskloom.sources import storage
 
 ROW_NO = "row_no"
@@ -18,12 +19,15 @@ ROW_NO = "row_no"
 _ROWS_PER_TASK = 2**33
 
 
-def read_table(spark: SparkSession, path: str, ddl: str, allow_absent: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, ddl: str, allow_absent: bool = False, keep_nan: bool = False
+) -> DataFrame:
     """Read a file or folder: headed CSV if the path ends in ``.csv`` or ``.csv.gz``, else Parquet.
 
     Declared columns get their declared name and type, whatever their letter case and place in the file;
-    other columns are kept as they are. NaN becomes null. A declared column that the table lacks is an
-    error unless ``allow_absent`` is set.
+    other columns are kept as they are. A declared column that the table lacks is an error unless
+    ``allow_absent`` is set. NaN becomes null, unless the caller filters it out anyway and asks to
+    ``keep_nan``, which lets that filter reach the scan.
     """
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
@@ -33,7 +37,7 @@ def read_table(spark: SparkSession, path: str, ddl: str, allow_absent: bool = Fa
     absent = sorted(set(declared.names) - set(rows.columns))
     if absent and not allow_absent:
         raise ValueError(f"{path} lacks the columns {absent}")
-    return nan_to_null(rows)
+    return rows if keep_nan else nan_to_null(rows)
 
 
 def stream_table(spark: SparkSession, path: str, ddl: str, files_per_batch: int) -> DataFrame:
@@ -81,4 +85,4 @@ def _number_in_file_order(rows: DataFrame) -> DataFrame:
     blocks = rows.select(block).distinct().withColumn("_block_no", F.rank().over(Window.orderBy("_block")))
     placed = rows.select("*", block, (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_place"))
     row_no = F.col("_block_no").cast("bigint") * _ROWS_PER_TASK + F.col("_place")
-    return placed.join(F.broadcast(blocks), "_block").select(row_no.alias(ROW_NO), *map(quoted, rows.columns))
+    return placed.join(materialize(blocks), "_block").select(row_no.alias(ROW_NO), *map(quoted, rows.columns))

@@ -42,8 +42,8 @@ class Workspace:
         log.info("reading %s from %s", table, path)
         return path
 
-    def read(self, table: str, allow_absent: bool = False) -> DataFrame:
-        return files.read_table(self.spark, self.path_of(table), SCHEMAS[table], allow_absent)
+    def read(self, table: str, allow_absent: bool = False, keep_nan: bool = False) -> DataFrame:
+        return files.read_table(self.spark, self.path_of(table), SCHEMAS[table], allow_absent, keep_nan)
 
     def stream(self, table: str) -> DataFrame:
         path = self.path_of(table)

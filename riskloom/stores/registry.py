@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import moment
 from riskloom.operators.ordering import number_rows
+from riskloom.operators.skew import salted_join
 from riskloom.session import checkpoint
 from riskloom.settings import ServingSettings
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.workspace import Workspace
 
 LATEST = "latest"
+ASKED = ["asked_model", "asked_version"]
 
 _ORIGIN_DDL = "run_id bigint, threshold double, test_recall_class_1 double, model_path string"
 
@@ -56,10 +58,10 @@ class Registry:
         known = self.read()
         fresh = checkpoint(entries.join(known.select("run_id"), "run_id", "left_anti"))
         highest = known.groupBy("model_name").agg(F.expr("max(int(model_version)) as highest"))
-        numbered = number_rows(fresh, "run_id", "place", by=["model_name"]).join(highest, "model_name", "left")
-        version = F.zeroifnull("highest") + F.col("place")
-        stamped = numbered.withColumns({"model_version": version, "created_at": moment(self._workspace.settings.now)})
-        added = self._table.conform(stamped)
+        numbered = number_rows(fresh, "run_id", "place", by=["model_name"])
+        placed = salted_join(numbered, highest, ["model_name"], ["run_id"], sample_from=fresh)
+        version, now = F.zeroifnull("highest") + F.col("place"), moment(self._workspace.settings.now)
+        added = self._table.conform(placed.withColumns({"model_version": version, "created_at": now}))
         self._table.append(added if self._table.version else added.union(known))
 
 
@@ -74,16 +76,15 @@ def with_asked_model(requests: DataFrame, settings: ServingSettings) -> DataFram
     )
 
 
-def resolve(asked: DataFrame, servable: DataFrame) -> DataFrame:
-    """Add ``served_model``, ``served_version`` and ``model_kind``; null unless name and version match exactly."""
-    names = _with_is_latest(servable).selectExpr(
+def aliases(servable: DataFrame) -> DataFrame:
+    """Every ``ASKED`` pair that has a match, with its ``served_model``, ``served_version`` and ``model_kind``."""
+    return _with_is_latest(servable).selectExpr(
         "served_model as asked_model",
         f"explode(if(is_latest, array(model_version, '{LATEST}'), array(model_version))) as asked_version",
         "served_model",
         "served_version",
         "model_kind",
     )
-    return asked.join(names, ["asked_model", "asked_version"], "left")
 
 
 def _with_is_latest(servable: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.diabetes import FEATURE_VIEW, FEATURES
+from riskloom.diabetes import FEATURE_VIEW, FEATURES, TARGET
 from riskloom.operators import payloads
 from riskloom.operators.ordering import latest_by
 from riskloom.operators.point_in_time import FEATURE_TIME, join_features
@@ -19,6 +19,8 @@ from riskloom.stores.online import OnlineStore
 from riskloom.streaming.runner import Batch, run_stream
 
 _MATCH = (FEATURE_TIME, "write_id")
+_IS_FEATURE_ROW = "write_id is not null"
+_ARRIVALS_DDL = f"{SCHEMAS['feature_history']}, diagnosis_id bigint, {TARGET} int"
 _EXAMPLES_DDL = f"{SCHEMAS['diagnoses']}, write_id bigint, {FEATURE_TIME} timestamp_ntz, {FEATURE_VIEW.feature_ddl}"
 
 
@@ -50,28 +52,27 @@ def stream_feature_push_upsert(spark: SparkSession, data_dir: str, settings: Set
 def stream_training_examples(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Match arriving diagnoses with the features of their time, and revise them when better ones come late.
 
-    A stream-to-stream join could not take back a match, so the features seen so far are kept in a table.
+    A stream-to-stream join could not take back a match, so everything that has arrived is kept in a table.
     Each batch shuffles only the rows of the patients that it mentions.
     """
     workspace = Workspace(spark, data_dir, settings)
-    seen_features = workspace.stored("streamed_features", SCHEMAS["feature_history"])
+    arrived = workspace.stored("streamed_arrivals", _ARRIVALS_DDL)
     examples = workspace.stored(
         "streamed_examples", _EXAMPLES_DDL, lambda rows: latest_by(rows, ["diagnosis_id"], _MATCH)
     )
 
     def update(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            features = rows.where("write_id is not null")
-            diagnoses = rows.where("diagnosis_id is not null").select(*DIAGNOSIS)
-            batch.add_to(seen_features, features)
-            with (
-                cached(_of_patients_in(diagnoses, seen_features.read(), "write_id")) as history,
-                cached(_of_patients_in(features, examples.read(), "diagnosis_id")) as affected,
-            ):
-                changes = join_features(diagnoses, history, FEATURE_VIEW, drop_copies=True)
-                if examples.version:
-                    changes = changes.unionByName(_revisions(affected, features))
-                batch.add_to(examples, changes)
+        rows = batch.add_to(arrived, batch.rows)
+        features, diagnoses = rows.where(_IS_FEATURE_ROW), rows.where("diagnosis_id is not null").select(*DIAGNOSIS)
+        if not examples.version:
+            batch.add_to(examples, join_features(diagnoses, features, FEATURE_VIEW, drop_copies=True), merged=True)
+            return
+        with (
+            cached(_of_patients_in(diagnoses, arrived.read().where(_IS_FEATURE_ROW), "write_id")) as history,
+            cached(_of_patients_in(features, examples.read(), "diagnosis_id")) as affected,
+        ):
+            matched = join_features(diagnoses, history, FEATURE_VIEW, drop_copies=True)
+            batch.add_to(examples, matched.unionByName(_revisions(affected, features)))
 
     arrivals = workspace.stream("diagnoses").unionByName(workspace.stream("feature_history"), True)
     run_stream(workspace, "training_examples", arrivals, update)

@@ -19,10 +19,11 @@ class Batch:
     stream: str
     number: int
 
-    def add_to(self, table: VersionedTable, rows: DataFrame, merged: bool = False) -> None:
-        """Append rows derived from this batch, unless the table took them before a restart."""
-        if table.marks.get(self.stream, -1) < self.number:
-            table.append(rows, {self.stream: self.number}, merged)
+    def add_to(self, table: VersionedTable, rows: DataFrame, merged: bool = False) -> DataFrame:
+        """Append rows derived from this batch, unless the table took them before a restart, and return them."""
+        if table.marks.get(self.stream, -1) >= self.number:
+            return rows
+        return table.append(rows, {self.stream: self.number}, merged)
 
 
 def run_stream(

@@ -23,7 +23,7 @@ from riskloom.plans import (
     retrieval,
     validation,
 )
-from riskloom.settings import StoreSettings
+from riskloom.settings import Settings, StoreSettings
 from riskloom.sources.workspace import Workspace
 from riskloom.stores.online import OnlineStore
 from tests.statements import BATCH_SQL
@@ -69,7 +69,7 @@ def test_strict_validation_fails_after_reporting(spark, raw_answers, tmp_path, s
 
 def test_exporting_the_export_changes_nothing(spark, odd_dir, settings):
     first = exploration.export_explored_survey(spark, odd_dir, settings).toArrow()
-    from_export = replace(settings, output_dir=None, tables={"survey_rows": f"{settings.output_dir}/explored_answers.csv"})
+    from_export = Settings(tables={"survey_rows": f"{settings.output_dir}/explored_answers.csv"})
     assert_same_table(exploration.export_explored_survey(spark, odd_dir, from_export).toArrow(), first)
     summary = read_csv(f"{settings.output_dir}/reports/explored_answers.csv").set_index("column_name")
     assert summary.loc["anyhealthcare"].tolist() == [400, len(first), 400]

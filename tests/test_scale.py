@@ -56,7 +56,7 @@ def test_the_point_in_time_join_spreads_a_hot_entity(spark, many_tasks, second):
     "job, pushed, unread",
     [
         (monitoring.latest_job_durations, ["EqualTo(metric_name,job_duration_seconds)", "GreaterThan(sampled_at"], []),
-        (evaluation.tune_decision_threshold, ["EqualTo(data_split,test)"], ["class_probs", "patient_id"]),
+        (evaluation.tune_decision_threshold, ["(data_split,test)", "(score,1.0)"], ["class_probs", "patient_id"]),
         (preparation.engineer_risk_features, [], ["income", "smoker"]),
     ],
 )
