@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.models.ensembles import BoostedTrees, Forest
 from riskloom.models.training_set import TrainingSet, feature_vector
 from riskloom.operators.scaling import Scale
 from riskloom.session import small_table
@@ -51,7 +52,7 @@ def _logistic_regression(params: Params, training: TrainingSet, seed: int) -> Es
 
 
 def _random_forest(params: Params, training: TrainingSet, seed: int) -> Estimator:
-    return regressors.RandomForestRegressor(
+    return Forest(
         numTrees=params["trees"],
         maxDepth=params["max_depth"],
         minInstancesPerNode=params["min_leaf"],
@@ -68,13 +69,12 @@ def _decision_tree(params: Params, training: TrainingSet, seed: int) -> Estimato
 
 
 def _boosted_trees(params: Params, training: TrainingSet, seed: int) -> Estimator:
-    return classifiers.GBTClassifier(
+    return BoostedTrees(
         maxIter=params["trees"],
         maxDepth=params["max_depth"],
         stepSize=params["learning_rate"],
         subsamplingRate=BOOSTING_SAMPLE,
         featureSubsetStrategy=str(BOOSTING_SAMPLE),
-        checkpointInterval=5,
         seed=seed,
     )
 
