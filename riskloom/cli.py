@@ -85,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    spark = build_session(f"riskloom {job.__name__}")
+    spark = build_session(f"riskloom {job.__name__}", dict(arguments.conf))
     result = job(spark, arguments.data, settings)
     Workspace(spark, arguments.data, settings).write(result, f"results/{job.__name__}").show(truncate=40)
 
@@ -103,4 +103,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", help="the folder for everything that is written")
     parser.add_argument("--config", type=Path, help="a TOML file with settings")
     parser.add_argument("--now", type=datetime.fromisoformat, help="the UTC time to run for (default: the clock)")
+    parser.add_argument("--conf", type=_option, action="append", default=[], metavar="KEY=VALUE", help="a Spark option")
     return parser
+
+
+def _option(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return name, value

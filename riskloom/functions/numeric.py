@@ -23,7 +23,7 @@ def is_finite(value: Column) -> Column:
 
 def all_finite(names: Sequence[str]) -> Column:
     """True where every named column holds a finite number."""
-    return F.expr(" and ".join(f"abs({quoted(name)}) < double('inf')" for name in names))
+    return F.expr(" and ".join(f"abs(double({quoted(name)})) < double('inf')" for name in names))
 
 
 def all_null(names: Sequence[str]) -> Column:

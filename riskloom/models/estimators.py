@@ -57,6 +57,8 @@ def _random_forest(params: Params, training: TrainingSet, seed: int) -> Estimato
         maxDepth=params["max_depth"],
         minInstancesPerNode=params["min_leaf"],
         featureSubsetStrategy="sqrt",
+        # Splitting fewer nodes per pass keeps the histograms of concurrent fits small.
+        maxMemoryInMB=8,
         weightCol="weight",
         seed=seed,
     )

@@ -1,7 +1,8 @@
 """Apply registered models (see ``export``) to rows that each name the model they want.
 
 A forest has too many branches for one Spark expression, so trees are walked in NumPy, an Arrow batch at
-a time. Models reach the executors by broadcast if together they are small enough, else through a shuffle.
+a time. The models are broadcast if they are small enough: all of them, or else those that the rows ask for.
+Failing that, they reach their rows through a shuffle.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from riskloom.functions.literals import quoted
+from riskloom.session import materialize
 
 # Terms and nodes of all models together; about 100 MB.
 MAX_BROADCAST_PARAMETERS = 2_000_000
@@ -36,23 +39,31 @@ class Scorer:
         self, models: DataFrame, features: Sequence[str], broadcast_limit: int = MAX_BROADCAST_PARAMETERS
     ) -> None:
         self._features = list(features)
+        self._broadcast_limit = broadcast_limit
         self._models = models.selectExpr(_MODEL_KEY, "model_kind", "intercept", "terms", "nodes")
-        parameters = models.selectExpr("coalesce(sum(1 + size(terms) + size(nodes)), 0)").collect()[0][0]
-        self._shipped = None
-        if parameters <= broadcast_limit:
-            self._shipped = models.sparkSession.sparkContext.broadcast(self._models.toArrow())
+        self._all_models = self._broadcast_if_small(self._models)
 
     def with_probability(self, rows: DataFrame, max_depth: int | None = None) -> DataFrame:
         """Add the ``probability`` of class 1; null for a row that names none of the models.
 
         With ``max_depth``, trees are read only that far down.
         """
-        keyed = rows.selectExpr("*", _MODEL_KEY)
-        apply = self._apply_shuffled if self._shipped is None else self._apply_broadcast
-        return apply(keyed, max_depth).drop("_model", "_group")
+        keyed, shipped = rows.selectExpr("*", _MODEL_KEY), self._all_models
+        if shipped is None:
+            keyed = materialize(keyed)
+            shipped = self._broadcast_if_small(self._models.join(keyed.select("_model").distinct(), "_model"))
+        if shipped is None:
+            return self._apply_shuffled(keyed, max_depth).drop("_model", "_group")
+        return self._apply_broadcast(keyed, shipped, max_depth).drop("_model")
+
+    def _broadcast_if_small(self, models: DataFrame) -> Broadcast | None:
+        parameters = models.selectExpr("coalesce(sum(1 + size(terms) + size(nodes)), 0)").collect()[0][0]
+        if parameters > self._broadcast_limit:
+            return None
+        return models.sparkSession.sparkContext.broadcast(models.toArrow())
 
-    def _apply_broadcast(self, rows: DataFrame, max_depth: int | None) -> DataFrame:
-        shipped, features = self._shipped, self._features
+    def _apply_broadcast(self, rows: DataFrame, shipped: Broadcast, max_depth: int | None) -> DataFrame:
+        features = self._features
 
         def probabilities(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             models = shipped.value

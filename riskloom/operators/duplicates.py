@@ -1,4 +1,4 @@
-"""Rows that are equal in all compared columns, where null equals null."""
+"""Rows that are equal in all of some numeric columns, where null equals null."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ from riskloom.session import materialize
 # 2**18 registers give a standard error of 0.2%, and near-exact counts for small tables.
 _SKETCH_BITS = 18
 
+# Hashes skip nulls, so this stands in for them to keep the other values in their places.
+_GAP = "double('nan')"
+
 
 def distinct_sets(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
     """One row per set of equal rows: its smallest ``row_id``, the values and the number of ``copies``."""
@@ -28,25 +31,35 @@ def merge_sets(sets: DataFrame, columns: Sequence[str], row_id: str) -> DataFram
     return merged.selectExpr(row_id, *columns, "copies")
 
 
+def join_sets(rows: DataFrame, sets: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
+    """The ``row_id`` of every row that belongs to one of the ``sets``, with that set's other columns.
+
+    The join key is a hash: Spark is several times slower on a key of many floats. The values themselves are
+    compared afterwards, in a form that Catalyst does not turn back into a key.
+    """
+    listed = ", ".join(map(quoted, columns))
+    key = f"xxhash64(transform(array({listed}), value -> coalesce(value, {_GAP}))) as _hash"
+    keyed = rows.selectExpr(row_id, key, f"array({listed}) as _values")
+    lookup = sets.selectExpr(f"* except ({listed})", key, f"array({listed}) as _set")
+    joined = salted_join(keyed, lookup, ["_hash"], [row_id], "inner")
+    return joined.where("_values >= _set and _values <= _set").drop("_hash", "_values", "_set")
+
+
 def repeated_rows(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
     """Every row but the first of its set, with ``first_<row_id>``, ``copy_no`` (from 1) and ``set_size``.
 
     Only the members of repeated sets are ranked, by their ids alone and in slices, so a set may be of any size.
     """
-    first, listed = f"first_{row_id}", ", ".join(map(quoted, columns))
-    # Structs compare null as equal to null; the hash in front of them makes sorting cheap.
-    key = f"xxhash64({listed}) as _hash", f"struct({listed}) as _values"
-    sets = distinct_sets(rows, columns, row_id).where("copies > 1")
-    repeated = materialize(sets).selectExpr(*key, f"{row_id} as {first}", "copies as set_size")
-    members = salted_join(rows.selectExpr(row_id, *key), repeated, ["_hash", "_values"], [row_id], "inner")
+    first = f"first_{row_id}"
+    repeated = materialize(distinct_sets(rows, columns, row_id).where("copies > 1"))
+    members = join_sets(rows, repeated.withColumnsRenamed({row_id: first, "copies": "set_size"}), columns, row_id)
     later = materialize(members.where(f"{row_id} > {first}").select(row_id, first, "set_size"))
     return number_rows(later, row_id, "copy_no", by=[first]).select(row_id, first, "copy_no", "set_size")
 
 
 def estimate_duplicates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sketch the number of distinct rows of numeric columns in one scan, without shuffling them."""
-    # The hash skips nulls, so NaN stands in for them to keep the other values in their places.
-    cells = ", ".join(f"coalesce({quoted(name)} + 0d, double('nan'))" for name in columns)
+    cells = ", ".join(f"coalesce({quoted(name)}, {_GAP})" for name in columns)
     sketches = in_task_groups(rows.selectExpr(f"xxhash64({cells}) as hash")).agg(
         F.expr("count(*) as n"), F.hll_sketch_agg("hash", _SKETCH_BITS).alias("sketch")
     )

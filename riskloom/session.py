@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.sources import storage
+
 Result = TypeVar("Result")
 
 _folder_lock = threading.Lock()
@@ -47,13 +49,15 @@ def object_store_options(environment: Mapping[str, str]) -> dict[str, str]:
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if folder is None and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir() or ""
+        if configured and not current.startswith(storage.qualified(spark, configured)):
+            context.setCheckpointDir(configured)
+        elif not current:
+            if context.master.partition("[")[0] != "local":
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="riskloom-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
         return context.getCheckpointDir()
 
 

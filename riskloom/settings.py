@@ -55,6 +55,10 @@ class TrainingSettings:
             raise ValueError("test_share must lie between 0 and 1")
         if self.folds < 2:
             raise ValueError("cross-validation needs at least two folds")
+        if not self.grids or not all(values for grid in self.grids.values() for values in grid.values()):
+            raise ValueError("enable a model family, and give each of its parameters at least one value")
+        if not isinstance(self.forest_threshold, int | float | None):
+            raise ValueError('forest_threshold must be a number or "tuned"')
 
 
 @dataclass(frozen=True)

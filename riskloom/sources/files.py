@@ -15,6 +15,8 @@ from riskloom.sources import storage
 
 ROW_NO = "row_no"
 
+_CSV_SUFFIXES = (".csv", ".csv.gz")
+
 # monotonically_increasing_id counts the rows of a task in its low 33 bits.
 _ROWS_PER_TASK = 2**33
 
@@ -32,7 +34,7 @@ def read_table(
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
     declared = StructType.fromDDL(ddl)
-    is_csv = path.endswith((".csv", ".csv.gz"))
+    is_csv = path.endswith(_CSV_SUFFIXES)
     rows = _read_csv(spark, path, declared) if is_csv else _conform(spark.read.parquet(path), declared)
     absent = sorted(set(declared.names) - set(rows.columns))
     if absent and not allow_absent:
@@ -42,6 +44,8 @@ def read_table(
 
 def stream_table(spark: SparkSession, path: str, ddl: str, files_per_batch: int) -> DataFrame:
     """Read the Parquet files that arrive at ``path`` as a stream. NaN becomes null."""
+    if path.endswith(_CSV_SUFFIXES):
+        raise ValueError(f"streams read Parquet files, but {path} is CSV")
     if not storage.is_folder(spark, path):
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

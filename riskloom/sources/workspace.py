@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,13 +52,15 @@ class Workspace:
     def output(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
-    def write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self, rows: DataFrame, name: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Write ``<name>.parquet`` and return that table, so that the work is not done twice.
 
         The previous output is replaced; of a partitioned one, only the partitions that ``rows`` has.
         """
         path = self.output(f"{name}.parquet")
-        writer = rows.write.mode("overwrite")
+        writer = rows.write.mode("overwrite").options(**(options or {}))
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
         writer.parquet(path)

@@ -30,7 +30,15 @@ def test_settings_change_only_what_they_name():
 
 
 @pytest.mark.parametrize(
-    "text", ["sed = 1", "training.folds = 1", "models.magic.c = [1]", "models.decision_tree.trees = [1]"]
+    "text",
+    [
+        "sed = 1",
+        "training.folds = 1",
+        "training.forest_threshold = 'high'",
+        "models.magic.c = [1]",
+        "models.decision_tree.trees = [1]",
+        "models.decision_tree.max_depth = []",
+    ],
 )
 def test_mistaken_settings_are_errors(text):
     with pytest.raises(ValueError):

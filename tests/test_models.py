@@ -57,13 +57,17 @@ def test_the_top_of_a_deep_tree_is_the_shallow_tree(spark, examples, training, t
     assert probabilities(top) == pytest.approx(probabilities(shallow.with_probability(examples)), abs=1e-12)
 
 
-def test_models_too_large_to_broadcast_score_the_same(spark, odd_dir):
+@pytest.mark.parametrize("room_for_wanted", [True, False])
+def test_a_registry_too_large_to_broadcast_scores_the_same(spark, odd_dir, capsys, room_for_wanted):
     workspace = Workspace(spark, odd_dir)
     models = Registry(workspace).servable()
     wanted = "'diabetes_random_forest', 9, 'diabetes_boosted_trees', 1, 'diabetes_logistic_regression', 3, null, null"
     rows = workspace.read("online_store").selectExpr("*", f"stack(4, {wanted}) as (served_model, served_version)")
-    shuffled = Scorer(models, FEATURES, broadcast_limit=0).with_probability(rows)
-    assert tuples(shuffled) == tuples(Scorer(models, FEATURES).with_probability(rows))
+    parameters = models.selectExpr("sum(size(terms) + size(nodes))").first()[0]
+    scored = Scorer(models, FEATURES, broadcast_limit=parameters if room_for_wanted else 0).with_probability(rows)
+    scored.explain()
+    assert ("CoGroups" in capsys.readouterr().out) != room_for_wanted
+    assert tuples(scored) == tuples(Scorer(models, FEATURES).with_probability(rows))
 
 
 @pytest.mark.parametrize(
