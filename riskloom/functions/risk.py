@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from riskloom.diabetes import AT_RISK_LABEL, NOT_AT_RISK_LABEL
 
 # Body mass indices at which normal weight, overweight and obesity begin.
-NORMAL_BMI, OVERWEIGHT_BMI, OBESE_BMI = 18.5, 25, 30
+NORMAL_BMI = 18.5
+OVERWEIGHT_BMI = 25
+OBESE_BMI = 30
 
 # The last age bands that count as young and as middle-aged.
-LAST_YOUNG_AGE, LAST_MIDDLE_AGE = 4, 8
+LAST_YOUNG_AGE = 4
+LAST_MIDDLE_AGE = 8
 
 
 def risk_indicators() -> dict[str, Column]:

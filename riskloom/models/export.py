@@ -40,7 +40,8 @@ def definition(spark: SparkSession, model: FittedModel, saved_at: str) -> DataFr
     if model.family == "boosted_trees":
         # Spark's boosted margin is half the log-odds.
         factors = constant([2 * weight for weight in model.spark_model.treeWeights], "array<double>")
-        value, kind = value * factors[F.col("treeID")], "boosted"
+        value = value * factors[F.col("treeID")]
+        kind = "boosted"
     splits = F.col("leftChild") >= 0
     feature = F.get(constant(list(model.features), "array<string>"), "split.featureIndex")
     node = F.struct(

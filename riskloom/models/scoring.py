@@ -48,7 +48,8 @@ class Scorer:
 
         With ``max_depth``, trees are read only that far down.
         """
-        keyed, shipped = rows.selectExpr("*", _MODEL_KEY), self._all_models
+        keyed = rows.selectExpr("*", _MODEL_KEY)
+        shipped = self._all_models
         if shipped is None:
             keyed = materialize(keyed)
             shipped = self._broadcast_if_small(self._models.join(keyed.select("_model").distinct(), "_model"))
@@ -70,7 +71,8 @@ class Scorer:
             predictor = cache(lambda place: _predictor(models, place, features, max_depth))
             for keys, *columns in batches:
                 places = pc.index_in(keys, models["_model"]).fill_null(-1).to_numpy()
-                values, result = _matrix(columns), np.zeros(len(places))
+                values = _matrix(columns)
+                result = np.zeros(len(places))
                 for place in np.unique(places[places >= 0]):
                     result[places == place] = predictor(place)(values[places == place])
                 yield pa.array(result, mask=places < 0)
@@ -103,7 +105,8 @@ def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:
 
 
 def _predictor(models: pa.Table, place: int, features: list[str], max_depth: int | None) -> Predictor:
-    kind, intercept = models["model_kind"][place].as_py(), models["intercept"][place].as_py()
+    kind = models["model_kind"][place].as_py()
+    intercept = models["intercept"][place].as_py()
     if kind == "linear":
         margin = _linear_sum(models["terms"][place].values, features)
     elif kind in ("forest", "boosted"):
@@ -136,7 +139,8 @@ def _leaf_sum(nodes: pa.StructArray, features: list[str], max_depth: int | None)
         nodes.field(name).fill_null(0).to_numpy()
         for name in ("tree_no", "node_no", "low_node", "high_node", "cut", "leaf_value")
     )
-    feature, is_leaf = _feature_places(nodes, features), np.asarray(nodes.field("feature").is_null())
+    feature = _feature_places(nodes, features)
+    is_leaf = np.asarray(nodes.field("feature").is_null())
     tree_start = tree.astype(np.int64) << 32
     children = np.searchsorted(tree_start + number, np.column_stack([tree_start + high, tree_start + low]))
     children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
@@ -147,7 +151,8 @@ def _leaf_sum(nodes: pa.StructArray, features: list[str], max_depth: int | None)
         depth += 1
 
     def total(values: np.ndarray) -> np.ndarray:
-        result, cells = np.zeros(len(values)), values.ravel()
+        result = np.zeros(len(values))
+        cells = values.ravel()
         row_start = np.arange(len(values)) * values.shape[1]
         trees_at_once = max(1, _STEPS_AT_ONCE // len(values))
         for first in range(0, len(roots), trees_at_once):

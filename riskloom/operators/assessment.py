@@ -6,9 +6,12 @@ The same code serves a run that has just been trained and the scores logged by p
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.literals import constant
 from riskloom.operators import auc, classification, thresholds
 from riskloom.settings import DEFAULT_GRIDS, TrainingSettings
 
@@ -38,9 +41,17 @@ PUBLISHED_METRICS = {
 }
 
 
-def held_out_figures(scores: DataFrame, settings: TrainingSettings) -> DataFrame:
-    """Each model's ``threshold`` and, prefixed ``test_``, its figures on the test rows at that threshold."""
-    fixed = F.when(F.col("model_name") == "random_forest", F.lit(settings.forest_threshold).cast("double"))
+def held_out_figures(
+    scores: DataFrame, settings: TrainingSettings, given: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Each model's ``threshold`` and, prefixed ``test_``, its figures on the test rows at that threshold.
+
+    A threshold that is neither configured nor ``given`` by model name is tuned on the test rows.
+    """
+    known = dict(given or {})
+    if settings.forest_threshold is not None:
+        known["random_forest"] = settings.forest_threshold
+    fixed = constant(known, "map<string, double>")[F.col("model_name")]
     tallies = thresholds.operating_points(scores.where("data_split = 'test'"), MODEL, fixed).selectExpr(
         *MODEL,
         "threshold",
@@ -80,9 +91,9 @@ def with_training_figures(figures: DataFrame, scores: DataFrame, settings: Train
     )
 
 
-def full_report(scores: DataFrame, settings: TrainingSettings) -> DataFrame:
+def full_report(scores: DataFrame, settings: TrainingSettings, given: Mapping[str, float] | None = None) -> DataFrame:
     """All figures of each model that has test rows, for both splits."""
-    figures = with_training_figures(held_out_figures(scores, settings), scores, settings)
+    figures = with_training_figures(held_out_figures(scores, settings, given), scores, settings)
     areas = auc.exact_auc(scores, [*MODEL, "data_split"]).groupBy(*MODEL)
     per_split = (F.expr(f"max(auc) filter (where data_split = '{name}') as {name}_auc") for name in ("train", "test"))
     return figures.join(areas.agg(*per_split), MODEL)

@@ -72,15 +72,18 @@ def _task_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         if origin is None:
             # Sums taken about a typical value keep their precision when values are large and close.
-            names, origin = batch.columns.to_numpy(), batch.median().fillna(0).to_numpy()
+            names = batch.columns.to_numpy()
+            origin = batch.median().fillna(0).to_numpy()
             totals = np.zeros((4, len(names), len(names)))
             lowest, highest = np.full((2, len(names), len(names)), np.nan)
         values = batch.to_numpy(float)
         present = ~np.isnan(values)
-        ones, centred = present.astype(float), np.where(present, values - origin, 0)
+        ones = present.astype(float)
+        centred = np.where(present, values - origin, 0)
         totals += [ones.T @ ones, centred.T @ ones, (centred**2).T @ ones, centred.T @ centred]
         low, high = _pairwise_extremes(values, present)
-        lowest, highest = np.fmin(lowest, low), np.fmax(highest, high)
+        lowest = np.fmin(lowest, low)
+        highest = np.fmax(highest, high)
     if origin is None:
         return
 

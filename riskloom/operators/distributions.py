@@ -114,7 +114,8 @@ def rates_by_flag(rows: DataFrame, flags: Sequence[str], outcome: Column) -> Dat
     cells = quantiles.melt(rows.withColumn("outcome", outcome), flags, ["outcome"])
     figures = []
     for answer, code in (("yes", 1), ("no", 0)):
-        size, hits = f"count_if(value = {code})", f"count_if(value = {code} and outcome)"
+        size = f"count_if(value = {code})"
+        hits = f"count_if(value = {code} and outcome)"
         figures += [f"{size} as {answer}_rows", f"try_divide(100d * {hits}, {size}) as {answer}_percent"]
     rates = cells.groupBy("column_name").agg(*map(F.expr, figures))
     names = small_table(rows.sparkSession, [(name,) for name in flags], "column_name string")

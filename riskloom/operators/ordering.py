@@ -44,7 +44,8 @@ def running_totals(rows: DataFrame, order: str, amounts: Sequence[str], by: Sequ
     should be a scan or a stored table.
     """
     cuts = slice_cuts(rows, order)
-    sliced, in_slice = with_slices(rows, order, cuts), [*by, SLICE]
+    sliced = with_slices(rows, order, cuts)
+    in_slice = [*by, SLICE]
     if not cuts:
         return _window_totals(sliced, in_slice, order, amounts).drop(SLICE)
 

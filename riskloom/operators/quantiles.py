@@ -53,7 +53,8 @@ def value_at(rank: Column) -> Column:
 def interpolate(level: float, size: Column, pick: Callable[[Column], Column] = value_at) -> Column:
     """Aggregate over ranked counts: the quantile at position ``level * (size - 1)``, linear in between."""
     position = (size - 1) * level
-    below, above = pick(F.floor(position)), pick(F.ceil(position))
+    below = pick(F.floor(position))
+    above = pick(F.ceil(position))
     return F.when(below == above, below).otherwise(below + (above - below) * F.max(position % 1))
 
 

@@ -71,7 +71,8 @@ def resample(
     Samples are reduced to the newest per series and step before anything is sorted or repeated, so a
     series costs no more than its axis, however densely it was sampled.
     """
-    last_point, lead_in = (end - start) // step, math.ceil(lookback / step)
+    last_point = (end - start) // step
+    lead_in = math.ceil(lookback / step)
     just_before_axis = moment(start - (lead_in + 1) * step + timedelta(microseconds=1))
 
     def first_point_from(time: Column) -> Column:

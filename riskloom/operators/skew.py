@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from riskloom.session import parallelism
 
 # The Spark setting that says how few rows are not worth a task of their own, and its default.
-MIN_SLICE_ROWS_OPTION, MIN_SLICE_ROWS = "spark.riskloom.minSliceRows", 50_000
+MIN_SLICE_ROWS_OPTION = "spark.riskloom.minSliceRows"
+MIN_SLICE_ROWS = 50_000
 
 SAMPLE_ROWS_PER_SLICE = 32
 

@@ -43,6 +43,14 @@ def with_holdout(
     return rows.withColumn("data_split", F.when(part == 0, "test").otherwise("train"))
 
 
+def with_validation(split: DataFrame, label: str, identity: Sequence[str], share: float, seed: int) -> DataFrame:
+    """Move a share of each class's 'train' rows to the ``data_split`` 'validation'."""
+    is_train = F.col("data_split") == "train"
+    train = split.where(is_train)
+    part = _part_no(train, label, identity, seed, "validation", lambda size: [held_out_size(size, share)])
+    return split.withColumn("data_split", F.when(is_train & (part == 0), "validation").otherwise(F.col("data_split")))
+
+
 def with_folds(rows: DataFrame, label: str, identity: Sequence[str], folds: int, seed: int) -> DataFrame:
     """Add ``fold_no``, from 0. Within a class the folds differ in size by one row at most."""
 
@@ -61,7 +69,8 @@ def _part_no(
     rows: DataFrame, label: str, identity: Sequence[str], seed: int, purpose: str, part_ends: PartEnds
 ) -> Column:
     """Each row's part, given the places at which all parts but the last end in a class of a given size."""
-    spark, draw = rows.sparkSession, seeded_hash(seed, purpose, *identity)
+    spark = rows.sparkSession
+    draw = seeded_hash(seed, purpose, *identity)
     bucket = F.floor(seeded_uniform(seed, purpose, *identity) * most_slices(spark))
     draws = rows.select(F.col(label).cast("bigint").alias("label"), bucket.alias("bucket"), draw.alias("draw"))
 
@@ -90,7 +99,8 @@ def _locate_ends(draws: DataFrame, part_ends: PartEnds) -> list[tuple[int, int,
 
     ends = []
     for label, bucket_sizes in sizes.items():
-        buckets, starts = list(bucket_sizes), [0, *accumulate(bucket_sizes.values())]
+        buckets = list(bucket_sizes)
+        starts = [0, *accumulate(bucket_sizes.values())]
         for place in part_ends(starts[-1]):
             index = bisect_left(starts, place, lo=1) - 1
             ends.append((label, buckets[index], place - starts[index]))

@@ -15,7 +15,9 @@ from riskloom.sources.workspace import Workspace
 from riskloom.stores import metrics
 
 # The dashboard's time axis, and how long a sample stays on it.
-AXIS_SPAN, AXIS_STEP, SAMPLE_LIFETIME = timedelta(hours=6), timedelta(minutes=1), timedelta(minutes=5)
+AXIS_SPAN = timedelta(hours=6)
+AXIS_STEP = timedelta(minutes=1)
+SAMPLE_LIFETIME = timedelta(minutes=5)
 
 
 def metric_push_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -27,7 +27,8 @@ log = logging.getLogger(__name__)
 
 def score_patient_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The score stage: one prediction per requested patient, or one row (slot 0) saying why a request failed."""
-    workspace, threshold = Workspace(spark, data_dir, settings), settings.serving.threshold
+    workspace = Workspace(spark, data_dir, settings)
+    threshold = settings.serving.threshold
     responses = checkpoint(responder(workspace).respond(workspace.read("score_requests")))
     entries = responses.where("status = 'ok'").selectExpr("*", "posexplode(patient_ids) as (place, patient_id)")
     answers = entries.selectExpr(
@@ -50,8 +51,10 @@ def score_patient_requests(spark: SparkSession, data_dir: str, settings: Setting
 
 def score_all_patients(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every patient who has online features with the latest version of each registered model."""
-    workspace, threshold = Workspace(spark, data_dir, settings), settings.serving.threshold
-    store, models = OnlineStore(workspace, FEATURE_VIEW).read(), checkpoint(Registry(workspace).latest())
+    workspace = Workspace(spark, data_dir, settings)
+    threshold = settings.serving.threshold
+    store = OnlineStore(workspace, FEATURE_VIEW).read()
+    models = checkpoint(Registry(workspace).latest())
     model = ("served_model as model_name", "served_version as model_version")
     scored = score_with_each(store.where(~all_null(FEATURES)), models, FEATURES)
     predictions = scored.selectExpr("patient_id", *model, "probability").withColumns(

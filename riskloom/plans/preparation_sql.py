@@ -12,8 +12,10 @@ bounds as (
            q3 + 1.5 * (q3 - q1) as upper_bound
     from filled)"""
 
-RISK_INDICATORS = """if(bmi >= 30, 1, 0) as bmi_binned, genhlth + highbp + bmi_binned as healthriskscore,
-    bmi_binned + highbp + highchol as metabolic_risk, age * metabolic_risk as age_metabolic_risk"""
+RISK_INDICATORS = """if(bmi >= 30, 1, 0) as bmi_binned,
+    nullif(genhlth + highbp + bmi_binned, 'nan') as healthriskscore,
+    nullif(bmi_binned + highbp + highchol, 'nan') as metabolic_risk,
+    nullif(age * metabolic_risk, 'nan') as age_metabolic_risk"""
 
 CLEANING_REPORT_SQL = f"""{CLEANING_STEPS}
 select raw_rows, kept_rows, raw_rows - kept_rows as removed_rows, filled_rows, bmi_median, bounds.*,

@@ -34,7 +34,8 @@ def point_in_time_coverage(spark: SparkSession, data_dir: str, settings: Setting
     history = workspace.read("feature_history").withColumn("empty", all_null(FEATURES))
     diagnoses = workspace.read("diagnoses").select("diagnosis_id", "patient_id", "event_timestamp")
     view = replace(FEATURE_VIEW, features=("empty",))
-    time, feature_time = F.col(view.time), F.col(f"match.{FEATURE_TIME}")
+    time = F.col(view.time)
+    feature_time = F.col(f"match.{FEATURE_TIME}")
     outcomes = point_in_time.newest_before(diagnoses, history, view, drop_copies=True).select(
         "patient_id",
         F.coalesce(month_text(time), F.lit("unknown")).alias("diagnosis_month"),
@@ -76,7 +77,8 @@ def feature_snapshot_backfill(
     Features are named ``view:feature``. Each time is a partition of its own, replaced only by a run for it.
     """
     workspace = Workspace(spark, data_dir, settings)
-    view, times = FEATURE_VIEW.select(features), times or _quarter_starts(before=settings.now, count=4)
+    view = FEATURE_VIEW.select(features)
+    times = times or _quarter_starts(before=settings.now, count=4)
     snapshots = point_in_time.snapshots(workspace.read("feature_history"), view, times)
     stored = workspace.write(snapshots, "feature_snapshots", partition_by=["as_of"])
     return stored.where(F.col("as_of").isin(*map(moment, times)))

@@ -49,7 +49,8 @@ def object_store_options(environment: Mapping[str, str]) -> dict[str, str]:
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     with _folder_lock:
         current = context.getCheckpointDir() or ""
         if configured and not current.startswith(storage.qualified(spark, configured)):

@@ -31,12 +31,14 @@ STANDARD_PARAMS: Mapping[str, Mapping[str, float]] = {
 class TrainingSettings:
     """How models are tuned and compared.
 
+    A ``validation_share`` of the training rows is set aside to tune thresholds; at 0, the test rows serve.
     ``search_budget`` is the most settings tried per family; a larger grid is searched at random.
     ``forest_threshold`` fixes the forest's decision threshold; with ``None`` it is tuned like the others.
     A ``neighbor_recall`` below 1 lets oversampling use the cheaper, approximate neighbor search.
     """
 
     test_share: float = 0.2
+    validation_share: float = 0.0
     seed: int = 42
     folds: int = 5
     oversample: bool = True
@@ -51,8 +53,8 @@ class TrainingSettings:
         unknown = sorted(set(self.grids) - set(DEFAULT_GRIDS))
         if unknown:
             raise ValueError(f"unknown model families: {unknown}")
-        if not 0 < self.test_share < 1:
-            raise ValueError("test_share must lie between 0 and 1")
+        if not (0 < self.test_share < 1 and 0 <= self.validation_share < 1):
+            raise ValueError("test_share and validation_share must lie between 0 and 1")
         if self.folds < 2:
             raise ValueError("cross-validation needs at least two folds")
         if not self.grids or not all(values for grid in self.grids.values() for values in grid.values()):

@@ -74,7 +74,8 @@ class OnlineStore:
 
     def load(self, history: DataFrame, end: datetime) -> None:
         """Merge in the events since the last load that had arrived by ``end``; at first, all unexpired ones."""
-        start, time = self.loaded_until, F.col(self._view.time)
+        start = self.loaded_until
+        time = F.col(self._view.time)
         if start is not None and end <= start:
             return
         due = is_servable(self._view, end) if start is None else (time > moment(start)) & (time <= moment(end))

@@ -60,7 +60,8 @@ class Registry:
         highest = known.groupBy("model_name").agg(F.expr("max(int(model_version)) as highest"))
         numbered = number_rows(fresh, "run_id", "place", by=["model_name"])
         placed = salted_join(numbered, highest, ["model_name"], ["run_id"], sample_from=fresh)
-        version, now = F.zeroifnull("highest") + F.col("place"), moment(self._workspace.settings.now)
+        version = F.zeroifnull("highest") + F.col("place")
+        now = moment(self._workspace.settings.now)
         added = self._table.conform(placed.withColumns({"model_version": version, "created_at": now}))
         self._table.append(added if self._table.version else added.union(known))
 

@@ -63,7 +63,8 @@ def stream_training_examples(spark: SparkSession, data_dir: str, settings: Setti
 
     def update(batch: Batch) -> None:
         rows = batch.add_to(arrived, batch.rows)
-        features, diagnoses = rows.where(_IS_FEATURE_ROW), rows.where("diagnosis_id is not null").select(*DIAGNOSIS)
+        features = rows.where(_IS_FEATURE_ROW)
+        diagnoses = rows.where("diagnosis_id is not null").select(*DIAGNOSIS)
         if not examples.version:
             batch.add_to(examples, join_features(diagnoses, features, FEATURE_VIEW, drop_copies=True), merged=True)
             return

@@ -30,8 +30,10 @@ _RISKS_DDL = (
 
 def stream_score_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer each arriving request exactly once, however late or often it comes."""
-    workspace, threshold = Workspace(spark, data_dir, settings), settings.serving.threshold
-    service, responses = responder(workspace), workspace.stored("responses", _RESPONSES_DDL)
+    workspace = Workspace(spark, data_dir, settings)
+    threshold = settings.serving.threshold
+    service = responder(workspace)
+    responses = workspace.stored("responses", _RESPONSES_DDL)
     reported = {
         "predictions": F.transform("probabilities", lambda value: verdict(value, threshold)["prediction"]),
         "probabilities": F.transform("probabilities", lambda value: verdict(value, threshold)["probability"]),
@@ -50,7 +52,8 @@ def stream_rescore_patients(spark: SparkSession, data_dir: str, settings: Settin
 
     Without such a model nothing is read, so the arrivals wait for a run that has one.
     """
-    workspace, serving = Workspace(spark, data_dir, settings), settings.serving
+    workspace = Workspace(spark, data_dir, settings)
+    serving = settings.serving
     risks = workspace.stored(
         "current_risks", _RISKS_DDL, lambda rows: latest_by(rows, ["patient_id"], ["event_timestamp", "write_id"])
     )
@@ -58,7 +61,8 @@ def stream_rescore_patients(spark: SparkSession, data_dir: str, settings: Settin
     served = model.select("served_model", "served_version").first()
     if served is None:
         return risks.read()
-    scorer, name = Scorer(model, FEATURES), {column: F.lit(value) for column, value in served.asDict().items()}
+    scorer = Scorer(model, FEATURES)
+    name = {column: F.lit(value) for column, value in served.asDict().items()}
     result = verdict(F.when(~all_null(FEATURES), F.col("probability")), serving.threshold)
 
     def rescore(batch: Batch) -> None:

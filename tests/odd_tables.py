@@ -81,6 +81,7 @@ def _survey_rows(dice):
     for number in range(400):
         answers = preset if dice.random() < 1 / 3 else _spoiled(dice, _answers(dice))
         rows.append({**answers, "stroke": dice.choice((0.0, -0.0)), "anyhealthcare": None, "row_no": 3 * number - 7})
+    rows[0] |= {"age": inf, "bmi": 20.0, "highbp": 0.0, "highchol": 0.0}
     dice.shuffle(rows)
     return rows
 
