@@ -33,11 +33,14 @@ PUBLISHED_METRICS = {
     "best_test_accuracy": "test_accuracy",
     "best_test_auc_roc": "test_auc",
     "best_test_recall_macro": "test_recall_macro",
-    **{
-        f"best_test_{measure}_class_{k}": "test_auc" if measure == "auc_roc" else f"test_{measure}_class_{k}"
-        for k in classification.TWO_CLASSES
-        for measure in (*classification.MEASURES, "auc_roc")
-    },
+    "best_test_precision_class_0": "test_precision_class_0",
+    "best_test_recall_class_0": "test_recall_class_0",
+    "best_test_f1_class_0": "test_f1_class_0",
+    "best_test_auc_roc_class_0": "test_auc",
+    "best_test_precision_class_1": "test_precision_class_1",
+    "best_test_recall_class_1": "test_recall_class_1",
+    "best_test_f1_class_1": "test_f1_class_1",
+    "best_test_auc_roc_class_1": "test_auc",
 }
 
 

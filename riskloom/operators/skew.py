@@ -1,4 +1,4 @@
-"""Find the keys that are too frequent for one task, and spread them over many.
+"""Keep tasks evenly loaded, above all by finding hot keys and spreading them over many tasks.
 
 Samples decide only where rows are processed. Results never depend on them.
 """
@@ -75,6 +75,12 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def over_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
+    """Spread a table of few files before work that is costly per row. A table of many files stays as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, row_id) if len(rows.inputFiles()) < cores else rows
+
+
 def with_fewer_tasks(rows: DataFrame) -> DataFrame:
     """``rows`` in one task per core. Each task's sketch ends up in the same reducer, so they must be few."""
     return rows.coalesce(parallelism(rows.sparkSession))

@@ -30,8 +30,18 @@ log = logging.getLogger(__name__)
 # The yes/no questions whose values are counted, those compared by diabetes rate, and the columns that
 # are searched for outliers.
 COUNTED_FLAGS = ("highbp", "highchol", "smoker", "stroke", "physactivity", "fruits", "veggies")
-COMPARED_FLAGS = (*COUNTED_FLAGS, "heartdiseaseorattack", "diffwalk")
-OUTLIER_COLUMNS = (*CONTINUOUS_ANSWERS, "age")
+COMPARED_FLAGS = (
+    "highbp",
+    "highchol",
+    "smoker",
+    "stroke",
+    "heartdiseaseorattack",
+    "physactivity",
+    "fruits",
+    "veggies",
+    "diffwalk",
+)
+OUTLIER_COLUMNS = ("bmi", "age", "menthlth", "physhlth")
 
 PREVIEW_ROWS = 5
 

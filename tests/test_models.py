@@ -171,6 +171,13 @@ def test_a_single_class_gives_a_constant_model_and_no_coefficients(spark, small_
         assert tuples(job(spark, data_dir), "prediction") == [(0,)] * len(healthy)
 
 
+@pytest.mark.parametrize("absent", [1, 2])
+def test_a_class_without_patients_is_never_predicted(spark, small_dir, tmp_path, absent):
+    others = usable_patients(small_dir).query(f"diabetes_012 != {absent}").reset_index()
+    scored = experiments.three_class_risk_model(spark, write_tables(tmp_path, training_rows=others.to_dict("records")))
+    assert {(len(row.class_probs), row.prediction) for row in scored.collect()} == {(3, 0), (3, 3 - absent)}
+
+
 @pytest.mark.parametrize(
     "job", [experiments.logistic_risk_model, experiments.random_forest_risk_model, experiments.three_class_risk_model]
 )
