@@ -68,13 +68,13 @@ class Scorer:
 
         def probabilities(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             models = shipped.value
-            predictor = cache(lambda place: _predictor(models, place, features, max_depth))
+            predictor_at = cache(lambda place: predictor(models, place, features, max_depth))
             for keys, *columns in batches:
                 places = pc.index_in(keys, models["_model"]).fill_null(-1).to_numpy()
                 values = _matrix(columns)
                 result = np.zeros(len(places))
                 for place in np.unique(places[places >= 0]):
-                    result[places == place] = predictor(place)(values[places == place])
+                    result[places == place] = predictor_at(place)(values[places == place])
                 yield pa.array(result, mask=places < 0)
 
         probability = F.arrow_udf(probabilities, DoubleType())
@@ -88,7 +88,7 @@ class Scorer:
             result = pa.nulls(len(group), pa.float64())
             if len(group) and len(model):
                 values = _matrix(group.select(features).columns)
-                result = pa.array(_predictor(model, 0, features, max_depth)(values))
+                result = pa.array(predictor(model, 0, features, max_depth)(values))
             return group.append_column("probability", result)
 
         groups = max(1, math.ceil(rows.count() / _ROWS_PER_GROUP))
@@ -104,7 +104,8 @@ def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns], axis=1, dtype=float)
 
 
-def _predictor(models: pa.Table, place: int, features: list[str], max_depth: int | None) -> Predictor:
+def predictor(models: pa.Table, place: int, features: list[str], max_depth: int | None = None) -> Predictor:
+    """The model in row ``place`` as a function from a matrix of ``features`` to probabilities, for use in a task."""
     kind = models["model_kind"][place].as_py()
     intercept = models["intercept"][place].as_py()
     if kind == "linear":
