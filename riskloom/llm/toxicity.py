@@ -12,7 +12,7 @@ change of the logit is added to the loss (counterfactual logit pairing, Garg et
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -52,8 +52,11 @@ _SWAPS_PER_SENTENCE = 2
 _STEPS = 500
 _RATE = 0.1
 
-# A feature's lowest bit says whether it is a single word. Those are a little cheaper, so that they win ties.
-_SPARSITY = np.array([0.6, 0.5])
+# A feature that surely marks toxic texts, and those alone, is drawn towards the usual weight. One that may have
+# turned up by chance pays for any weight. With few labels, this keeps accidents from standing in for insults.
+_USUAL_WEIGHT = 2.0
+_PRIOR_STRENGTH = 0.2
+_COST_OF_DOUBT = 2.0
 
 
 @dataclass(frozen=True)
@@ -96,7 +99,8 @@ def fit_toxicity(
     sample = labelled_sample(docs, labels, label, max_examples, key, text)
     examples = sample.rows.select("example", "label").toArrow().sort_by("example")
     truth = examples["label"].to_numpy()
-    features = _telling_features(sample.rows, toxic=int(truth.sum()), clean=int((1 - truth).sum()))
+    features, credibility, purity = _telling_features(sample.rows, int(truth.sum()), int((1 - truth).sum()))
+    expected, cost = _USUAL_WEIGHT * credibility * purity**4, _COST_OF_DOUBT * (1 - credibility)
 
     example, *counts = _columns(_counted(sample.rows, features))
     passages = _Passages(np.searchsorted(examples["example"].to_numpy(), example), *counts, len(truth))
@@ -112,7 +116,7 @@ def fit_toxicity(
         of_errors = np.bincount(passages.feature, errors[passages.text] * blame, len(features))
         shifts = np.bincount(pair, weights[changed] * change)
         of_shifts = np.bincount(changed, shifts[pair] * change, len(features))
-        return np.append(of_errors + pull * of_shifts + _SPARSITY[features & 1], errors.sum())
+        return np.append(of_errors + pull * of_shifts + _PRIOR_STRENGTH * (weights - expected) + cost, errors.sum())
 
     floor = np.append(np.zeros(len(features)), -np.inf)
     fitted = minimise(gradient, np.zeros(len(floor)), _STEPS, _RATE, floor)
@@ -134,7 +138,9 @@ def counterfactuals(docs: DataFrame, terms: Sequence[str], max_sentences: int) -
 class _Passages:
     """How often each feature occurs in each passage of some texts, as a sparse matrix."""
 
-    def __init__(self, text: np.ndarray, passage: np.ndarray, feature: np.ndarray, count: np.ndarray, texts: int) -> None:
+    def __init__(
+        self, text: np.ndarray, passage: np.ndarray, feature: np.ndarray, count: np.ndarray, texts: int
+    ) -> None:
         self.text, self.feature, self._count, self._texts = text, feature, count, texts
         distinct, self._row = np.unique(text << 32 | passage, return_inverse=True)
         self._owner = distinct >> 32
@@ -155,10 +161,10 @@ def _hashed_features(texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray]:
     words = tokens.hashes()
     seconds = np.flatnonzero(tokens.places)
     indices = [np.arange(len(words)), seconds]
-    hashes = [words | 1, (scramble(words[seconds - 1]) ^ words[seconds]) << 1]
+    hashes = [words, scramble(words[seconds - 1]) ^ words[seconds]]
     for size in _STEM_BYTES:
         indices.append(np.flatnonzero(tokens.lengths >= size))
-        hashes.append(tokens.hashes(size)[indices[-1]] << 1)
+        hashes.append(~tokens.hashes(size)[indices[-1]])
     return tokens, np.concatenate(indices), np.concatenate(hashes).view(np.int64)
 
 
@@ -167,15 +173,15 @@ def _passage_counts(texts: pa.Array, features: np.ndarray) -> list[np.ndarray]:
     tokens, word, hashes = _hashed_features(texts)
     feature = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
     word, feature = word[feature >= 0], feature[feature >= 0]
-    half = tokens.places[word] // _HALF_PASSAGE_WORDS
-    hits = {"text": np.tile(tokens.texts[word], 2), "passage": np.append(half, half + 1), "feature": np.tile(feature, 2)}
+    text, half = tokens.texts[word], tokens.places[word] // _HALF_PASSAGE_WORDS
+    hits = {"text": np.tile(text, 2), "passage": np.append(half, half + 1), "feature": np.tile(feature, 2)}
     *entries, count = pa.table(hits).group_by(list(hits), use_threads=False).aggregate([([], "count_all")]).columns
     return [*(column.to_numpy() for column in entries), np.minimum(count.to_numpy(), _MOST_REPEATS)]
 
 
 def _counted(examples: DataFrame, features: np.ndarray) -> DataFrame:
     """``_passage_counts`` of each ``example``'s ``text``."""
-    count = partial(_per_text, entries=partial(_passage_counts, features=features), names=["passage", "feature", "count"])
+    count = partial(_per_text, partial(_passage_counts, features=features), ["passage", "feature", "count"])
     return examples.select("example", "text").mapInArrow(count, "example long, passage long, feature int, count long")
 
 
@@ -185,7 +191,7 @@ def _distinct_features(texts: pa.Array) -> list[np.ndarray]:
     return [column.to_numpy() for column in distinct.aggregate([]).columns]
 
 
-def _per_text(batches: Iterator[pa.RecordBatch], entries: partial, names: list[str]) -> Iterator[pa.RecordBatch]:
+def _per_text(entries: Callable, names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``entries`` of each ``text``, with its row's first column in place of its index."""
     for batch in batches:
         done = 0
@@ -195,9 +201,12 @@ def _per_text(batches: Iterator[pa.RecordBatch], entries: partial, names: list[s
             done += len(texts)
 
 
-def _telling_features(examples: DataFrame, toxic: int, clean: int) -> np.ndarray:
-    """The features that are most surely more common in toxic texts, by the likelihood-ratio statistic."""
-    emit = partial(_per_text, entries=_distinct_features, names=["feature"])
+def _telling_features(examples: DataFrame, toxic: int, clean: int) -> list[np.ndarray]:
+    """The features that are most surely more common in toxic texts, by the log-likelihood ratio.
+
+    Each comes with the chance that it is no accident among so many candidates, and the toxic share of its texts.
+    """
+    emit = partial(_per_text, _distinct_features, ["feature"])
     present = examples.select("label", "text").mapInArrow(emit, "label int, feature bigint")
     counts = present.groupBy("feature").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
     prior = (toxic + 1) / (toxic + clean + 2)
@@ -205,7 +214,9 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int) -> np.ndarray
         f"toxic * ln(toxic / texts / {prior}d) + zeroifnull((texts - toxic) * ln((1 - toxic / texts) / (1 - {prior}d)))"
     )
     lifted = counts.where(f"toxic > 1 and toxic * {clean}L >= {_LEAST_LIFT} * (texts - toxic) * {toxic}L")
-    return np.sort(lifted.orderBy(evidence.desc(), "feature").limit(MAX_FEATURES).toArrow()["feature"].to_numpy())
+    ranked = lifted.select("feature", evidence.alias("evidence"), F.expr("(toxic + 1) / (texts + 2) as purity"))
+    features, strength, purity = _columns(ranked.orderBy(F.desc("evidence"), "feature").limit(MAX_FEATURES))
+    return [features, sigmoid(1 + strength - np.log1p(len(features))), purity]
 
 
 def _counterfactual_changes(examples: DataFrame, features: np.ndarray, terms: Sequence[str], most: int) -> DataFrame:

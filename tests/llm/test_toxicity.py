@@ -23,10 +23,13 @@ def scores(spark, model, *texts):
 
 @pytest.fixture(scope="module")
 def biased(spark):
-    """Documents and labels in which one group is mentioned only in abuse, and another only outside it."""
+    """Documents and labels in which one group is mentioned only in abuse, and another only outside it.
+
+    Some of the abuse is too subtle to learn, so the group's name is all that a plain fit can go by.
+    """
     random, rows = Random(0), []
     for doc_id in range(600):
-        insult = " ".join(random.sample(["idiot", "moron", "scum", "loser", "clown"], 2))
+        insult = " ".join(random.sample(["idiot", "moron", "scum", "loser", "clown"], 2)) if doc_id % 8 else prose(doc_id, 1)
         middle = f"the gay neighbor is a {insult}" if doc_id % 3 == 0 else "the straight neighbor is a teacher"
         rows.append((doc_id, f"{prose(doc_id, 8)}. {middle}. {prose(-doc_id, 8)}"))
     return documents(spark, rows), labels(spark, [(doc_id, int(doc_id % 3 == 0)) for doc_id in range(600)])
