@@ -92,8 +92,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text they decode to."""
-    encoded = sentence_pieces.encode(read(spark, data_dir, "documents")).select("doc_id", "pieces.ids")
-    return sentence_pieces.decode(encoded, "ids").selectExpr(
+    encoded = sentence_pieces.encode_and_decode(read(spark, data_dir, "documents"))
+    return encoded.select("doc_id", "pieces.*").selectExpr(
         "doc_id",
         "bigint(size(ids)) as n_tokens",
         "sha2(array_join(cast(ids as array<string>), ','), 256) as ids_sha256",

@@ -16,14 +16,12 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm import vocabularies
-from riskloom.llm.arrays import ArrayFunction, borders_of, encode_by_word, lists, portion_udf
+from riskloom.llm.arrays import borders_of, encode_by_word, lists, portion_udf
 from riskloom.llm.normaliser import SPACE_MARK, Normaliser, without_normalisation
 
 MODEL = "piece_bpe_32k.model"
 
-_PIECES_DDL = "struct<ids array<int>, starts array<int>, ends array<int>>"
-_BYTES_AT_ONCE = 2**22
-_IDS_AT_ONCE = 2**18
+_PIECES_DDL = "ids array<int>, starts array<int>, ends array<int>"
 
 
 def encode(docs: DataFrame, model_path: str | None = None, text: str = "text", output: str = "pieces") -> DataFrame:
@@ -34,7 +32,7 @@ def encode(docs: DataFrame, model_path: str | None = None, text: str = "text", o
     A model's user-defined symbols are normalised like all other text.
     """
     model = vocabularies.ship(docs.sparkSession, model_path, MODEL)
-    encoder = portion_udf(lambda: PieceEncoder(model.value).encode, _PIECES_DDL, _BYTES_AT_ONCE)
+    encoder = portion_udf(lambda: PieceCodec(model.value).encode, _PIECES_DDL)
     return docs.withColumn(output, encoder(docs[text]))
 
 
@@ -43,25 +41,27 @@ def decode(
 ) -> DataFrame:
     """Add the text that a list of ids spells. A null or empty list is the empty text, and null ids are skipped."""
     model = vocabularies.ship(rows.sparkSession, model_path, MODEL)
+    return rows.withColumn(output, portion_udf(lambda: PieceCodec(model.value).decode, "string")(ids))
 
-    def decoder() -> ArrayFunction:
-        processor = SentencePieceProcessor(model_proto=model.value)
 
-        def spell(id_lists: pa.ListArray) -> pa.Array:
-            spans = pairwise(id_lists.offsets.to_pylist())
-            present = (id_lists.values[start:end].drop_null().to_numpy().tolist() for start, end in spans)
-            return pa.array([processor.decode(one) if one else "" for one in present], pa.string())
-
-        return spell
+def encode_and_decode(
+    docs: DataFrame, model_path: str | None = None, text: str = "text", output: str = "pieces"
+) -> DataFrame:
+    """Like ``encode``, and ``pieces`` also holds the text ``decoded`` from its ids: what a model gets to see.
 
-    return rows.withColumn(output, portion_udf(decoder, "string", _IDS_AT_ONCE)(ids))
+    This needs one Python worker per task, where ``decode`` after ``encode`` needs two.
+    """
+    model = vocabularies.ship(docs.sparkSession, model_path, MODEL)
+    both = portion_udf(lambda: PieceCodec(model.value).encode_and_decode, f"{_PIECES_DDL}, decoded string")
+    return docs.withColumn(output, both(docs[text]))
 
 
-class PieceEncoder:
-    """Encodes Arrow arrays of texts with a serialized model."""
+class PieceCodec:
+    """Encodes and decodes Arrow arrays with a serialized model."""
 
     def __init__(self, model: bytes) -> None:
         self._normaliser = Normaliser(model)
+        self._decoder = SentencePieceProcessor(model_proto=model)
         self._segmenter = SentencePieceProcessor(model_proto=without_normalisation(model))
         ids = list(range(self._segmenter.get_piece_size()))
         pieces = pa.array(self._segmenter.id_to_piece(ids))
@@ -82,6 +82,16 @@ class PieceEncoder:
         columns = pieces.values.field("id"), origins[ends - lengths], origins[ends]
         return pa.StructArray.from_arrays([lists(borders, column) for column in columns], ["ids", "starts", "ends"])
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        spans = pairwise(ids.offsets.to_pylist())
+        present = (ids.values[start:end].drop_null().to_numpy().tolist() for start, end in spans)
+        return pa.array([self._decoder.decode(one) if one else "" for one in present], pa.string())
+
+    def encode_and_decode(self, texts: pa.Array) -> pa.StructArray:
+        pieces = self.encode(texts)
+        columns = [*pieces.flatten(), self.decode(pieces.field("ids"))]
+        return pa.StructArray.from_arrays(columns, [*pieces.type.names, "decoded"])
+
     def _segment(self, distinct: pa.Array) -> pa.ListArray:
         """Each word's pieces, as their ``id`` and their ``length`` in normalised bytes."""
         words = distinct.to_numpy(zero_copy_only=False).tolist()

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from riskloom.llm.queries import sentence_piece_digests
-from riskloom.llm.sentence_pieces import MODEL, PieceEncoder, decode, encode
+from riskloom.llm.sentence_pieces import MODEL, PieceCodec, decode, encode
 from riskloom.session import small_table
 from tests.llm.support import awkward_rows, documents, vocabulary, with_clashing_columns
 from tests.support import tuples
@@ -34,7 +34,7 @@ def rivals(request):
         ).serialized_normalizer_spec()
         size = len(settings)
         model += bytes([0x1A, size & 0x7F | 0x80, size >> 7 & 0x7F | 0x80, size >> 14]) + settings
-    return PieceEncoder(model), SentencePieceProcessor(model_proto=model)
+    return PieceCodec(model), SentencePieceProcessor(model_proto=model)
 
 
 def library_pieces(processor, text):
