@@ -66,8 +66,8 @@ def parse(html: str | None) -> list[Node]:
     builder = _TreeBuilder()
     # The standard parser raises on odd marked sections, which browsers take for comments, and on endless numbers.
     tamed = re.sub("&#[0-9]{100,}", "&#0", (html or "").replace("<![", "<! ["))
-    builder.feed(tamed.removeprefix("\N{BYTE ORDER MARK}"))
-    builder.close()
+    # The space ends the last text. Closing the parser instead would turn an unfinished tag or comment into text.
+    builder.feed(tamed.removeprefix("\N{BYTE ORDER MARK}") + " ")
     builder.end_run()
     return builder.nodes
 
@@ -169,6 +169,8 @@ class Forest:
         outer = self.parent[element]
         chars = self.below(self.own_chars)
         page_chars = np.maximum(1, chars[self.root])
+        # A box that only wraps another adds nothing to depths and distances.
+        branches = chars < chars[self.parent]
         own_links = np.array([node.link_chars for node in self.nodes])
         link_density = self.below(own_links) / np.maximum(1, chars)
         holds_title, titles_so_far = self.below(is_title) > 0, np.cumsum(is_title)
@@ -176,10 +178,13 @@ class Forest:
         words = [_attribute_words(node.attributes) for node in self.nodes]
         furniture_word = np.array([not own.isdisjoint(_FURNITURE_WORDS) for own in words])
         content_word = np.array([not own.isdisjoint(CONTENT_WORDS) for own in words]) & ~furniture_word
+        header_word = np.array(["header" in own for own in words]) & ~content_word
         furniture, content = furniture_word | self.has_tag(*_FURNITURE), self.has_tag(*_CONTENT)
-        # A wrapper of the whole page may well be classed "with-sidebar"; real furniture seldom holds the title.
-        is_wrapper = (self.below(is_title | self.has_tag("main")) > 0) & ~self.has_tag("nav", "aside", "footer")
-        side_furniture = furniture & ~is_wrapper
+        # A wrapper may well be classed "with-sidebar". It holds the title, or most text and every landmark.
+        landmarks = self.below(is_title | content)
+        holds_all = (2 * chars > page_chars) & (landmarks == landmarks[self.root])
+        is_wrapper = holds_title | holds_all | (self.below(self.has_tag("main")) > 0)
+        side_furniture = (furniture & ~is_wrapper) | self.has_tag("nav", "aside", "footer")
         furniture_depth = self.above(side_furniture)
         outermost_chars = self.above(chars * (side_furniture & (furniture_depth == 1)))
 
@@ -192,7 +197,7 @@ class Forest:
             "is_title": is_title[element],
             "is_heading": self.has_tag(*_HEADINGS)[element],
             "is_item": self.has_tag(*_ITEMS, *_GROUPS)[element],
-            "depth": self.above(np.ones(len(index))),
+            "depth": self.above(branches),
             "chars": chars,
             "page_share": chars / page_chars,
             "link_density": link_density,
@@ -201,7 +206,7 @@ class Forest:
             "content_words": self.above(content_word),
             "furniture_words": self.above(furniture_word),
             "in_content": self.above(content),
-            "in_header": self.above(self.has_tag("header")),
+            "in_header": self.above(self.has_tag("header") | header_word),
             "furniture_share": outermost_chars / page_chars,
             "in_side_furniture": furniture_depth,
             "page_has_content": self.below(content & (furniture_depth == 0))[self.root] > 0,
@@ -212,7 +217,7 @@ class Forest:
             "prose_rank": np.maximum(prose, prose[outer]) / best_prose,
             "in_best_prose": self.above(prose == best_prose) + self.below(prose == best_prose) > 0,
             "after_title": titles_so_far > titles_so_far[self.root],
-            "title_distance": self.above(~holds_title)[element],
+            "title_distance": self.above(branches & ~holds_title)[element],
         }
         return np.column_stack([columns[name] for name in FEATURES]).astype(float)
 

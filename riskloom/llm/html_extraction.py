@@ -30,7 +30,7 @@ from riskloom.models.scoring import predictor
 from riskloom.session import checkpoint, new_shared_path
 
 MAX_PAGES = 200
-COMPOSED_PAGES = 500
+COMPOSED_PAGES = 800
 TREES = 20
 TREE_DEPTH = 6
 

@@ -30,7 +30,9 @@ class _Composer:
         columns = [self._article() + self._some(0.4, "comments", "sidebar"), self._some(0.4, "sidebar")]
         self._random.shuffle(columns)
         middle = "".join(columns)
-        if self._chance(0.5):
+        if self._manner != "semantic" and self._chance(0.15):
+            middle = _box("table", _box("tr", "".join(_box("td", column) for column in columns)))
+        elif self._chance(0.5):
             middle = _box("main" if self._manner == "semantic" else "div", middle)
         top = self._some(0.6, "notice", "header", "menu", "advert")
         page = top + middle + self._some(0.5, "form", "footer", "notice")
@@ -41,11 +43,15 @@ class _Composer:
     def _article(self) -> str:
         blocks = [self._block() for _ in range(self._random.choice([0, 1, 2, 4, 8, 16]))]
         blocks.insert(0, self._main("p", self._prose()))
+        if self._chance(0.1):
+            blocks = [self._main("div", "<br><br>".join(self._prose() for _ in blocks))]
         if self._manner != "mute":
             for kind in ("advert", "sidebar", "form"):
-                blocks.insert(self._random.randint(0, len(blocks)), self._some(0.2, kind))
-            blocks.append(self._some(0.15, "footer", "comments"))
-        body = _box("div", "".join(blocks), self._name(CONTENT_WORDS)) if self._chance(0.4) else "".join(blocks)
+                blocks.insert(self._random.randint(0, len(blocks)), self._some(0.2, kind, nameless=0))
+            blocks.append(self._some(0.15, "footer", "comments", nameless=0))
+        body = "".join(blocks)
+        while self._chance(0.45):
+            body = _box("div", body, self._name((*CONTENT_WORDS, "", "inner", "column")))
         title = self._main("h1", self._words(2, 14)) if self._chance(0.9) else ""
         if self._manner == "semantic":
             return _box("article", (_box("header", title) if self._chance(0.3) else title) + body)
@@ -62,10 +68,11 @@ class _Composer:
             return _box(shape, "".join(self._main("p", self._prose()) for _ in several[1:]))
         return self._main(shape, self._words(1, 9) if shape == "h2" else self._prose())
 
-    def _some(self, chance: float, *kinds: str) -> str:
-        return "".join(self._furniture(kind) for kind in kinds if self._chance(chance))
+    def _some(self, chance: float, *kinds: str, nameless: float = 0.2) -> str:
+        """Furniture of each kind by ``chance``. A ``nameless`` share stands for names that no word list knows."""
+        return "".join(self._furniture(kind, self._chance(nameless)) for kind in kinds if self._chance(chance))
 
-    def _furniture(self, kind: str) -> str:
+    def _furniture(self, kind: str, nameless: bool) -> str:
         blurb = _box("p", self._words(3, 45)) if self._chance(0.6) else self._words(2, 30)
         heading = _box("h3", self._words(1, 4)) if self._chance(0.5) else ""
         if kind == "menu":
@@ -76,17 +83,21 @@ class _Composer:
         elif kind in ("sidebar", "footer"):
             inner = heading + self._random.choice([self._links(9), blurb, blurb + self._links(9)])
         elif kind == "comments":
-            inner = heading + "".join(self._comment() for _ in range(self._random.randint(1, 6)))
+            inner = heading + "".join(self._comment() for _ in range(self._random.choice([1, 1, 2, 5])))
         else:
             inner = blurb + self._random.choice(["", _box("a", self._words(1, 4)), _box("button", self._words(1, 2))])
-        if self._manner == "semantic" and kind in _SEMANTIC_TAGS:
+        if nameless:
+            return _box("div", inner)
+        if self._manner == "semantic" and kind in _SEMANTIC_TAGS and self._chance(0.8):
             return _box(_SEMANTIC_TAGS[kind], inner)
-        return _box(self._random.choice(["div", "div", "section"]), inner, self._name(FURNITURE_WORDS[kind]))
+        names = ("header",) if kind == "header" and self._chance(0.5) else FURNITURE_WORDS[kind]
+        is_line = kind in ("advert", "notice") and "<" not in inner
+        return _box(self._random.choice(["div", "p" if is_line else "section"]), inner, self._name(names))
 
     def _comment(self) -> str:
-        author = _box("div", _box(self._random.choice(["a", "b"]), self._words(1, 3)))
+        author = _box("div", _box(self._random.choice(["a", "b"]), self._words(1, 3))) * self._chance(0.7)
         tag = "article" if self._manner == "semantic" and self._chance(0.3) else "div"
-        return _box(tag, author + _box("p", self._words(3, 80)), self._name(("comment", "item", "text")))
+        return _box(tag, author + _box("p", self._prose()), self._name(("comment", "item", "text")))
 
     def _links(self, most_words: int) -> str:
         links = [_box("a", self._words(1, most_words)) for _ in range(self._random.randint(1, 7))]
