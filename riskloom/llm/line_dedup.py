@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import lists, scramble
 from riskloom.llm.sieve import Sieve
 from riskloom.operators.skew import salted_join
-from riskloom.session import materialize
+from riskloom.session import materialize, parallelism
 
 MAX_EDITS = 1
 MIN_LENGTH = 20
@@ -110,7 +110,7 @@ def _with_possible_partners(index: DataFrame, rows: DataFrame, content: Column)
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """The places of those distinct lines that have an earlier one within ``max_edits``."""
-    spread = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "place").select("place.*", "line")
+    spread = lines.repartition(parallelism(lines.sparkSession), "place").select("place.*", "line")
     variants = spread.mapInArrow(partial(_emit_variants, max_edits=max_edits), _VARIANT_DDL).repartition("variant")
     variants = variants.select("variant", "gaps", F.struct(*_DOCUMENT, "line_no").alias("place"))
     leaders = variants.groupBy("variant", F.col("gaps").alias("leader_gaps")).agg(F.min("place").alias("earlier"))
