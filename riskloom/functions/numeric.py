@@ -41,6 +41,11 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     )
 
 
+def count_sql(rows: DataFrame, condition: str) -> str:
+    """SQL text that counts the cases meeting a condition. If ``rows`` has ``copies``, a row is that many cases."""
+    return f"sum(if({condition}, copies, 0))" if "copies" in rows.columns else f"count_if({condition})"
+
+
 def ratio(numerator: Column, divisor: Column) -> Column:
     """A quotient that is 0 where the divisor is."""
     return F.coalesce(F.try_divide(numerator, divisor), F.lit(0.0))

@@ -1,7 +1,8 @@
 """Assess two-class models by their scores: test figures, baseline, overfitting and the best of a run.
 
-The input has one row per scored case: ``run_id``, ``model_name``, ``data_split``, ``true_class``, ``score``.
-The same code serves a run that has just been trained and the scores logged by past runs.
+The input has one row per scored case: ``run_id``, ``model_name``, ``data_split``, ``true_class``, ``score``,
+or one row per distinct case with its number of ``copies``. The same code serves a run that has just been
+trained and the scores logged by past runs.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.literals import double_sql
+from riskloom.functions.literals import double_sql, quoted
 from riskloom.functions.numeric import finite_sql, is_finite
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.skew import in_task_groups
@@ -78,12 +78,13 @@ def describe(rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float
     return summarize(checkpoint(count_values(rows, columns)), ["column_name"], levels)
 
 
-def estimate_quantiles(rows: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> DataFrame:
-    """Quantiles of each column's finite values from KLL sketches: one scan, and only sketches are shuffled."""
+def estimate_quantiles(
+    rows: DataFrame, columns: Sequence[str], levels: Sequence[float], finite_only: bool = True
+) -> DataFrame:
+    """Quantiles of each column from KLL sketches: one scan, and only sketches are shuffled."""
     level_list = f"array({', '.join(map(double_sql, levels))})"
-    sketches = (
-        F.expr(f"kll_sketch_agg_double(double({finite_sql(name)}), {_KLL_SIZE})").alias(name) for name in columns
-    )
+    value = finite_sql if finite_only else quoted
+    sketches = (F.expr(f"kll_sketch_agg_double(double({value(name)}), {_KLL_SIZE})").alias(name) for name in columns)
     partial = melt(in_task_groups(rows.select(*columns)).agg(*sketches), columns)
     # Every column gets a row, also in an empty table.
     names = small_table(rows.sparkSession, [(name, None) for name in columns], "column_name string, value binary")

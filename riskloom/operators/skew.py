@@ -8,9 +8,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.literals import quoted
 from riskloom.session import parallelism
 
 # The Spark setting that says how few rows are not worth a task of their own, and its default.
@@ -19,7 +20,7 @@ MIN_SLICE_ROWS = 50_000
 
 SAMPLE_ROWS_PER_SLICE = 32
 
-_TASK_GROUPS = 100
+_TASK_GROUPS = 1000
 
 
 def most_slices(spark: SparkSession) -> int:
@@ -27,13 +28,19 @@ def most_slices(spark: SparkSession) -> int:
     return min(16_384, max(32, 2 * parallelism(spark)))
 
 
-def load_sample(rows: DataFrame) -> list[Row]:
-    """About ``SAMPLE_ROWS_PER_SLICE`` rows for each slice of a table; none if it is too small to be cut."""
-    spark, size = rows.sparkSession, rows.count()
-    slices = min(most_slices(spark), size // int(spark.conf.get(MIN_SLICE_ROWS_OPTION, str(MIN_SLICE_ROWS))))
+def load_sample(rows: DataFrame) -> list[tuple]:
+    """``SAMPLE_ROWS_PER_SLICE`` random rows for each slice of a table; none if it is too small to be cut.
+
+    Rows are dealt into a fixed number of slots, each of which counts them and keeps one. That takes one scan.
+    """
+    spark = rows.sparkSession
+    slot = F.floor(F.rand(0) * SAMPLE_ROWS_PER_SLICE * most_slices(spark))
+    dealt = rows.withColumns({"_slot": slot, "_draw": F.rand(2**31)}).groupBy("_slot")
+    slots = dealt.agg(F.count("*"), *(F.min_by(quoted(name), "_draw") for name in rows.columns)).collect()
+    slices = sum(size for _, size, *_ in slots) // int(spark.conf.get(MIN_SLICE_ROWS_OPTION, str(MIN_SLICE_ROWS)))
     if slices < 2:
         return []
-    return rows.sample(fraction=min(1.0, SAMPLE_ROWS_PER_SLICE * slices / size), seed=0).collect()
+    return [slot[2:] for slot in sorted(slots)[: SAMPLE_ROWS_PER_SLICE * slices]]
 
 
 def hot_keys(sampled_keys: Iterable[Hashable]) -> dict[Hashable, int]:
@@ -65,7 +72,7 @@ def salted_join(
     with about the same keys. Spark still broadcasts a ``lookup`` that it finds small enough.
     """
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    sample = load_sample((rows if sample_from is None else sample_from).select(key_hash))
+    sample = load_sample((rows if sample_from is None else sample_from).select(key_hash.alias("key")))
     hot = hot_keys(row[0] for row in sample)
     if not hot:
         return rows.join(lookup, list(keys), how)
@@ -81,11 +88,6 @@ def over_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
     return rows.repartition(cores, row_id) if len(rows.inputFiles()) < cores else rows
 
 
-def with_fewer_tasks(rows: DataFrame) -> DataFrame:
-    """``rows`` in one task per core. Each task's sketch ends up in the same reducer, so they must be few."""
-    return rows.coalesce(parallelism(rows.sparkSession))
-
-
-def in_task_groups(rows: DataFrame) -> GroupedData:
-    """``rows`` grouped by their input tasks, so that large sketches can be merged in two levels."""
-    return with_fewer_tasks(rows).withColumn("_tasks", F.spark_partition_id() % _TASK_GROUPS).groupBy("_tasks")
+def in_task_groups(rows: DataFrame, by: Sequence[str] = ()) -> GroupedData:
+    """``rows`` grouped also by their input tasks, so that the tasks' sketches can be merged in two levels."""
+    return rows.withColumn("_tasks", F.spark_partition_id() % _TASK_GROUPS).groupBy(*by, "_tasks")

@@ -48,7 +48,7 @@ def classification_report(spark: SparkSession, data_dir: str, settings: Settings
 
 def roc_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The exact area under each two-class model's ROC curve, for training and test rows."""
-    return auc.exact_auc(_two_class_scores(Workspace(spark, data_dir, settings)), _MODEL_SPLIT)
+    return auc.exact_auc(_two_class_counts(Workspace(spark, data_dir, settings)), _MODEL_SPLIT)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,7 +61,7 @@ def roc_auc_one_vs_rest(spark: SparkSession, data_dir: str, settings: Settings =
     """For three-class models: the exact AUC of each class against the others, and their weighted mean."""
     scores = _three_class_scores(Workspace(spark, data_dir, settings))
     problems = thresholds.one_against_rest(scores, _MODEL_SPLIT, TARGET_CLASSES)
-    areas = auc.exact_auc(problems, [*_MODEL_SPLIT, "target_class"])
+    areas = auc.exact_auc(_counted(problems), [*_MODEL_SPLIT, "target_class"])
     return areas.groupBy(*_MODEL_SPLIT).agg(
         F.expr("sum(positives) as used_rows"),
         *(F.expr(f"max(auc) filter (where target_class = {k}) as auc_class_{k}") for k in TARGET_CLASSES),
@@ -105,7 +105,7 @@ def apply_class_thresholds(spark: SparkSession, data_dir: str, settings: Setting
 def model_assessment_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write each two-class model's test figures at its own threshold, beside the majority baseline."""
     workspace = Workspace(spark, data_dir, settings)
-    scores = _two_class_scores(workspace)
+    scores = _two_class_counts(workspace)
     figures = assessment.with_auc(assessment.held_out_figures(scores, settings.training), scores)
     reported = ("accuracy", "precision_class_1", "recall_class_1", "f1_class_1", "f1_weighted", "auc")
     report = assessment.with_training_figures(figures, scores, settings.training).selectExpr(
@@ -123,7 +123,7 @@ def model_assessment_report(spark: SparkSession, data_dir: str, settings: Settin
 def overfitting_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write how far each model's training accuracy exceeds its test accuracy, and flag wide gaps."""
     workspace = Workspace(spark, data_dir, settings)
-    scores = _two_class_scores(workspace)
+    scores = _two_class_counts(workspace)
     figures = assessment.held_out_figures(scores, settings.training)
     compared = assessment.with_training_figures(figures, scores, settings.training).where("train_rows > 0")
     return _written(workspace, compared.select(*MODEL, *assessment.OVERFITTING_COLUMNS), "reports/overfitting")
@@ -135,19 +135,20 @@ def model_run_report(spark: SparkSession, data_dir: str, settings: Settings = DE
     parts = ("class_0", "class_1", "weighted")
     figures = ["accuracy", "auc", "recall_macro"]
     figures += [f"{measure}_{part}" for measure in classification.MEASURES for part in parts]
-    report = assessment.full_report(_two_class_scores(workspace), settings.training).selectExpr(
+    report = assessment.full_report(_two_class_counts(workspace), settings.training).selectExpr(
         *MODEL, "threshold", *(f"{split}_{name}" for name in figures for split in ("train", "test"))
     )
     return _written(workspace, report, "reports/model_runs")
 
 
 def register_best_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Register each new run's model with the best recall as a next version, and list all registered runs."""
+    """Register each new run's model with the best recall as a next version, and list the logged runs."""
     workspace = Workspace(spark, data_dir, settings)
-    best = assessment.best_of_each_run(assessment.held_out_figures(_two_class_scores(workspace), settings.training))
+    figures = assessment.held_out_figures(_two_class_scores(workspace), settings.training)
+    best = materialize(assessment.best_of_each_run(figures))
     registry = Registry(workspace)
     registry.register(best.withColumn("model_name", F.concat(F.lit(REGISTERED_PREFIX), "model_name")))
-    return registry.read().where("run_id is not null").selectExpr(
+    return registry.read().join(best, "run_id", "left_semi").selectExpr(
         "run_id",
         f"substring(model_name, {len(REGISTERED_PREFIX) + 1}) as model_name",
         "threshold",
@@ -158,9 +159,9 @@ def register_best_model(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def publish_model_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add eleven test metrics of every two-class model to the metric table, and return that table."""
+    """Add eleven test metrics of every two-class model to the metric table, and return them as stored."""
     workspace = Workspace(spark, data_dir, settings)
-    scores = _two_class_scores(workspace)
+    scores = _two_class_counts(workspace)
     figures = assessment.with_auc(assessment.held_out_figures(scores, settings.training), scores)
     return metrics.add_model_metrics(workspace, assessment.as_metrics(figures))
 
@@ -169,6 +170,15 @@ def _two_class_scores(workspace: Workspace) -> DataFrame:
     return workspace.read("model_scores", keep_nan=True).where(_IS_TWO_CLASS)
 
 
+def _two_class_counts(workspace: Workspace) -> DataFrame:
+    return _counted(_two_class_scores(workspace).select(*_MODEL_SPLIT, "true_class", "score"))
+
+
+def _counted(cases: DataFrame) -> DataFrame:
+    """The distinct cases with their ``copies``, stored, so that any number of figures cost one scan of the log."""
+    return materialize(cases.groupBy(*cases.columns).agg(F.count("*").alias("copies")))
+
+
 def _three_class_scores(workspace: Workspace) -> DataFrame:
     return workspace.read("model_scores", keep_nan=True).where(_IS_THREE_CLASS)
 
