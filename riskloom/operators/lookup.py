@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import all_null
 from riskloom.operators.point_in_time import FEATURE_TIME
 from riskloom.operators.skew import salted_join
+from riskloom.sources.versioned import KeyedReader
 from riskloom.specs import FeatureView
 
 
@@ -17,7 +18,7 @@ def is_well_formed(ids: str) -> Column:
 
 
 def look_up(
-    requests: DataFrame, ids: str, store: DataFrame, view: FeatureView, sample_from: DataFrame | None = None
+    requests: DataFrame, ids: str, store: KeyedReader, view: FeatureView, sample_from: DataFrame | None = None
 ) -> DataFrame:
     """One row per ``request_id`` and ``slot`` (from 1) of its list ``ids``, with that entity's stored row.
 
@@ -26,9 +27,9 @@ def look_up(
     the requests as they were read, if they have been shuffled since.
     """
     entries = requests.selectExpr(f"* except ({ids})", f"posexplode_outer({ids}) as (slot, {view.key})")
-    stored = store.selectExpr(view.key, f"{view.time} as {FEATURE_TIME}", *view.features)
-    stored = stored.withColumn("has_features", ~all_null(view.features))
     asked = (requests if sample_from is None else sample_from).select(F.explode_outer(ids).alias(view.key))
+    stored = store(asked).selectExpr(view.key, f"{view.time} as {FEATURE_TIME}", *view.features)
+    stored = stored.withColumn("has_features", ~all_null(view.features))
     found = salted_join(entries, stored, [view.key], ["request_id", "slot"], sample_from=asked)
     return found.withColumns({"slot": F.col("slot") + 1, "has_features": F.expr("has_features is true")})
 

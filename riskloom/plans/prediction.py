@@ -134,12 +134,12 @@ def resolve_model_versions(spark: SparkSession, data_dir: str, settings: Setting
 
 def responder(workspace: Workspace) -> Responder:
     """Answers requests from the workspace's online store and registry as they are now."""
-    store = OnlineStore(workspace, FEATURE_VIEW).read()
+    store = OnlineStore(workspace, FEATURE_VIEW).keyed_reader()
     return Responder(store, Registry(workspace).servable(), FEATURE_VIEW, workspace.settings.serving)
 
 
 def _requested_features(workspace: Workspace, wanted: Column) -> DataFrame:
     requests = workspace.read("score_requests").select("request_id", "patient_ids").where(wanted)
     distinct = requests.distinct().withColumn("requested_count", F.size("patient_ids"))
-    store = OnlineStore(workspace, FEATURE_VIEW).read()
+    store = OnlineStore(workspace, FEATURE_VIEW).keyed_reader()
     return look_up(distinct, "patient_ids", store, FEATURE_VIEW, sample_from=requests)

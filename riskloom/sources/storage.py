@@ -31,6 +31,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    file_system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()

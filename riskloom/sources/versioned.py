@@ -4,39 +4,53 @@ Plain Parquet has no ``MERGE``, and overwriting a folder leaves nothing to read
 Here every change is written to a new folder, a *part*, and takes effect when a small numbered commit
 file lists it. The commit also carries the writer's *marks* (how far it has got), so data and progress
 can never disagree. One job writes to a table at a time; any number may read. Nothing is ever deleted.
+
+Large parts of a table that has a key are partitioned into hash buckets of that key, so that a reader who
+wants a few keys opens a few buckets.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.session import small_table
+from riskloom.session import materialize, small_table
 from riskloom.sources import storage
 
 Merge = Callable[[DataFrame], DataFrame]
 Marks = Mapping[str, Any]
 
+# Takes rows that have a table's key column, and gives at least the table's rows with those keys.
+KeyedReader = Callable[[DataFrame], DataFrame]
+
 MAX_PARTS = 12
+BUCKET_BYTES = 2**27
+MAX_BUCKETS = 2**16
 
 
 class VersionedTable:
     """A table, empty at first, whose updates cost in proportion to the change and not to the table.
 
-    ``merge`` turns appends into upserts. It reduces rows that share a key to one, and must give the same
-    result in whichever order and grouping it meets them, as "keep the newest" and "add up" do.
+    ``merge`` turns appends into upserts. It reduces rows that belong together to one, and must give the same
+    result in whichever order and grouping it meets them, as "keep the newest" and "add up" do. ``key`` is the
+    whole-number column by which rows are looked up; rows that belong together have the same.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, merge: Merge | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, ddl: str, merge: Merge | None = None, key: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self._ddl = ddl
         self._schema = StructType.fromDDL(ddl)
-        self._merge = merge or (lambda rows: rows)
+        self._merge = merge
+        self._key = key
         self._version = 0
         self._commit: dict = {"parts": [], "marks": {}}
 
@@ -56,6 +70,11 @@ class VersionedTable:
         self._refresh()
         return self._read_parts(self._commit["parts"])
 
+    def keyed_reader(self) -> KeyedReader:
+        """Reads from the table as it is now, at the cost of the wanted keys' buckets and without shuffling others."""
+        self._refresh()
+        return partial(self._read_keys, self._commit["parts"])
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns; those that it lacks are null."""
         given = set(rows.columns)
@@ -81,6 +100,12 @@ class VersionedTable:
         self._publish(self._fold_small_parts([*self._commit["parts"], part]), marks)
         return self._read_parts([part])
 
+    def compact(self) -> None:
+        """Rewrite the table as one part, which readers need not merge."""
+        self._refresh()
+        if len(self._commit["parts"]) > 1:
+            self._publish([self._fold(self._commit["parts"])], None)
+
     def live_folders(self) -> list[str]:
         """The folders that hold the current version. All others under ``parts`` are history."""
         self._refresh()
@@ -93,22 +118,73 @@ class VersionedTable:
         start = len(parts) - 2
         while start and parts[start - 1]["bytes"] <= 2 * sum(part["bytes"] for part in parts[start:]):
             start -= 1
-        return [*parts[:start], self._write_part(self._read_parts(parts[start:]), merged=True)]
-
-    def _folders(self, parts: Sequence[dict]) -> list[str]:
-        return [f"{self.path}/{part['folder']}" for part in parts]
+        return [*parts[:start], self._fold(parts[start:])]
+
+    def _fold(self, parts: Sequence[dict]) -> dict:
+        return self._write(self._read_parts(parts), self._buckets_for(sum(part["bytes"] for part in parts)))
+
+    def _folders(self, parts: Sequence[dict], slots: Sequence[int] = range(MAX_BUCKETS)) -> list[str]:
+        """The folders that hold the keys whose bucket, of the greatest possible number, is among ``slots``."""
+        folders = []
+        for part in parts:
+            folder, buckets = f"{self.path}/{part['folder']}", part.get("buckets")
+            if buckets:
+                wanted = {slot % buckets for slot in slots}.difference(part["empty_buckets"])
+                folders += [f"{folder}/bucket={bucket}" for bucket in sorted(wanted)]
+            else:
+                folders.append(folder)
+        return folders
+
+    def _read_keys(self, parts: Sequence[dict], asking: DataFrame) -> DataFrame:
+        is_bucketed = any("buckets" in part for part in parts)
+        if not is_bucketed and not self._must_merge(parts):
+            return self._read_parts(parts)
+        # Stored, the keys have a known size, and Spark broadcasts them if they are few.
+        keys = materialize(asking.select(self._key).distinct())
+        slots = keys.select(self._bucket(MAX_BUCKETS)).distinct().collect() if is_bucketed else []
+        rows = self._scan(self._folders(parts, [slot for (slot,) in slots]))
+        return self._merged(rows.join(keys, self._key, "left_semi")) if self._must_merge(parts) else rows
 
     def _read_parts(self, parts: Sequence[dict]) -> DataFrame:
-        if not parts:
+        rows = self._scan(self._folders(parts))
+        return self._merged(rows) if self._must_merge(parts) else rows
+
+    def _must_merge(self, parts: Sequence[dict]) -> bool:
+        return self._merge is not None and len(parts) > 1
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows).selectExpr(*self._schema.names) if self._merge else rows
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return small_table(self.spark, [], self._ddl)
-        rows = self.spark.read.schema(self._schema).parquet(*self._folders(parts))
-        return self._merge(rows).selectExpr(*self._schema.names) if len(parts) > 1 else rows
+        return self.spark.read.schema(self._schema).parquet(*folders)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self._key).cast("bigint")), F.lit(buckets))
+
+    def _buckets_for(self, size: int) -> int:
+        """A power of two, so that a key's bucket in any part follows from that among ``MAX_BUCKETS``."""
+        return min(MAX_BUCKETS, 1 << (size // BUCKET_BYTES).bit_length()) if self._key else 1
 
     def _write_part(self, rows: DataFrame, merged: bool, rows_per_file: int = 0) -> dict:
-        folder = f"parts/{uuid.uuid4().hex}"
-        rows = self.conform(rows) if merged else self._merge(self.conform(rows))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{self.path}/{folder}")
-        return {"folder": folder, "bytes": storage.size_in_bytes(self.spark, f"{self.path}/{folder}")}
+        """The size of new rows is known only once they are written. If it is large, they are then bucketed."""
+        rows = self.conform(rows)
+        part = self._write(rows if merged else self._merged(rows), rows_per_file=rows_per_file)
+        return self._fold([part]) if self._buckets_for(part["bytes"]) > 1 else part
+
+    def _write(self, rows: DataFrame, buckets: int = 1, rows_per_file: int = 0) -> dict:
+        part = {"folder": f"parts/{uuid.uuid4().hex}"}
+        path = f"{self.path}/{part['folder']}"
+        if buckets == 1:
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        else:
+            # Rebalancing splits the bucket of a hot key over several tasks.
+            dealt = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+            dealt.write.partitionBy("bucket").parquet(path)
+            written = set(storage.names_in(self.spark, path))
+            part |= {"buckets": buckets, "empty_buckets": [n for n in range(buckets) if f"bucket={n}" not in written]}
+        return part | {"bytes": storage.size_in_bytes(self.spark, path)}
 
     def _publish(self, parts: list[dict], marks: Marks | None) -> None:
         commit = {"parts": parts, "marks": {**self._commit["marks"], **(marks or {})}}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import moment
 from riskloom.operators.ordering import latest_by
 from riskloom.operators.point_in_time import is_servable
+from riskloom.sources.versioned import KeyedReader, Marks
 from riskloom.sources.workspace import Workspace
 from riskloom.specs import FeatureView
 
@@ -33,20 +34,22 @@ def load_ends(after: datetime, until: datetime, months: int) -> Iterator[datetim
 
 
 class OnlineStore:
-    """All writers share one rule, so the order in which rows arrive and any replay make no difference.
+    """All writers share one rule, so the order in which a stream's rows arrive and any replay make no difference.
 
-    The newest event time wins. On a tie a direct push (the later one) beats a row of the history (the
-    later write), which beats a row that the store was delivered with.
+    The newest event time wins. On a tie, a scheduled load or the push stage beats all that was stored before it:
+    each of them starts a new ``turn``. Within a turn a direct push (the later one) beats a row of the history
+    (the later write), which beats a row that the store was delivered with.
     """
 
     def __init__(self, workspace: Workspace, view: FeatureView) -> None:
         self._workspace = workspace
         self._view = view
-        origin = f"{view.tiebreak} bigint, push_id bigint, slot int, loaded_at timestamp_ntz"
+        origin = f"{view.tiebreak} bigint, push_id bigint, slot int, loaded_at timestamp_ntz, turn bigint"
         self.table = workspace.stored(
             "online_store",
             f"{view.key} bigint, {view.time} timestamp_ntz, {view.feature_ddl}, {origin}",
-            lambda rows: latest_by(rows, [view.key], [view.time, "push_id", "slot", view.tiebreak]),
+            lambda rows: latest_by(rows, [view.key], [view.time, "turn", "push_id", "slot", view.tiebreak]),
+            view.key,
         )
 
     @property
@@ -61,6 +64,23 @@ class OnlineStore:
             return self.table.read()
         return self.table.conform(self._workspace.read("online_store"))
 
+    def keyed_reader(self) -> KeyedReader:
+        """Reads the rows of given entities from the store as it is now."""
+        if self.table.version:
+            return self.table.keyed_reader()
+        delivered = self.read()
+        return lambda _: delivered
+
+    def in_this_turn(self, rows: DataFrame) -> DataFrame:
+        """A stream's rows, ready to be appended to the table."""
+        return rows.withColumn("turn", F.lit(self.table.marks.get("turn")))
+
+    def upsert(self, newest: DataFrame, marks: Marks, rows_per_file: int = 0) -> DataFrame:
+        """Start a new turn with one row per entity, and return those rows as they were written."""
+        turn = self.table.version + 1
+        rows = newest.withColumn("turn", F.lit(turn))
+        return self.table.append(rows, {**marks, "turn": turn}, merged=True, rows_per_file=rows_per_file)
+
     def adopt_delivered(self) -> None:
         """Start the stored table as a copy of the delivered one, unless it exists or there is none."""
         if not self.table.version and self._workspace.find("online_store"):
@@ -80,7 +100,7 @@ class OnlineStore:
             return
         due = is_servable(self._view, end) if start is None else (time > moment(start)) & (time <= moment(end))
         newest = newest_rows(history.where(due & (F.col("written_at") <= moment(end))), self._view)
-        self.table.append(newest.withColumn("loaded_at", moment(end)), _loaded_until(end), merged=True)
+        self.upsert(newest.withColumn("loaded_at", moment(end)), _loaded_until(end))
         log.info("the online store is loaded until %s", end)
 
 

@@ -26,7 +26,7 @@ def stream_survey_dedupe(spark: SparkSession, data_dir: str, settings: Settings
         lambda sets: duplicates.merge_sets(sets, ANSWERS, "first_row_no"),
     )
     arrivals = workspace.stream("survey_rows").selectExpr("row_no as first_row_no", *ANSWERS, "1L as copies")
-    run_stream(workspace, "distinct_answers", arrivals, lambda batch: batch.add_to(table, batch.rows))
+    run_stream(workspace, "distinct_answers", arrivals, lambda batch: batch.add_to(table, batch.rows, adds_up=True))
     return table.read()
 
 

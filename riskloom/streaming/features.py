@@ -27,10 +27,10 @@ _EXAMPLES_DDL = f"{SCHEMAS['diagnoses']}, write_id bigint, {FEATURE_TIME} timest
 def stream_online_materialize(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the online store from arriving feature writes. Late or replayed ones never displace newer ones."""
     workspace = Workspace(spark, data_dir, settings)
-    table = OnlineStore(workspace, FEATURE_VIEW).table
-    writes = workspace.stream("feature_history")
-    run_stream(workspace, "feature_writes", writes, lambda batch: batch.add_to(table, batch.rows))
-    return table.read().selectExpr("patient_id", "write_id", "event_timestamp", *FEATURES)
+    store = OnlineStore(workspace, FEATURE_VIEW)
+    writes = store.in_this_turn(workspace.stream("feature_history"))
+    run_stream(workspace, "feature_writes", writes, lambda batch: batch.add_to(store.table, batch.rows))
+    return store.table.read().selectExpr("patient_id", "write_id", "event_timestamp", *FEATURES)
 
 
 def stream_feature_push_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_feature_push_upsert(spark: SparkSession, data_dir: str, settings: Set
 
     def upsert(batch: Batch) -> None:
         with cached(payloads.decode(batch.rows, FEATURE_VIEW)) as decoded:
-            batch.add_to(store.table, payloads.accepted(decoded))
+            batch.add_to(store.table, store.in_this_turn(payloads.accepted(decoded)))
             batch.add_to(quarantine, payloads.rejected(decoded), merged=True)
 
     run_stream(workspace, "feature_pushes", workspace.stream("feature_pushes"), upsert)
@@ -53,12 +53,12 @@ def stream_training_examples(spark: SparkSession, data_dir: str, settings: Setti
     """Match arriving diagnoses with the features of their time, and revise them when better ones come late.
 
     A stream-to-stream join could not take back a match, so everything that has arrived is kept in a table.
-    Each batch shuffles only the rows of the patients that it mentions.
+    Each batch reads only the buckets, and shuffles only the rows, of the patients that it mentions.
     """
     workspace = Workspace(spark, data_dir, settings)
-    arrived = workspace.stored("streamed_arrivals", _ARRIVALS_DDL)
+    arrived = workspace.stored("streamed_arrivals", _ARRIVALS_DDL, key="patient_id")
     examples = workspace.stored(
-        "streamed_examples", _EXAMPLES_DDL, lambda rows: latest_by(rows, ["diagnosis_id"], _MATCH)
+        "streamed_examples", _EXAMPLES_DDL, lambda rows: latest_by(rows, ["diagnosis_id"], _MATCH), "patient_id"
     )
 
     def update(batch: Batch) -> None:
@@ -68,9 +68,10 @@ def stream_training_examples(spark: SparkSession, data_dir: str, settings: Setti
         if not examples.version:
             batch.add_to(examples, join_features(diagnoses, features, FEATURE_VIEW, drop_copies=True), merged=True)
             return
+        earlier = arrived.keyed_reader()(diagnoses).where(_IS_FEATURE_ROW)
         with (
-            cached(_of_patients_in(diagnoses, arrived.read().where(_IS_FEATURE_ROW), "write_id")) as history,
-            cached(_of_patients_in(features, examples.read(), "diagnosis_id")) as affected,
+            cached(_of_patients_in(diagnoses, earlier, "write_id")) as history,
+            cached(_of_patients_in(features, examples.keyed_reader()(features), "diagnosis_id")) as affected,
         ):
             matched = join_features(diagnoses, history, FEATURE_VIEW, drop_copies=True)
             batch.add_to(examples, matched.unionByName(_revisions(affected, features)))

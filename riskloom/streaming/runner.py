@@ -7,23 +7,35 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from riskloom.sources import storage
 from riskloom.sources.versioned import VersionedTable
 from riskloom.sources.workspace import Workspace
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. Its number is committed together with its rows, so a table knows what it has taken."""
+    """One micro-batch. Its number is committed together with its rows, so a table knows what it has taken.
+
+    Numbers count from 0 again with every new checkpoint, so they are stored with that checkpoint's ``query_id``.
+    """
 
     rows: DataFrame
     stream: str
+    query_id: str
     number: int
 
-    def add_to(self, table: VersionedTable, rows: DataFrame, merged: bool = False) -> DataFrame:
-        """Append rows derived from this batch, unless the table took them before a restart, and return them."""
-        if table.marks.get(self.stream, -1) >= self.number:
-            return rows
-        return table.append(rows, {self.stream: self.number}, merged)
+    def add_to(self, table: VersionedTable, rows: DataFrame, merged: bool = False, adds_up: bool = False) -> DataFrame:
+        """Append rows derived from this batch, unless the table took them before a restart, and return them.
+
+        A new checkpoint reads all input again. That is harmless unless the table ``adds_up`` what it is given.
+        """
+        marks, query = table.marks, f"{self.stream}:query"
+        if marks.get(query) == self.query_id:
+            if marks[self.stream] >= self.number:
+                return rows
+        elif adds_up and self.stream in marks:
+            raise ValueError(f"{table.path} was counted under another checkpoint; restore it or start a new table")
+        return table.append(rows, {self.stream: self.number, query: self.query_id}, merged)
 
 
 def run_stream(
@@ -32,13 +44,14 @@ def run_stream(
     """Hand over each batch that has arrived, or keep doing so if the settings name a trigger interval."""
     seconds = workspace.settings.streams.trigger_seconds
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
-    query = (
-        rows.writeStream.foreachBatch(lambda batch, number: handle(Batch(batch, f"stream:{name}", number)))
-        .outputMode(output_mode)
-        .option("checkpointLocation", workspace.output(f"checkpoints/{name}"))
-        .trigger(**trigger)
-        .start()
-    )
+    checkpoint = workspace.output(f"checkpoints/{name}")
+
+    def hand_over(batch: DataFrame, number: int) -> None:
+        query_id = storage.read_json(workspace.spark, f"{checkpoint}/metadata")["id"]
+        handle(Batch(batch, f"stream:{name}", query_id, number))
+
+    writer = rows.writeStream.foreachBatch(hand_over).outputMode(output_mode).trigger(**trigger)
+    query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:

@@ -33,14 +33,15 @@ def stream_score_requests(spark: SparkSession, data_dir: str, settings: Settings
     workspace = Workspace(spark, data_dir, settings)
     threshold = settings.serving.threshold
     service = responder(workspace)
-    responses = workspace.stored("responses", _RESPONSES_DDL)
+    responses = workspace.stored("responses", _RESPONSES_DDL, key="request_id")
     reported = {
         "predictions": F.transform("probabilities", lambda value: verdict(value, threshold)["prediction"]),
         "probabilities": F.transform("probabilities", lambda value: verdict(value, threshold)["probability"]),
     }
 
     def answer(batch: Batch) -> None:
-        with cached(batch.rows.distinct().join(responses.read(), "request_id", "left_anti")) as unanswered:
+        answered = responses.keyed_reader()(batch.rows)
+        with cached(batch.rows.distinct().join(answered, "request_id", "left_anti")) as unanswered:
             batch.add_to(responses, service.respond(unanswered).withColumns(reported))
 
     run_stream(workspace, "requests", workspace.stream("score_requests"), answer)

@@ -1,6 +1,7 @@
 """Streams end in the same table however their input is cut up, and whenever they are stopped."""
 
 import os
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -59,3 +60,24 @@ def test_late_files_and_a_replayed_batch_change_nothing(spark, job, tmp_path, se
         patched.setattr(VersionedTable, "_publish", publish_then_stop)
         job(spark, data_dir, settings)
     assert_same_table(job(spark, data_dir, settings).toArrow(), run_sql(STREAM_SQL[job], data_dir))
+
+
+@pytest.mark.parametrize("job", STREAM_SQL)
+def test_a_lost_checkpoint_gives_the_right_table_or_an_error(spark, job, tmp_path, settings):
+    tables, streamed = odd_tables(), STREAMED_TABLES[job]
+    data_dir = write_tables(tmp_path / "data", **{name: tables[name] for name in tables if name not in streamed})
+
+    def deliver(half):
+        for name in streamed:
+            write_file(f"{data_dir}/{name}.parquet/{half}.parquet", name, tables[name][half::2])
+
+    deliver(0)
+    job(spark, data_dir, settings)
+    deliver(1)
+    tables_only = shutil.copytree(settings.output_dir, tmp_path / "kept", ignore=shutil.ignore_patterns("checkpoints"))
+    restarted = replace(settings, output_dir=str(tables_only))
+    if job is answers.stream_survey_dedupe:
+        with pytest.raises(StreamingQueryException, match="another checkpoint"):
+            job(spark, data_dir, restarted)
+    else:
+        assert_same_table(job(spark, data_dir, restarted).toArrow(), run_sql(STREAM_SQL[job], data_dir))
