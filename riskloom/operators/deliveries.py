@@ -12,21 +12,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import constant, double_sql
-from riskloom.operators.skew import salted_join
+from riskloom.operators.duplicates import join_sets
+from riskloom.session import materialize
 from riskloom.specs import ColumnSpec
 
 # Stripped from both ends of a field: space, double quote, carriage return and byte-order mark.
 _PADDING = ' "\r\N{BOM}'
 
 GATE_CHECKS = ("overlong_lines", "absent_columns", "null_cells", "invalid_cells", "duplicate_rows")
+FILE_CHECKS = ("schema", "line_width", "null_values", "missing_values", "valid_ranges", "duplicates")
+
+# Lines meet their header in stretches of this many, so that a huge file is spread over many tasks.
+_STRETCH = "line_no div 100000"
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its ``header_line`` number, the column ``names`` and the count of ``body_lines``."""
+    """One row per file: its ``header_line`` number, column ``names``, count of ``body_lines`` and ``stretches``."""
     files = lines.groupBy("file_id").agg(
         F.expr("min(line_no) as header_line"),
         F.expr("min_by(line_text, line_no) as names"),
         F.expr("count(*) - 1 as body_lines"),
+        F.expr(f"collect_set({_STRETCH}) as stretches"),
     )
     return files.withColumn("names", F.transform(F.split("names", ","), _bare))
 
@@ -53,12 +59,13 @@ def parse_lines(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) ->
     layouts = headers.select(
         "file_id",
         "header_line",
+        F.explode("stretches").alias("stretch"),
         F.size("names").alias("width"),
         F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1).alias("places"),
     )
     text = F.col("line_text")
     filled = lines.where(text.contains(",") | (_bare(text) != ""))
-    body = salted_join(filled, layouts, ["file_id"], ["line_no"], "inner", sample_from=lines)
+    body = filled.withColumn("stretch", F.expr(_STRETCH)).join(layouts, ["file_id", "stretch"])
     split = body.where("line_no > header_line").withColumn("fields", F.split(_castable(text), ","))
     fields = split.selectExpr(
         "*",
@@ -108,6 +115,60 @@ def check_files(parsed: DataFrame, headers: DataFrame, specs: Sequence[ColumnSpe
     )
 
 
+def locate_problems(parsed: DataFrame, headers: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
+    """Per file and each of ``FILE_CHECKS``: how many problems there are, in which columns, and from which line.
+
+    A file is ``accepted`` if it has ``passed`` all checks. ``parsed`` is read twice, so it should be stored.
+    A column that the header lacks fails 'schema' and no other check.
+    """
+    columns = [spec.name for spec in specs]
+    sets = parsed.groupBy("file_id", "overlong", *columns)
+    sets = materialize(sets.agg(F.count("*").alias("copies"), F.min("line_no").alias("first_line")))
+    repeated = sets.where("not overlong and copies > 1").select("file_id", *columns, "first_line")
+    data_rows = parsed.where("not overlong").withColumn("line", F.struct("file_id", "line_no"))
+    repeats = join_sets(data_rows, repeated, ["file_id", *columns], "line").where("line.line_no > first_line")
+
+    absent = check_headers(headers, columns).select("file_id", F.explode("missing_columns").alias("column_name"))
+    cells = sets.where("not overlong").select("file_id", F.inline(_cell_problems(specs)), "copies", "first_line")
+    per_column = cells.groupBy("file_id", "column_name", "check_name").agg(F.sum("copies"), F.min("first_line"))
+    problems = (
+        per_column.join(absent, absent.columns, "left_anti")
+        .union(absent.selectExpr("*", "'schema'", "1", "1"))
+        .union(sets.where("overlong").selectExpr("file_id", "null", "'line_width'", "copies", "first_line"))
+        .union(repeats.selectExpr("line.file_id", "null", "'duplicates'", "1", "line.line_no"))
+        .toDF("file_id", "name", "check_name", "problems", "line")
+    )
+    found = problems.groupBy("file_id", "check_name").agg(
+        F.sum("problems").alias("problems"), F.collect_set("name").alias("names"), F.min("line").alias("line")
+    )
+    checks = headers.select("file_id", F.explode(F.lit(list(FILE_CHECKS))).alias("check_name"))
+    return checks.join(found, checks.columns, "left").selectExpr(
+        *checks.columns,
+        "problems is null as passed",
+        "coalesce(problems, 0) as problem_count",
+        "sort_array(coalesce(names, array())) as problem_columns",
+        "line as first_line",
+        "count(problems) over (partition by file_id) = 0 as accepted",
+    )
+
+
+def _cell_problems(specs: Sequence[ColumnSpec]) -> Column:
+    """A ``check_name`` and ``column_name`` for every check that a cell of the row fails."""
+    failures = []
+    for spec in specs:
+        is_gap = f"{spec.name} is null"
+        conditions = {
+            "null_values": is_gap,
+            "missing_values": f"{is_gap} or {spec.name} = {double_sql(spec.placeholder)}",
+            "valid_ranges": f"{is_gap} or {spec.name} < {spec.lower}d or {spec.name} > {spec.upper}d",
+        }
+        failures += [
+            f"if({condition}, struct('{check}' as check_name, '{spec.name}' as column_name), null)"
+            for check, condition in conditions.items()
+        ]
+    return F.expr(f"array_compact(array({', '.join(failures)}))")
+
+
 def _bare(field: Column) -> Column:
     return F.btrim(field, F.lit(_PADDING))
 

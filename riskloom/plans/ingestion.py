@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.diabetes import ANSWER_SPECS, ANSWERS
 from riskloom.operators import deliveries
 from riskloom.operators.skew import salted_join
 from riskloom.session import materialize, run_together
 from riskloom.settings import DEFAULTS, Settings
+from riskloom.sources import files, storage
 from riskloom.sources.schemas import ANSWERS_DDL
 from riskloom.sources.workspace import Workspace
 
+DELIVERY_FOLDER = "survey_files"
+
 
 def survey_header_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each file's header with the expected columns, to catch a renamed question before loading."""
@@ -24,6 +28,7 @@ def survey_csv_ingest(spark: SparkSession, data_dir: str, settings: Settings = D
     workspace = Workspace(spark, data_dir, settings)
     lines = workspace.read("survey_lines")
     parsed = deliveries.parse_lines(lines, materialize(deliveries.read_headers(lines)), ANSWERS)
+    parsed = materialize(parsed.withColumn("line_text", F.expr("if(overlong, line_text, null)")))
     typed = parsed.where("not overlong").drop("overlong", "line_text")
     overlong = parsed.where("overlong").select("file_id", "line_no", "line_text")
     written, _ = run_together(
@@ -37,18 +42,43 @@ def survey_csv_ingest(spark: SparkSession, data_dir: str, settings: Settings = D
 def survey_file_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load only the files that pass every check, each of them once, and return the findings on all files."""
     workspace = Workspace(spark, data_dir, settings)
-    lines = workspace.read("survey_lines")
-    headers = materialize(deliveries.read_headers(lines))
-    parsed = materialize(deliveries.parse_lines(lines, headers, ANSWERS).drop("line_text", "unparsed"))
+    parsed, headers = _parse(workspace.read("survey_lines"))
     findings = workspace.write(deliveries.check_files(parsed, headers, ANSWER_SPECS), "reports/file_gate")
 
     failed = ", ".join(f"if({check} > 0, '{check}', null)" for check in deliveries.GATE_CHECKS)
     rejected = findings.where("not accepted").selectExpr("*", f"array_compact(array({failed})) as failed_checks")
-    loaded = workspace.stored("accepted_answers", f"file_id bigint, line_no bigint, {ANSWERS_DDL}")
-    new_files = findings.where("accepted").join(loaded.read().select("file_id").distinct(), "file_id", "left_anti")
     run_together(
         spark,
-        lambda: loaded.append(salted_join(parsed, new_files, ["file_id"], ["line_no"], "left_semi")),
+        lambda: _load_accepted(workspace, parsed, findings),
         lambda: workspace.write(rejected, "quarantine/rejected_files"),
     )
     return findings
+
+
+def survey_folder_intake(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check each CSV file in the folder ``survey_files``, report where it fails, and load those that pass.
+
+    Every file is read under its own header. The numbered lines are written as ``survey_lines``, where the other
+    ingestion jobs find them. Files are known by their names, and a rerun loads none twice.
+    """
+    workspace = Workspace(spark, data_dir, settings)
+    folder = storage.spark_path(settings.tables.get(DELIVERY_FOLDER, f"{workspace.data_dir}/{DELIVERY_FOLDER}"))
+    delivered = files.read_lines(spark, folder)
+    parsed, headers = _parse(workspace.write(delivered.drop("file_name"), "survey_lines"))
+    names = delivered.select("file_id", "file_name").distinct()
+    findings = names.join(deliveries.locate_problems(parsed, headers, ANSWER_SPECS), "file_id")
+    report = workspace.write(findings, "reports/folder_intake")
+    _load_accepted(workspace, parsed, report)
+    return report.drop("file_id")
+
+
+def _parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed lines and the headers, both stored."""
+    headers = materialize(deliveries.read_headers(lines))
+    return materialize(deliveries.parse_lines(lines, headers, ANSWERS).drop("line_text", "unparsed")), headers
+
+
+def _load_accepted(workspace: Workspace, parsed: DataFrame, findings: DataFrame) -> None:
+    loaded = workspace.stored("accepted_answers", f"file_id bigint, line_no bigint, {ANSWERS_DDL}")
+    new_files = findings.where("accepted").join(loaded.read().select("file_id").distinct(), "file_id", "left_anti")
+    loaded.append(salted_join(parsed, new_files, ["file_id"], ["line_no"], "left_semi"))

@@ -3,7 +3,7 @@
 from riskloom.diabetes import ANSWERS
 from riskloom.plans.common_sql import DECIMAL_PATTERN, QUESTIONS
 
-_FILES = f"""
+PARSED_FILES = f"""
 with lines as (
     select file_id, line_no, line_no = min(line_no) over (partition by file_id) as is_header,
            [trim(f, ' "' || chr(13) || chr(65279)) for f in string_split(line_text, ',')] as fields
@@ -19,7 +19,7 @@ cells as (
               try_cast(field as double), null) as v
     from body, {QUESTIONS} q where not overlong)"""
 
-HEADER_CHECK_SQL = f"""{_FILES}
+HEADER_CHECK_SQL = f"""{PARSED_FILES}
 select file_id,
        list_sort([name for name in {list(ANSWERS)} if name not in names]) as missing_columns,
        list_sort(list_distinct([name for name in names if name not in {["", *ANSWERS]}])) as extra_columns,
@@ -27,12 +27,12 @@ select file_id,
        (select count(*) - 1 from lines where lines.file_id = headers.file_id) as body_lines
 from headers"""
 
-CSV_INGEST_SQL = f"""{_FILES}
+CSV_INGEST_SQL = f"""{PARSED_FILES}
 select file_id, line_no, {", ".join(f"max(v) filter (column_name = '{name}') as {name}" for name in ANSWERS)},
        (count(*) filter (field != '' and v is null))::int as unparsed
 from cells group by all"""
 
-FILE_GATE_SQL = f"""{_FILES},
+FILE_GATE_SQL = f"""{PARSED_FILES},
 typed as (
     select file_id, line_no, list(v order by column_name) as answers,
            count(*) filter (present and v is null) as gaps,

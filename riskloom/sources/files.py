@@ -15,12 +15,14 @@ from riskloom.sources import storage
 
 ROW_NO = "row_no"
 
-_CSV_SUFFIXES = (".csv", ".csv.gz")
-
 # monotonically_increasing_id counts the rows of a task in its low 33 bits.
 _ROWS_PER_TASK = 2**33
 
 
+def is_csv(path: str) -> bool:
+    return path.endswith((".csv", ".csv.gz"))
+
+
 def read_table(
     spark: SparkSession, path: str, ddl: str, allow_absent: bool = False, keep_nan: bool = False
 ) -> DataFrame:
@@ -34,17 +36,40 @@ def read_table(
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
     declared = StructType.fromDDL(ddl)
-    is_csv = path.endswith(_CSV_SUFFIXES)
-    rows = _read_csv(spark, path, declared) if is_csv else _conform(spark.read.parquet(path), declared)
+    rows = _read_csv(spark, path, declared) if is_csv(path) else _conform(spark.read.parquet(path), declared)
     absent = sorted(set(declared.names) - set(rows.columns))
     if absent and not allow_absent:
         raise ValueError(f"{path} lacks the columns {absent}")
     return rows if keep_nan else nan_to_null(rows)
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a folder's CSV files: ``file_id``, ``line_no`` (from 1), ``line_text`` and ``file_name``.
+
+    Only line feeds end lines. A large file is read by many tasks, whose counts then give the line numbers. A
+    file named by a whole number has that id, any other a hash of its name. An empty file has no lines.
+    """
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"no folder at {folder}")
+    texts = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.{csv,CSV,csv.gz}")
+    split = ["file_name", "file_block_start"]
+    placed = materialize(
+        texts.select("value", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("place"))
+    )
+    sizes = placed.groupBy(*split).agg(F.max("place").alias("last_place"), F.count("*").alias("lines"))
+    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    # Ids stay below 2**53, so that they are exact also among floating-point values.
+    number = F.regexp_extract("file_name", r"\A(0|-?[1-9][0-9]{0,14})\.csv\z", 1).try_cast("bigint")
+    file_id = F.coalesce(number, F.shiftrightunsigned(F.xxhash64("file_name"), 11))
+    splits = sizes.select(*split, file_id.alias("file_id"), (last_line - F.col("last_place")).alias("shift"))
+    numbered = placed.join(materialize(splits), split)
+    name = "url_decode(replace(file_name, '+', '%2B')) as file_name"
+    return numbered.selectExpr("file_id", "place + shift as line_no", "value as line_text", name)
+
+
 def stream_table(spark: SparkSession, path: str, ddl: str, files_per_batch: int) -> DataFrame:
     """Read the Parquet files that arrive at ``path`` as a stream. NaN becomes null."""
-    if path.endswith(_CSV_SUFFIXES):
+    if is_csv(path):
         raise ValueError(f"streams read Parquet files, but {path} is CSV")
     if not storage.is_folder(spark, path):
         # The file source takes folders and patterns only, so a lone file is named by a pattern.

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -87,6 +88,26 @@ def tiny_slices(spark):
     return spark_options(spark, {MIN_SLICE_ROWS_OPTION: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@contextmanager
+def counting_scans(spark, table):
+    """Gives a list that, once the block has ended, holds the rows that each scan of the named table produced."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(history.executionsList())
+
+    spark.range(1).collect()
+    earlier = executions()
+    last_id, rows_read = earlier[len(earlier) - 1].executionId(), []
+    yield rows_read
+    later = executions()
+    for execution_id in range(last_id + 1, later[len(later) - 1].executionId() + 1):
+        drawing = history.planGraph(execution_id).makeDotFile(history.executionMetrics(execution_id))
+        scans = re.findall(rf"number of output rows: ([\d,]+).*FileScan.*/{table}\.parquet", drawing)
+        rows_read += [int(rows.replace(",", "")) for rows in scans]
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for table in SCHEMAS:

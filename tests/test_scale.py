@@ -1,5 +1,6 @@
 """Properties that decide whether a job holds on a large cluster: pruned scans and evenly loaded tasks."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +8,8 @@ from riskloom.diabetes import FEATURE_VIEW, FEATURES
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.point_in_time import join_features
 from riskloom.operators.skew import salted_join
-from riskloom.plans import evaluation, monitoring, preparation
-from tests.support import spark_options
+from riskloom.plans import evaluation, ingestion, monitoring, preparation, retrieval
+from tests.support import counting_scans, spark_options
 
 ROWS = 30_000
 
@@ -65,3 +66,19 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir, capsys, job,
     plan = capsys.readouterr().out
     assert all(condition in plan for condition in pushed)
     assert not any(column in plan for column in unread)
+
+
+@pytest.mark.parametrize(
+    "job, table, most_reads",
+    [
+        (evaluation.roc_auc, "model_scores", 1),
+        (evaluation.model_assessment_report, "model_scores", 1),
+        (ingestion.survey_csv_ingest, "survey_lines", 2),
+        # Keys and times for the sample, all columns for the join, and the hot patients' rows once more.
+        (retrieval.point_in_time_training_set, "feature_history", 3),
+    ],
+)
+def test_large_tables_are_not_read_again_and_again(spark, sliced, small_dir, job, table, most_reads):
+    with counting_scans(spark, table) as rows_read:
+        job(spark, small_dir).collect()
+    assert 1 <= sum(rows_read) / pq.read_metadata(f"{small_dir}/{table}.parquet").num_rows <= most_reads
