@@ -10,12 +10,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import read_metric_value
-from riskloom.functions.times import moment
+from riskloom.functions.times import epoch_micros, moment
 from riskloom.operators.ordering import latest_by
+from riskloom.session import materialize
 
 LABELS = ["job_name", "site", "model_name"]
 SERIES = ["metric_name", *LABELS]
 
+_METRIC_NAME = r"\A[A-Za-z_:][A-Za-z0-9_:]*\z"
+_PLAIN_LABEL = r"\A[A-Za-z0-9_-][A-Za-z0-9_.-]*\z"
+_EPOCH = datetime(1970, 1, 1)
+
+# A stretch is 2**16 scrapes.
+_STRETCH_BITS = 16
+
 
 def with_plain_labels(rows: DataFrame) -> DataFrame:
     """Spell an absent model label as empty text, so that both spellings name one series."""
@@ -36,15 +44,53 @@ def pushed_values(pushes: DataFrame) -> DataFrame:
 
 
 def as_exposition(pushes: DataFrame) -> DataFrame:
-    """Each push as a metrics gateway takes it: a ``path`` of its labels and a ``body`` of name-value lines."""
+    """Each push as a metrics gateway takes it: a ``path`` of its labels and a ``body`` of name-value lines.
+
+    A gateway refuses a whole push for one repeated or malformed name. So each name appears once, with its last
+    readable value, and malformed ones are listed in ``rejected_names`` instead.
+    """
 
     def line(entry: Column) -> Column:
-        return F.concat(entry.metric_name, F.lit(" "), read_metric_value(entry.value_text), F.lit("\n"))
+        number = F.replace(entry.metric_value.cast("string"), F.lit("Infinity"), F.lit("Inf"))
+        return F.concat(entry.metric_name, F.lit(" "), number, F.lit("\n"))
+
+    model = F.when(F.col("model_name") != "", _path_step("model", "model_name"))
+    path = F.concat_ws("/", F.lit("/metrics"), _path_step("job", "job_name"), _path_step("site", "site"), model)
+    entries = pushes.select("push_id", path.alias("path"), _last_values().alias("entries"))
+    sent = F.filter("entries", lambda entry: entry.metric_name.rlike(_METRIC_NAME))
+    return entries.select(
+        "push_id",
+        "path",
+        F.size(sent).alias("line_count"),
+        F.array_join(F.transform(sent, line), "").alias("body"),
+        F.filter("entries.metric_name", lambda name: ~name.rlike(_METRIC_NAME)).alias("rejected_names"),
+    )
 
-    model = F.concat(F.lit("model/"), F.nullif("model_name", F.lit("")))
-    path = F.concat_ws("/", F.lit("/metrics/job"), "job_name", F.lit("site"), "site", model)
-    lines = pushes.select("push_id", path.alias("path"), F.array_compact(F.transform("metrics", line)).alias("lines"))
-    return lines.selectExpr("push_id", "path", "size(lines) as line_count", "array_join(lines, '') as body")
+
+def scraped_periods(pushes: DataFrame, interval: timedelta, until: datetime) -> DataFrame:
+    """What scraping a gateway at every multiple of ``interval`` sees of each push, up to and including ``until``.
+
+    A push holds until the next one with its labels. That one is found within a stretch of scrapes, or else as
+    the first of a later stretch, so no task sorts more than one stretch of a label group.
+    """
+    step = interval // timedelta(microseconds=1)
+    last_scrape = (until - _EPOCH) // interval
+    micros = epoch_micros(F.col("pushed_at"))
+    due = pushes.withColumn("first", F.call_function("div", micros + F.pmod(-micros, F.lit(step)), F.lit(step)))
+    seen = latest_by(due.where(F.col("first") <= last_scrape), [*LABELS, "first"], ["pushed_at", "push_id"])
+    seen = materialize(seen.withColumn("stretch", F.shiftright("first", _STRETCH_BITS)))
+
+    starts = seen.groupBy(*LABELS, "stretch").agg(F.min("first").alias("start"))
+    following = F.lead("start").over(Window.partitionBy(*LABELS).orderBy("stretch")).alias("following")
+    replaced = F.lead("first").over(Window.partitionBy(*LABELS, "stretch").orderBy("first"))
+    periods = seen.join(starts.select(*LABELS, "stretch", following), [*LABELS, "stretch"])
+    return periods.withColumn("last", F.coalesce(replaced, "following", F.lit(last_scrape + 1)) - 1).select(
+        "push_id",
+        *LABELS,
+        F.inline(_last_values()),
+        *((moment(_EPOCH) + F.lit(interval) * F.col(end)).alias(f"{end}_scrape") for end in ("first", "last")),
+        F.expr("last - first + 1 as scrape_count"),
+    )
 
 
 def select_series(samples: DataFrame, selection: Mapping[str, str]) -> DataFrame:
@@ -89,5 +135,31 @@ def resample(
     return points.select(*SERIES, point_time.alias("point_time"), "metric_value")
 
 
+def _last_values() -> Column:
+    """The named, readable entries of ``metrics`` as ``metric_name`` and ``metric_value``; of a name, the last."""
+
+    def read(entry: Column) -> Column:
+        value = read_metric_value(entry.value_text)
+        return F.struct(entry.metric_name.alias("metric_name"), value.alias("metric_value"))
+
+    def first_of_each_name(entries: Column) -> Column:
+        names = entries.metric_name
+        return F.transform(F.array_distinct(names), lambda name: entries[F.array_position(names, name) - 1])
+
+    readable = F.filter(
+        F.transform("metrics", read), lambda entry: entry.metric_name.isNotNull() & entry.metric_value.isNotNull()
+    )
+    # As the argument of a lambda, the texts are read once and not again for every name.
+    return F.reverse(F.transform(F.array(F.reverse(readable)), first_of_each_name)[0])
+
+
+def _path_step(label: str, column: str) -> Column:
+    """A label in a gateway's path. Values that a path cannot hold go in URL-safe Base64, the empty one as '='."""
+    value = F.col(column)
+    encoded = F.when(value == "", "=").otherwise(F.translate(F.base64(value.cast("binary")), "+/\r\n", "-_"))
+    plain = F.when(value.rlike(_PLAIN_LABEL), F.concat(F.lit(f"{label}/"), value))
+    return plain.otherwise(F.concat(F.lit(f"{label}@base64/"), encoded))
+
+
 def _during(samples: DataFrame, after: datetime, until: datetime) -> DataFrame:
     return samples.where((F.col("sampled_at") > moment(after)) & (F.col("sampled_at") <= moment(until)))

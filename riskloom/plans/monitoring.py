@@ -19,6 +19,9 @@ AXIS_SPAN = timedelta(hours=6)
 AXIS_STEP = timedelta(minutes=1)
 SAMPLE_LIFETIME = timedelta(minutes=5)
 
+# How often the metrics gateway is scraped.
+SCRAPE_INTERVAL = timedelta(seconds=5)
+
 
 def metric_push_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the numeric values of all new pushes to the metric table, and return that table."""
@@ -33,6 +36,13 @@ def metric_push_payloads(spark: SparkSession, data_dir: str, settings: Settings
     return workspace.write(series.as_exposition(workspace.read("metric_pushes").distinct()), "outbox/metric_payloads")
 
 
+def scraped_metric_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each pushed value with the first and last scrape that saw it, before the next push replaced it."""
+    pushes = series.with_plain_labels(Workspace(spark, data_dir, settings).read("metric_pushes"))
+    periods = series.scraped_periods(pushes, SCRAPE_INTERVAL, settings.now)
+    return periods.select("push_id", *series.SERIES, "metric_value", "first_scrape", "last_scrape", "scrape_count")
+
+
 def latest_job_durations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How long each job's latest run took, if it was reported within the past 24 hours."""
     newest = _newest(Workspace(spark, data_dir, settings), "job_duration_seconds", timedelta(hours=24))

@@ -23,6 +23,17 @@ from (select *, unnest(metrics) as entry, generate_subscripts(metrics, 1)::int a
 where entry.metric_name is not null
   and regexp_full_match(trim(entry.value_text, ' '), '(?i){DECIMAL_PATTERN}|[+-]?(nan|inf|infinity)')"""
 
+SCRAPED_HISTORY_SQL = f"""
+with held as (
+    select push_id, time_bucket(interval 5 second, pushed_at + interval 4999999 microsecond) as first_scrape,
+           time_bucket(interval 5 second, least({NOW}, lead(pushed_at) over pushes - interval 1 microsecond))
+               as last_scrape
+    from (select distinct * from metric_pushes)
+    window pushes as (partition by job_name, site, coalesce(model_name, '') order by pushed_at, push_id))
+select push_id, metric_name, job_name, site, model_name, arg_max(metric_value, slot) as metric_value,
+       first_scrape, last_scrape, date_diff('second', first_scrape, last_scrape) // 5 + 1 as scrape_count
+from ({PUSHED_METRICS_SQL}) join held using (push_id) where first_scrape <= last_scrape group by all"""
+
 JOB_DURATIONS_SQL = _newest("job_duration_seconds", "24 hour", "metric_value as duration_seconds")
 
 LAST_SUCCESSES_SQL = _newest("job_last_success_timestamp", "7 day", "metric_value * 1000 as last_success_ms")

@@ -82,6 +82,7 @@ BATCH_SQL = {
     monitoring.last_successful_runs: monitoring_sql.LAST_SUCCESSES_SQL,
     monitoring.latest_job_durations: monitoring_sql.JOB_DURATIONS_SQL,
     monitoring.metric_push_ingest: monitoring_sql.PUSHED_METRICS_SQL,
+    monitoring.scraped_metric_history: monitoring_sql.SCRAPED_HISTORY_SQL,
 }
 
 STREAM_SQL = {
