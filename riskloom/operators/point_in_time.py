@@ -28,18 +28,21 @@ _EXACT_IN_DOUBLES = 2**53
 
 
 def newest_before(
-    observations: DataFrame, history: DataFrame, view: FeatureView, drop_copies: bool = False
+    observations: DataFrame, history: DataFrame, view: FeatureView, drop_copies: bool = False, by_key: bool = False
 ) -> DataFrame:
     """Add the struct ``match``: the entity's newest history row at or before the observation, however old.
 
     ``match`` is null if there is no such row, or no key or time to look up. Every observation is kept,
-    except that ``drop_copies`` reduces identical ones to one.
+    except that ``drop_copies`` reduces identical ones to one. A caller who knows that no entity is hot can ask
+    for the result ``by_key``: then nothing is sampled for skew, and the one shuffle also sorts the result.
     """
-    sample = skew.load_sample(_timeline(observations, history, view).select("_key", "_position"))
+    sample = [] if by_key else skew.load_sample(_timeline(observations, history, view).select("_key", "_position"))
     hot = skew.hot_keys(key for key, _ in sample)
     timeline = _timeline(observations.distinct() if drop_copies else observations, history, view)
     if hot:
         timeline = _cut_hot_timelines(timeline, hot, [at for key, at in sample if key in hot])
+    if by_key:
+        timeline = timeline.repartitionByRange("_key")
     so_far = (
         Window.partitionBy(*(_STRETCH if hot else ["_key"]))
         .orderBy("_position", f"match.{view.tiebreak}")
@@ -55,22 +58,22 @@ def is_alive(view: FeatureView, feature_time: Column, at: Column) -> Column:
 
 
 def join_features(
-    observations: DataFrame, history: DataFrame, view: FeatureView, drop_copies: bool = False
+    observations: DataFrame, history: DataFrame, view: FeatureView, drop_copies: bool = False, by_key: bool = False
 ) -> DataFrame:
     """Add the tiebreak, ``feature_timestamp`` and features of each observation's newest unexpired row."""
     alive = is_alive(view, F.col(f"match.{FEATURE_TIME}"), F.col(view.time))
-    matched = newest_before(observations, history, view, drop_copies)
+    matched = newest_before(observations, history, view, drop_copies, by_key)
     # Unpacking with a generator tests the lifetime once, where a projection would test it for every feature.
     unpacked = matched.select("*", F.inline_outer(F.when(alive, F.array("match"))))
     return unpacked.selectExpr(*map(quoted, observations.columns), view.tiebreak, FEATURE_TIME, *view.features)
 
 
 def join_service(
-    observations: DataFrame, service: FeatureService, histories: Mapping[str, DataFrame]
+    observations: DataFrame, service: FeatureService, histories: Mapping[str, DataFrame], by_key: bool = False
 ) -> DataFrame:
     """Add the features of all of a service's views, whose histories are given by view name."""
     for view in service.views:
-        joined = join_features(observations, histories[view.name], view)
+        joined = join_features(observations, histories[view.name], view, by_key=by_key)
         observations = joined.drop(view.tiebreak, FEATURE_TIME)
     return observations
 

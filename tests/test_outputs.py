@@ -1,8 +1,10 @@
 """What jobs leave behind besides their result, and what running them again does."""
 
 import json
+from base64 import urlsafe_b64decode
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -24,10 +26,21 @@ from riskloom.plans import (
     validation,
 )
 from riskloom.settings import Settings, StoreSettings
+from riskloom.sources import versioned
 from riskloom.sources.workspace import Workspace
 from riskloom.stores.online import OnlineStore
+from riskloom.streaming.features import stream_feature_push_upsert
 from tests.statements import BATCH_SQL
-from tests.support import assert_same_table, read_csv, read_stored, run_sql, tuples
+from tests.support import (
+    assert_same_table,
+    read_csv,
+    read_stored,
+    run_sql,
+    spark_options,
+    tuples,
+    write_file,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -37,7 +50,8 @@ def raw_answers(small_dir):
 
 def test_prepare_turns_a_plain_csv_file_into_the_training_set(spark, sliced, raw_answers, tmp_path, settings):
     raw_answers.rename(columns=str.upper).to_csv(tmp_path / "survey_rows.csv", index=False)
-    preparation.prepare_training_data(spark, str(tmp_path), settings)
+    with spark_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        preparation.prepare_training_data(spark, str(tmp_path), settings)
 
     kept = raw_answers.drop_duplicates().reset_index(drop=True)
     measured = kept.bmi.where(kept.bmi != 0)
@@ -93,6 +107,33 @@ def test_bad_lines_and_files_are_set_aside(spark, odd_dir, settings):
     assert read_stored(f"{settings.output_dir}/accepted_answers").file_id.value_counts().to_dict() == {1: 20, 5: 1}
 
 
+def test_a_folder_s_files_are_checked_one_by_one_and_good_ones_are_loaded_once(spark, tmp_path, settings):
+    def line(names, **changes):
+        return ",".join(str(changes.get(name, 25 if name == "bmi" else 1)) for name in names)
+
+    backwards, short = ANSWERS[::-1], ANSWERS[:-1]
+    bad_lines = ["", line(short), line(short, bmi=0, age="x"), line(short) + ",9", line(short, sex="1.0")]
+    folder = tmp_path / "data" / "survey_files"
+    folder.mkdir(parents=True)
+    (folder / "good.csv").write_text("\n".join([",".join(backwards), line(backwards), line(backwards, bmi=31)]))
+    (folder / "bad.csv").write_text("\n".join([",".join(short), *bad_lines]))
+    for _ in range(2):
+        report = ingestion.survey_folder_intake(spark, str(folder.parent), settings)
+
+    assert tuples(report.where("not accepted"), "check_name", "problem_count", "problem_columns", "first_line") == [
+        ("duplicates", 1, [], 6),
+        ("line_width", 1, [], 5),
+        ("missing_values", 2, ["age", "bmi"], 4),
+        ("null_values", 1, ["age"], 4),
+        ("schema", 1, ["income"], 1),
+        ("valid_ranges", 2, ["age", "bmi"], 4),
+    ]
+    assert tuples(report.where("accepted"), "file_name", "passed", "first_line") == [("good.csv", True, None)] * 6
+    assert sorted(read_stored(f"{settings.output_dir}/accepted_answers").bmi) == [25, 31]
+    assert len(pd.read_parquet(f"{settings.output_dir}/reports/folder_intake.parquet")) == 12
+    assert tuples(ingestion.survey_header_check(spark, str(folder.parent), settings), "body_lines") == [(2,), (5,)]
+
+
 def test_payloads_decode_to_the_rows_they_were_made_from(spark, sliced, odd_dir, settings):
     settings = replace(settings, store=StoreSettings(push_batch_rows=100))
     batches = materialization.feature_push_payloads(spark, odd_dir, settings)
@@ -143,12 +184,74 @@ def test_loads_continue_from_the_stored_end(spark, odd_dir, settings):
     assert_same_table(job(spark, odd_dir, settings).toArrow(), run_sql(BATCH_SQL[job], odd_dir))
 
 
-def test_pushes_are_written_in_batches_and_can_be_repeated(spark, odd_dir, settings):
+def test_pushes_are_written_in_batches_then_compacted_and_can_be_repeated(spark, odd_dir, settings):
     settings = replace(settings, store=StoreSettings(push_batch_rows=30))
     first, second = (materialization.push_features_online(spark, odd_dir, settings) for _ in range(2))
     assert_same_table(second.drop("action").toArrow(), first.drop("action").toArrow())
-    pushed = OnlineStore(Workspace(spark, odd_dir, settings), FEATURE_VIEW).table.live_folders()[-1]
-    assert max(size for _, size in spark.read.parquet(pushed).groupBy("_metadata.file_name").count().collect()) == 30
+    table = OnlineStore(Workspace(spark, odd_dir, settings), FEATURE_VIEW).table
+    before_compaction = json.loads(sorted(Path(table.path).glob("commits/*.json"))[-2].read_text())
+    pushed = spark.read.parquet(f"{table.path}/{before_compaction['parts'][-1]['folder']}")
+    assert max(size for _, size in pushed.groupBy("_metadata.file_name").count().collect()) == 30
+    assert len(table.read().inputFiles()) == 1
+    assert table.marks["pushed_rows"] == len(pd.read_parquet(f"{odd_dir}/feature_history.parquet"))
+
+
+def test_on_equal_times_the_later_of_a_direct_push_and_a_load_wins(spark, tmp_path, settings):
+    moment = datetime(2024, 8, 1)
+    history = [{"write_id": 1, "patient_id": 1, "event_timestamp": moment, "written_at": moment, "bmi": 20}]
+    data_dir = write_tables(tmp_path / "data", feature_history=history, online_store=[])
+
+    def push(push_id, bmi):
+        lists = {"patient_id": [1], "event_timestamp": [moment.isoformat()], **dict.fromkeys(FEATURES, [bmi])}
+        row = {"push_id": push_id, "payload": json.dumps({"feature_view_name": FEATURE_VIEW.name, "df": lists})}
+        write_file(f"{data_dir}/feature_pushes.parquet/{push_id}.parquet", "feature_pushes", [row])
+        return tuples(stream_feature_push_upsert(spark, data_dir, settings), "bmi")
+
+    assert push(1, bmi=30) == [(30,)]
+    assert tuples(materialization.online_incremental_materialize(spark, data_dir, settings), "bmi") == [(20,)]
+    assert push(2, bmi=40) == [(40,)]
+    assert tuples(materialization.push_features_online(spark, data_dir, settings), "bmi", "action") == [(20, "updated")]
+
+
+def test_lookups_in_a_bucketed_store_of_several_parts_find_the_newest_rows(spark, odd_dir, settings, monkeypatch):
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", 4000)
+    stored = stream_feature_push_upsert(spark, odd_dir, settings)
+    found = prediction.online_feature_lookup(spark, odd_dir, settings)
+    newest = dict(tuples(stored, "patient_id", "event_timestamp"))
+    times = tuples(found, "patient_id", "feature_timestamp")
+    assert times == [(patient, newest.get(patient)) for patient, _ in times]
+    assert any("bucket=" in path for path in found.inputFiles())
+
+
+@pytest.mark.parametrize(
+    "job, name",
+    [(evaluation.model_assessment_report, "model_assessment"), (evaluation.overfitting_report, "overfitting")],
+)
+def test_evaluation_reports_are_written_as_they_are_returned(spark, odd_dir, settings, job, name):
+    returned = job(spark, odd_dir, settings).toPandas().set_index(["run_id", "model_name"]).sort_index()
+    written = read_csv(f"{settings.output_dir}/reports/{name}.csv").set_index(["run_id", "model_name"]).sort_index()
+    pd.testing.assert_frame_equal(written, returned)
+
+
+def test_the_cleaned_table_agrees_with_its_report(spark, small_dir, settings):
+    report = preparation.cleaning_report(spark, small_dir, settings).first()
+    cleaned = pd.read_parquet(f"{settings.output_dir}/cleaned_answers.parquet")
+    assert len(cleaned) == report.kept_rows and cleaned.bmi.between(report.lower_bound, report.upper_bound).all()
+
+
+def test_scoring_everyone_reports_who_was_skipped(spark, odd_dir, settings):
+    prediction.score_all_patients(spark, odd_dir, settings)
+    is_empty = pd.read_parquet(f"{odd_dir}/online_store.parquet")[list(FEATURES)].isna().all(axis=1)
+    report = pd.read_parquet(f"{settings.output_dir}/reports/scored_patients.parquet")
+    assert report.to_dict("records") == [{"patients": len(is_empty), "skipped": is_empty.sum()}] and is_empty.any()
+
+
+def test_the_point_in_time_set_is_written_in_patient_order(spark, small_dir, settings):
+    with spark_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        retrieval.point_in_time_training_set(spark, small_dir, settings)
+    parts = sorted(Path(settings.output_dir).glob("diagnosis_examples.parquet/part-*"))
+    keys = pd.concat(map(pd.read_parquet, parts))[["patient_id", "diagnosis_id"]].dropna().values.tolist()
+    assert len(parts) > 1 and keys == sorted(keys)
 
 
 def test_a_backfill_replaces_only_its_own_snapshot(spark, odd_dir, settings):
@@ -176,18 +279,34 @@ def test_encoding_and_scaling_save_what_they_learned(spark, odd_dir, settings):
     assert scales.loc["stroke"].tolist() == [0.1, 1]
 
 
-def test_metric_payloads_read_back_as_the_ingested_values(spark, odd_dir):
+def test_metric_payloads_read_back_as_the_last_ingested_value_of_each_name(spark, odd_dir):
     read_back = []
-    for push_id, path, line_count, body in tuples(monitoring.metric_push_payloads(spark, odd_dir)):
+    for push_id, path, line_count, body, _ in tuples(monitoring.metric_push_payloads(spark, odd_dir)):
         labels = dict(zip(path.split("/")[2::2], path.split("/")[3::2], strict=True))
+        for label in [label for label in labels if label.endswith("@base64")]:
+            labels[label.removesuffix("@base64")] = urlsafe_b64decode(labels[label]).decode()
         assert body.count("\n") == line_count
         for name, value in map(str.split, body.splitlines()):
             read_back.append((push_id, labels["job"], labels["site"], labels.get("model", ""), name, float(value)))
     ingested = run_sql(f"from ({BATCH_SQL[monitoring.metric_push_ingest]}) order by push_id, slot", odd_dir)
     expected = ingested.drop_columns(["slot", "pushed_at"]).to_pandas()
+    expected = expected.drop_duplicates(["push_id", "metric_name"], keep="last", ignore_index=True)
     pd.testing.assert_frame_equal(pd.DataFrame(read_back, columns=expected.columns), expected)
 
 
+def test_metric_payloads_hold_nothing_that_a_gateway_refuses(spark, tmp_path):
+    values = [("rows", "1"), ("a b", "2"), ("loss", " -inf"), ("rows", "3"), ("rows", "oops"), ("9", "4"), (None, "5")]
+    entries = [{"metric_name": name, "value_text": text} for name, text in values]
+    pushes = [
+        {"push_id": 1, "job_name": "a/b", "site": "", "model_name": "m 1", "metrics": entries},
+        {"push_id": 2, "job_name": "train", "site": "?" * 60, "metrics": []},
+    ]
+    first, second = tuples(monitoring.metric_push_payloads(spark, write_tables(tmp_path, metric_pushes=pushes)))
+    assert first[1] == "/metrics/job@base64/YS9i/site@base64/=/model@base64/bSAx"
+    assert first[2:] == (2, "loss -Inf\nrows 3.0\n", ["a b", "9"])
+    assert second == (2, "/metrics/job/train/site@base64/" + "Pz8_" * 20, 0, "", [])
+
+
 def test_series_can_be_selected_by_name_and_label(spark, odd_dir):
     selected = monitoring.dashboard_series(spark, odd_dir, selection={"metric_name": "rows", "model_name": ""})
     expected = f"from ({BATCH_SQL[monitoring.dashboard_series]}) where metric_name = 'rows' and model_name = ''"
