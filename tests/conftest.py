@@ -35,6 +35,11 @@ def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
