@@ -47,17 +47,19 @@ _BATCH_MODULES = (
 )
 _STREAM_MODULES = (answers, features, scoring, metrics)
 
-# A job is a function of these modules that takes a session, a data folder and settings.
+# A job is a public function of these modules that takes a session, a data folder and settings.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (*_BATCH_MODULES, *_STREAM_MODULES)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if list(inspect.signature(function).parameters)[:3] == ["spark", "data_dir", "settings"]
+    if not name.startswith("_") and list(inspect.signature(function).parameters)[:3] == ["spark", "data_dir", "settings"]
 }
 
 # Short names for the stages that a scheduler runs.
 STAGES = {
     "all": training.prepare_and_train,
+    "release": training.prepare_train_and_serve,
+    "intake": ingestion.survey_folder_intake,
     "prepare": preparation.prepare_training_data,
     "train": training.train_and_register_models,
     "online-infer": materialization.materialize_and_verify_store,

@@ -7,7 +7,7 @@ classifiers would merge neighboring leaves that favour the same class, which coa
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,21 +22,17 @@ from riskloom.models.ensembles import BoostedTrees, Forest
 from riskloom.models.training_set import TrainingSet, feature_vector
 from riskloom.operators.scaling import Scale
 from riskloom.session import small_table
+from riskloom.settings import STANDARD_PARAMS, Params
 from riskloom.sources import storage
 
-Params = Mapping[str, float]
-
-# The share of the rows, and of the features, that boosting samples.
-BOOSTING_SAMPLE = 0.8
-
 
 @dataclass(frozen=True)
 class Family:
-    """How one kind of model is fitted. ``rows_per_task`` is the least work that is worth a task."""
+    """How one kind of model is fitted. ``rows_per_task`` runs from what is worth a task to what fills one."""
 
     estimator: Callable[[Params, TrainingSet, int], Estimator]
     model_type: type
-    rows_per_task: int
+    rows_per_task: range
     standardized: bool = False
 
 
@@ -44,7 +40,7 @@ def _logistic_regression(params: Params, training: TrainingSet, seed: int) -> Es
     # Spark averages the loss, whereas the inverse penalty c applies to its sum.
     return classifiers.LogisticRegression(
         regParam=1 / (params["c"] * training.size),
-        maxIter=500,
+        maxIter=params["max_iterations"],
         tol=1e-8,
         standardization=False,
         weightCol="weight",
@@ -56,7 +52,7 @@ def _random_forest(params: Params, training: TrainingSet, seed: int) -> Estimato
         numTrees=params["trees"],
         maxDepth=params["max_depth"],
         minInstancesPerNode=params["min_leaf"],
-        featureSubsetStrategy="sqrt",
+        featureSubsetStrategy=str(params["features_per_split"]),
         # Splitting fewer nodes per pass keeps the histograms of concurrent fits small.
         maxMemoryInMB=8,
         weightCol="weight",
@@ -75,17 +71,20 @@ def _boosted_trees(params: Params, training: TrainingSet, seed: int) -> Estimato
         maxIter=params["trees"],
         maxDepth=params["max_depth"],
         stepSize=params["learning_rate"],
-        subsamplingRate=BOOSTING_SAMPLE,
-        featureSubsetStrategy=str(BOOSTING_SAMPLE),
+        subsamplingRate=params["row_share"],
+        featureSubsetStrategy=str(float(params["column_share"])),
         seed=seed,
     )
 
 
 FAMILIES = {
-    "logistic_regression": Family(_logistic_regression, classifiers.LogisticRegressionModel, 50_000, True),
-    "random_forest": Family(_random_forest, regressors.RandomForestRegressionModel, 500),
-    "decision_tree": Family(_decision_tree, regressors.DecisionTreeRegressionModel, 10_000),
-    "boosted_trees": Family(_boosted_trees, classifiers.GBTClassificationModel, 10_000),
+    "logistic_regression": Family(
+        _logistic_regression, classifiers.LogisticRegressionModel, range(50_000, 1_000_000), standardized=True
+    ),
+    # A forest keeps a count per row and tree, about 2 kB per row.
+    "random_forest": Family(_random_forest, regressors.RandomForestRegressionModel, range(2000, 100_000)),
+    "decision_tree": Family(_decision_tree, regressors.DecisionTreeRegressionModel, range(10_000, 1_000_000)),
+    "boosted_trees": Family(_boosted_trees, classifiers.GBTClassificationModel, range(10_000, 1_000_000)),
 }
 
 
@@ -128,9 +127,10 @@ class FittedModel:
 
 
 def fit(family: str, params: Params, training: TrainingSet, seed: int) -> FittedModel:
-    kind = FAMILIES[family]
+    """Fit a model. Parameters that are not given have their ``STANDARD_PARAMS`` value."""
+    kind, params = FAMILIES[family], {**STANDARD_PARAMS[family], **params}
     model = kind.estimator(params, training, seed).fit(training.vectors(kind.rows_per_task, kind.standardized))
-    return FittedModel(family, dict(params), training.features, training.scales if kind.standardized else [], model)
+    return FittedModel(family, params, training.features, training.scales if kind.standardized else [], model)
 
 
 def read_card(spark: SparkSession, path: str) -> dict[str, Any]:

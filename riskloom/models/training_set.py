@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.literals import constant, double_sql, quoted
 from riskloom.operators.scaling import Scale, learn_scales
-from riskloom.operators.splitting import class_sizes
-from riskloom.session import checkpoint
+from riskloom.operators.splitting import class_sizes, stratified_sample
+from riskloom.session import checkpoint, materialize
+from riskloom.settings import DEFAULTS, TrainingSettings
 
 log = logging.getLogger(__name__)
 
 LABEL = "true_class"
 
-_MOST_ROWS_PER_TASK = 1_000_000
+# A growing table first gets up to this many small tasks, then fills them, and only then gets more.
+_TASKS_BEFORE_FILLING_THEM = 8
 
 
 def feature_vector(features: Sequence[str], scales: Sequence[Scale] = ()) -> Column:
@@ -33,9 +35,10 @@ def feature_vector(features: Sequence[str], scales: Sequence[Scale] = ()) -> Col
 class TrainingSet:
     """Rows with finite ``features`` and a ``true_class`` below ``classes``, shared by any number of fits.
 
-    ``identity`` names the columns that tell rows apart. Rows are laid out by it, so that a seeded fit draws
-    the same samples however the table is stored and whichever tasks are retried. ``cores`` is how many
-    cores one fit can expect to have; by default all.
+    Spark ML draws its samples per partition. So rows are laid out by ``identity``, the columns that tell them
+    apart, in a number of partitions that follows from their count alone. A seeded fit then gives the same model
+    on any cluster, however the table is stored and whichever tasks are retried. ``settings.max_fit_rows``
+    bounds the rows that are used.
     """
 
     def __init__(
@@ -43,9 +46,12 @@ class TrainingSet:
         rows: DataFrame,
         features: Sequence[str],
         identity: Sequence[str],
+        settings: TrainingSettings = DEFAULTS.training,
         classes: int = 2,
-        cores: int | None = None,
     ) -> None:
+        if settings.max_fit_rows:
+            share = min(1.0, settings.max_fit_rows / max(1, rows.count()))
+            rows = materialize(stratified_sample(rows, LABEL, identity, share, settings.seed))
         self.features = tuple(features)
         self.classes = classes
         self.class_sizes = class_sizes(rows, LABEL)
@@ -57,7 +63,6 @@ class TrainingSet:
         self.size = sum(self.class_sizes.values())
         self._rows = rows
         self._identity = identity
-        self._cores = cores or rows.sparkSession.sparkContext.defaultParallelism
         self._scales: list[Scale] = []
         self._layouts: dict[tuple[bool, int], DataFrame] = {}
         self._lock = threading.RLock()
@@ -68,10 +73,10 @@ class TrainingSet:
             self._scales = self._scales or learn_scales(self._rows, self.features)
             return self._scales
 
-    def vectors(self, rows_per_task: int, standardized: bool = False) -> DataFrame:
+    def vectors(self, rows_per_task: range, standardized: bool = False) -> DataFrame:
         """``features``, ``label`` and a ``weight`` that gives all classes the same total, stored for reuse."""
-        wanted = min(self._cores, math.ceil(self.size / rows_per_task))
-        layout = standardized, max(wanted, math.ceil(self.size / _MOST_ROWS_PER_TASK))
+        worthwhile = min(_TASKS_BEFORE_FILLING_THEM, math.ceil(self.size / rows_per_task.start))
+        layout = standardized, max(worthwhile, math.ceil(self.size / rows_per_task.stop))
         with self._lock:
             if layout not in self._layouts:
                 self._layouts[layout] = checkpoint(self._lay_out(*layout))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.literals import constant
+from riskloom.functions.literals import constant, quoted
 from riskloom.functions.numeric import is_finite
 from riskloom.functions.risk import at_risk_class
 from riskloom.session import collect_few
@@ -24,6 +25,22 @@ def binary_target(rows: DataFrame, target: str) -> Column:
     return at_risk_class(value).cast("double") if classes > 2 else value
 
 
+def positive_class(rows: DataFrame, target: str) -> Column:
+    """1 for a target that is at risk or, if the table has just two target values, for the larger; else 0."""
+    value = F.col(target)
+    values = [row[0] for row in rows.select(target).where(is_finite(value)).distinct().take(3)]
+    return (value == max(values)).cast("int") if len(values) == 2 else at_risk_class(value)
+
+
+def with_numbers_from_text(rows: DataFrame) -> DataFrame:
+    """Turn each text column that holds nothing but numbers into doubles, as CSV files call for."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    numbers = {name: F.col(quoted(name)).try_cast("double") for name in texts}
+    checks = (F.count(number) == F.count(quoted(name)) for name, number in numbers.items())
+    is_numeric = rows.agg(*checks).first() if texts else ()
+    return rows.withColumns(dict(compress(numbers.items(), is_numeric)))
+
+
 @dataclass(frozen=True)
 class OneHot:
     """For each text column, the categories that get an indicator: all but the first in sorted order."""

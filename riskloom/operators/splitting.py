@@ -1,6 +1,6 @@
 """Stratified splits with exact class counts, which ``sampleBy`` and ``randomSplit`` only approach.
 
-Every row draws a hash of its identity. Two narrow scans find the draws at which each class passes from
+Every row draws a hash of its identity. Narrow scans find the draws at which each class passes from
 one part to the next. A row's part then follows from its own draw, so the table is never shuffled, and
 the split does not depend on the order or the files of its rows.
 """
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import seeded_hash, seeded_uniform
-from riskloom.operators.skew import most_slices
 from riskloom.session import collect_few, small_table
 
 MAX_CLASSES = 100
@@ -60,6 +59,11 @@ def with_folds(rows: DataFrame, label: str, identity: Sequence[str], folds: int,
     return rows.withColumn("fold_no", _part_no(rows, label, identity, seed, "folds", fold_ends))
 
 
+def stratified_sample(rows: DataFrame, label: str, identity: Sequence[str], share: float, seed: int) -> DataFrame:
+    """Of each class, as many whole rows as its ``share`` allows, but at least one."""
+    return rows.where(_part_no(rows, label, identity, seed, "sample", lambda size: [max(1, int(size * share))]) == 0)
+
+
 def with_key_holdout(rows: DataFrame, key: str, every: int = 5) -> DataFrame:
     """Add ``data_split`` by key alone, so that an entity stays on its side as the table grows or repeats it."""
     return rows.withColumn("data_split", F.when(F.col(key) % every == 0, "test").otherwise("train"))
@@ -71,10 +75,12 @@ def _part_no(
     """Each row's part, given the places at which all parts but the last end in a class of a given size."""
     spark = rows.sparkSession
     draw = seeded_hash(seed, purpose, *identity)
-    bucket = F.floor(seeded_uniform(seed, purpose, *identity) * most_slices(spark))
+    # This many buckets keep both the list of their sizes and the one that a task must sort small.
+    buckets = 1 + math.isqrt(sum(class_sizes(rows, label).values()))
+    bucket = F.floor(seeded_uniform(seed, purpose, *identity) * buckets)
     draws = rows.select(F.col(label).cast("bigint").alias("label"), bucket.alias("bucket"), draw.alias("draw"))
 
-    ends = _locate_ends(draws, part_ends)
+    ends = _locate_ends(draws, buckets, part_ends)
     place = F.row_number().over(Window.partitionBy("label", "bucket").orderBy("draw"))
     placed = draws.where(F.col("bucket").isin([end[1] for end in ends])).withColumn("place", place)
     wanted = small_table(spark, ends, "label bigint, bucket bigint, place bigint")
@@ -90,18 +96,18 @@ def _part_no(
     return part
 
 
-def _locate_ends(draws: DataFrame, part_ends: PartEnds) -> list[tuple[int, int, int]]:
+def _locate_ends(draws: DataFrame, buckets: int, part_ends: PartEnds) -> list[tuple[int, int, int]]:
     """Class, bucket and place within the bucket of the last row of each part."""
-    at_most = MAX_CLASSES * most_slices(draws.sparkSession)
+    at_most = MAX_CLASSES * buckets
     sizes = defaultdict(dict)
     for label, bucket, size in sorted(collect_few(draws.groupBy("label", "bucket").count(), at_most, "strata")):
         sizes[label][bucket] = size
 
     ends = []
     for label, bucket_sizes in sizes.items():
-        buckets = list(bucket_sizes)
+        filled = list(bucket_sizes)
         starts = [0, *accumulate(bucket_sizes.values())]
         for place in part_ends(starts[-1]):
             index = bisect_left(starts, place, lo=1) - 1
-            ends.append((label, buckets[index], place - starts[index]))
+            ends.append((label, filled[index], place - starts[index]))
     return ends

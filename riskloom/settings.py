@@ -7,7 +7,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-Grid = Mapping[str, Sequence[float]]
+from riskloom.diabetes import TARGET
+
+Params = Mapping[str, float | str]
+Grid = Mapping[str, Sequence[float | str]]
 
 # The settings tried for each model family. Earlier families win ties between equally good models,
 # and earlier parameters vary slowest when the settings are numbered.
@@ -18,12 +21,13 @@ DEFAULT_GRIDS: Mapping[str, Grid] = {
     "boosted_trees": {"trees": (100,), "max_depth": (4, 6), "learning_rate": (0.05, 0.1)},
 }
 
-# The setting with which a family is fitted when there is no search.
-STANDARD_PARAMS: Mapping[str, Mapping[str, float]] = {
-    "logistic_regression": {"c": 0.1},
-    "random_forest": {"trees": 500, "max_depth": 7, "min_leaf": 10},
+# The setting with which a family is fitted; a search varies only the parameters that its grid names.
+# ``features_per_split`` is "sqrt", "log2", "all", a number of features or a share of them.
+STANDARD_PARAMS: Mapping[str, Params] = {
+    "logistic_regression": {"c": 0.1, "max_iterations": 500},
+    "random_forest": {"trees": 500, "max_depth": 7, "min_leaf": 10, "features_per_split": "sqrt"},
     "decision_tree": {"max_depth": 5, "min_leaf": 2},
-    "boosted_trees": {"trees": 100, "max_depth": 4, "learning_rate": 0.1},
+    "boosted_trees": {"trees": 100, "max_depth": 4, "learning_rate": 0.1, "row_share": 0.8, "column_share": 0.8},
 }
 
 
@@ -35,8 +39,11 @@ class TrainingSettings:
     ``search_budget`` is the most settings tried per family; a larger grid is searched at random.
     ``forest_threshold`` fixes the forest's decision threshold; with ``None`` it is tuned like the others.
     A ``neighbor_recall`` below 1 lets oversampling use the cheaper, approximate neighbor search.
+    ``max_fit_rows`` makes each fit use a seeded, stratified sample of that many rows; by default it uses all.
+    ``target`` is the column that training on encoded inputs predicts. Families without a grid are disabled.
     """
 
+    target: str = TARGET
     test_share: float = 0.2
     validation_share: float = 0.0
     seed: int = 42
@@ -47,7 +54,9 @@ class TrainingSettings:
     forest_threshold: float | None = 0.40
     overfitting_gap: float = 0.1
     parallel_fits: int = 8
+    max_fit_rows: int | None = None
     grids: Mapping[str, Grid] = field(default_factory=lambda: dict(DEFAULT_GRIDS))
+    params: Mapping[str, Params] = field(default_factory=lambda: dict(STANDARD_PARAMS))
 
     def __post_init__(self) -> None:
         unknown = sorted(set(self.grids) - set(DEFAULT_GRIDS))
@@ -55,6 +64,8 @@ class TrainingSettings:
             raise ValueError(f"unknown model families: {unknown}")
         if not (0 < self.test_share < 1 and 0 <= self.validation_share < 1):
             raise ValueError("test_share and validation_share must lie between 0 and 1")
+        if self.max_fit_rows is not None and self.max_fit_rows < 1:
+            raise ValueError("max_fit_rows must be positive")
         if self.folds < 2:
             raise ValueError("cross-validation needs at least two folds")
         if not self.grids or not all(values for grid in self.grids.values() for values in grid.values()):
@@ -130,7 +141,7 @@ def parse_settings(toml_text: str, default_now: datetime = DEFAULTS.now) -> Sett
     try:
         sections = {
             "now": as_utc(values.pop("now", default_now)),
-            "training": TrainingSettings(grids=_enabled_grids(values.pop("models", {})), **training),
+            "training": TrainingSettings(**_grids_and_params(values.pop("models", {})), **training),
             "serving": ServingSettings(**values.pop("serving", {})),
             "store": StoreSettings(**store),
             "streams": StreamSettings(**values.pop("streams", {})),
@@ -140,17 +151,18 @@ def parse_settings(toml_text: str, default_now: datetime = DEFAULTS.now) -> Sett
         raise ValueError(f"invalid settings: {error}") from error
 
 
-def _enabled_grids(sections: Mapping[str, dict]) -> dict[str, Grid]:
-    grids = dict(DEFAULT_GRIDS)
+def _grids_and_params(sections: Mapping[str, dict]) -> dict[str, dict]:
+    grids, params = dict(DEFAULT_GRIDS), dict(STANDARD_PARAMS)
     for family, section in sections.items():
         if family not in grids:
             raise ValueError(f"unknown model family {family!r}")
-        changes = {name: values for name, values in section.items() if name != "enabled"}
-        unknown = sorted(set(changes) - set(grids[family]))
+        searched = {name: tuple(values) for name, values in section.items() if name not in ("enabled", "standard")}
+        params[family] = {**params[family], **section.get("standard", {})}
+        unknown = sorted({*searched, *params[family]} - set(STANDARD_PARAMS[family]))
         if unknown:
             raise ValueError(f"{family} has no parameters {unknown}")
         if section.get("enabled", True):
-            grids[family] = {**grids[family], **{name: tuple(values) for name, values in changes.items()}}
+            grids[family] = {**grids[family], **searched}
         else:
             del grids[family]
-    return grids
+    return {"grids": grids, "params": params}

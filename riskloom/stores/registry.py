@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import moment
@@ -50,6 +50,10 @@ class Registry:
             return self.latest().where(F.col("served_model") == name)
         return self.servable().where((F.col("served_model") == name) & (F.col("model_version") == version))
 
+    def version_of(self, run_id: int) -> Row | None:
+        """The name and version under which a run is registered, if it is."""
+        return self.read().where(F.col("run_id") == run_id).selectExpr("model_name", "int(model_version)").first()
+
     def register(self, entries: DataFrame) -> None:
         """Give each entry the next version of its ``model_name``, in the order of their ``run_id``.
 

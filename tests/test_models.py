@@ -9,9 +9,10 @@ from riskloom.models.scoring import Scorer
 from riskloom.models.training_set import TrainingSet
 from riskloom.plans import experiments, retrieval_sql
 from riskloom.plans.datasets import usable_examples
+from riskloom.settings import TrainingSettings
 from riskloom.sources.workspace import Workspace
 from riskloom.stores.registry import Registry
-from tests.support import best_threshold, pairwise_auc, run_sql, tuples, usable_patients, write_tables
+from tests.support import best_threshold, pairwise_auc, read_csv, run_sql, tuples, usable_patients, write_tables
 
 FEW_TREES = {
     "logistic_regression": {"c": 0.1},
@@ -51,8 +52,24 @@ def test_saved_and_exported_models_give_the_fitted_probabilities(spark, examples
     assert probabilities(estimators.load(spark, str(tmp_path / "model")).with_probability(examples)) == fitted
 
 
-def test_the_top_of_a_deep_tree_is_the_shallow_tree(spark, examples, training, tmp_path):
-    deep, shallow = (estimators.fit("decision_tree", {"max_depth": d, "min_leaf": 2}, training, 1) for d in (6, 3))
+@pytest.mark.parametrize("family", ["random_forest", "boosted_trees"])
+def test_a_seeded_fit_does_not_depend_on_cores_or_storage(spark, large_dir, monkeypatch, family):
+    examples, fitted = usable_examples(Workspace(spark, large_dir)), []
+    for cores in (1, 6):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        training = TrainingSet(examples.repartition(cores), FEATURES, ["patient_id"])
+        fitted.append(probabilities(estimators.fit(family, FEW_TREES[family], training, 1).with_probability(examples)))
+    assert fitted[0] == pytest.approx(fitted[1], abs=1e-9)
+
+
+def test_a_bounded_fit_keeps_the_class_shares(examples, training):
+    bounded = TrainingSet(examples, FEATURES, ["patient_id"], TrainingSettings(max_fit_rows=100))
+    assert bounded.class_sizes == {label: size * 100 // training.size for label, size in training.class_sizes.items()}
+
+
+@pytest.mark.parametrize("family", ["decision_tree", "random_forest"])
+def test_the_top_of_deep_trees_is_the_shallow_trees(spark, examples, training, tmp_path, family):
+    deep, shallow = (estimators.fit(family, {"max_depth": depth, "min_leaf": 2}, training, 1) for depth in (6, 3))
     top = exported_scorer(spark, deep, tmp_path / "model").with_probability(examples.selectExpr(*AS_SERVED), 3)
     assert probabilities(top) == pytest.approx(probabilities(shallow.with_probability(examples)), abs=1e-12)
 
@@ -131,8 +148,10 @@ def test_coefficients_are_the_optimum_that_newtons_method_finds(request, spark,
     assert [row.odds_ratio for row in rows] == pytest.approx([np.exp(row.coefficient) for row in rows])
 
 
-def test_three_classes_are_predicted_with_tuned_thresholds(spark, sample_dir):
-    scored = experiments.three_class_risk_model(spark, sample_dir).toPandas()
+def test_three_classes_are_predicted_with_tuned_thresholds(spark, sample_dir, settings):
+    scored = experiments.three_class_risk_model(spark, sample_dir, settings).toPandas()
+    saved_at = f"{settings.output_dir}/experiments/three_classes"
+    assert estimators.load(spark, saved_at).spark_model.numClasses == 3
     shares, is_test = np.stack(scored.class_probs), (scored.data_split == "test").to_numpy()
     truth = scored.true_class[is_test]
     assert shares.sum(axis=1) == pytest.approx(1)
@@ -140,24 +159,28 @@ def test_three_classes_are_predicted_with_tuned_thresholds(spark, sample_dir):
     for k in (1, 2):
         threshold = best_threshold(truth == k, shares[is_test, k], stride=5, least_precision=0.15)
         assert set(scored[f"threshold_{k}"]) == {threshold}
+        assert estimators.read_card(spark, saved_at)["thresholds"][str(k)] == threshold
         shares[shares[:, k] >= threshold, k] /= threshold
     assert list(scored.prediction) == list(shares.argmax(axis=1))
 
 
-def test_training_from_the_history_uses_the_features_of_the_time(spark, sample_dir):
+def test_training_from_the_history_uses_the_features_of_the_time(spark, sample_dir, settings):
     matched = run_sql(retrieval_sql.POINT_IN_TIME_SET_SQL, sample_dir).to_pandas().dropna()
-    scored = experiments.train_on_point_in_time_set(spark, sample_dir).toPandas()
+    scored = experiments.train_on_point_in_time_set(spark, sample_dir, settings).toPandas()
+    assert len(estimators.load(spark, f"{settings.output_dir}/experiments/point_in_time").scales) == len(FEATURES)
     assert dict(zip(scored.diagnosis_id, scored.write_id)) == dict(zip(matched.diagnosis_id, matched.write_id))
     assert (scored.groupby("patient_id").data_split.nunique() == 1).all()
     test = scored[scored.data_split == "test"]
     assert pairwise_auc(test.true_class, test.probability) >= 0.74
 
 
-def test_known_risk_factors_lead_the_importances(spark, sample_dir):
+def test_known_risk_factors_lead_the_importances(spark, sample_dir, settings):
     known = ["genhlth", "bmi", "age", "highbp", "highchol", "healthriskscore", "age_metabolic_risk"]
-    report = experiments.feature_importance_report(spark, sample_dir).toPandas().sort_values("rank_no")
+    report = experiments.feature_importance_report(spark, sample_dir, settings).toPandas().sort_values("rank_no")
     assert set(report.model_name) == {"random_forest", "decision_tree", "boosted_trees"}
-    for _, ranked in report.groupby("model_name"):
+    for family, ranked in report.groupby("model_name"):
+        written = read_csv(f"{settings.output_dir}/experiments/feature_importance.csv/model_name={family}")
+        assert list(written.sort_values("rank_no").feature) == list(ranked.feature)
         assert sorted(ranked.feature) == sorted(FEATURES)
         assert ranked.importance.is_monotonic_decreasing and ranked.importance.sum() == pytest.approx(1)
         assert ranked.feature.iloc[0] in known and ranked.importance[ranked.feature.isin(known)].sum() > 0.4
