@@ -8,35 +8,48 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PORTION_BYTES = 2**20
+BATCH_BYTES = 2**23
+
+_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless it has chosen a limit of its own.
+
+    Spark's default suits narrow rows. A batch of texts is held several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_OPTION, None) is None:
+        spark.conf.set(_BATCH_OPTION, BATCH_BYTES)
+
+
 def even_slices(sizes: np.ndarray, total: int) -> Iterator[slice]:
     """Runs of consecutive items whose sizes, without that of a run's first item, add up to under ``total``."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // total)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]) if stop > start)
 
 
-def portions(values: pa.Array, size: int = PORTION_BYTES) -> Iterator[pa.Array]:
-    """Texts or lists, about ``size`` bytes or entries at a time. No value is ever cut."""
+def portions(values: pa.Array) -> Iterator[pa.Array]:
+    """Texts or lists, about ``PORTION_BYTES`` bytes or entries at a time. No value is ever cut."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    return (values[part] for part in even_slices(sizes.fill_null(0).to_numpy(), size))
+    return (values[part] for part in even_slices(sizes.fill_null(0).to_numpy(), PORTION_BYTES))
 
 
-def portion_udf(prepare: Callable[[], ArrayFunction], ddl: str, size: int = PORTION_BYTES) -> Callable[..., Column]:
+def portion_udf(prepare: Callable[[], ArrayFunction], ddl: str) -> Callable[..., Column]:
     """A column function that works a portion at a time. ``prepare`` runs once per task and returns the work."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = None
         for batch in batches:
             work = work or prepare()
-            yield from map(work, portions(batch, size))
+            yield from map(work, portions(batch))
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, ddl)
 
 

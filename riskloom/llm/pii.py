@@ -66,11 +66,7 @@ class PiiModel:
 
     def redact(self, docs: DataFrame, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
         """Replace each span by its kind, as in ``[EMAIL]``; overlapping ones by the first. Null stays null."""
-        found = docs.select(F.struct("*").alias("row"), self._spans(docs[text], threshold).alias("spans"))
-        original = found["row"][text]
-        # Only texts that have spans travel to Python a second time.
-        masked = F.arrow_udf(_mask, "string")(F.when(F.size("spans") > 0, original), "spans")
-        return found.select(found["row"].withField(text, F.coalesce(masked, original)).alias("row")).select("row.*")
+        return docs.withColumn(text, _masked(docs[text], self._spans(docs[text], threshold)))
 
     def _spans(self, text: Column, threshold: float) -> Column:
         weights = constant(self.weights.tolist(), "array<array<double>>")
@@ -155,13 +151,18 @@ def _propose(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.struct([*numbers, ("value", pa.string()), ("before", pa.string())])))
 
 
-def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def masked(text: str | None, own_spans: list[dict]) -> str | None:
-        parts, done = [], 0
-        for span in sorted(own_spans, key=lambda span: (span["start"], -span["end"])):
-            if span["start"] >= done:
-                parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-            done = max(done, span["end"])
-        return text and "".join(parts) + text[done:]
+def _masked(text: Column, spans: Column) -> Column:
+    """Spans are taken from the left, the longer first. ``rest`` is the text from offset ``done`` on."""
 
-    return pa.array(list(map(masked, texts.to_pylist(), spans.to_pylist())), pa.string())
+    def state(head: Column, rest: Column, done: Column) -> Column:
+        return F.struct(head.alias("head"), rest.alias("rest"), done.alias("done"))
+
+    def mask(so_far: Column, span: Column) -> Column:
+        head, rest, done = so_far["head"], so_far["rest"], so_far["done"]
+        marked = F.concat(head, F.left(rest, span["start"] - done), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        end = F.greatest(done, span["end"])
+        return state(F.when(span["start"] >= done, marked).otherwise(head), F.substr(rest, end - done + 1), end)
+
+    keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
+    start = state(F.lit(""), text, F.lit(0))
+    return F.aggregate(F.sort_array(keyed)["span"], start, mask, lambda last: F.concat(last["head"], last["rest"]))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import lists, portions
+from riskloom.llm.arrays import lists, portions, use_small_batches
 from riskloom.llm.tokens import Tokens
 
 ROWS = 2**14
@@ -32,6 +32,7 @@ def learn_word_vectors(
 
     Letter case and runs of punctuation are kept apart as tokens of their own. Rows that no word has are zero.
     """
+    use_small_batches(docs.sparkSession)
     count = partial(_context_sums, rows=rows, dimensions=dimensions)
     parts = docs.select(docs[text]).mapInArrow(count, "row bigint, uses bigint, context array<bigint>")
     context = F.expr(f"array({', '.join(f'sum(context[{axis}])' for axis in range(dimensions))}) as context")
