@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from riskloom.llm import vocabularies
 from riskloom.llm.arrays import borders_of, owners_and_places
 from riskloom.llm.byte_bpe import ByteBpe
+from riskloom.llm.sieve import Sieve
 
 SEQUENCE_LENGTH = 1024
 GROUP_BYTES = 2**23
 VOCABULARY = "byte_bpe_50k.json"
 
+_COPIES_PER_RUN = 10_000
 _ID_TYPE = np.dtype("<u4")
 _PIECE_DDL = (
     "id bigint, start bigint, length bigint, token_ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -52,7 +54,8 @@ def pack_documents(
     rows = docs.select(docs[key].cast("bigint").alias("id"), docs[text].alias("text"))
     # Each row counts a few bytes more than its text, so that a group of empty texts is bounded too.
     total_bytes = rows.select(F.zeroifnull(F.sum(F.zeroifnull(F.octet_length("text")) + 64))).first()[0]
-    group = F.pmod(F.xxhash64(F.lit(seed), "id", "text"), F.lit(max(1, math.ceil(total_bytes / group_bytes))))
+    groups = max(1, math.ceil(total_bytes / group_bytes))
+    group = F.pmod(F.xxhash64(F.lit(seed), "id", "text", "copy"), F.lit(groups))
     vocabulary = vocabularies.ship(docs.sparkSession, vocabulary_path, VOCABULARY)
     tokenizer = None
 
@@ -63,7 +66,7 @@ def pack_documents(
         tokens = tokenizer.encode(members["text"].combine_chunks())
         return _pack_group(group_key[0].as_py(), members["id"], tokens, sequence_length, end_id)
 
-    pieces = rows.withColumn("group", group).groupBy("group").applyInArrow(pack, _PIECE_DDL)
+    pieces = _with_copy_numbers(rows).withColumn("group", group).groupBy("group").applyInArrow(pack, _PIECE_DDL)
     return pieces.withColumnRenamed("id", key)
 
 
@@ -102,6 +105,17 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which tells repeated rows apart, so that even they are dealt to different groups."""
+    repeated = Sieve(rows.groupBy("id").count().where("count > 1").select("id"))
+    counted = repeated.caught(rows, "id").groupBy("id", "text").agg(F.count("*").alias("copies"))
+    runs = counted.selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_PER_RUN})) as first")
+    numbered = runs.repartition("text", "first").selectExpr(
+        "id", "text", f"explode(sequence(first, least(first + {_COPIES_PER_RUN}, copies) - 1))"
+    )
+    return repeated.passed(rows, "id").selectExpr("id", "text", "0L as copy").union(numbered)
+
+
 def _pack_group(group: int, ids: pa.ChunkedArray, tokens: pa.ListArray, capacity: int, end_id: int) -> pa.Table:
     borders = tokens.offsets.to_numpy().astype(np.int64)
     stream = np.insert(tokens.values.to_numpy(), borders[1:], end_id).astype(_ID_TYPE, copy=False)

@@ -26,15 +26,15 @@ class Sieve:
 
     def caught(self, rows: DataFrame, *key: Column | str) -> DataFrame:
         """The rows whose key may be in the sieve. The key's types must be those that it was built from."""
-        return self._tested(rows, key).where("hit").select("row.*")
+        return self._tested(rows, key, "inner").where("hit").select("row.*")
 
     def passed(self, rows: DataFrame, *key: Column | str) -> DataFrame:
         """All other rows: their key is certainly not in the sieve."""
-        return self._tested(rows, key).where("not hit").select("row.*")
+        return self._tested(rows, key, "left").where("not hit").select("row.*")
 
-    def _tested(self, rows: DataFrame, key: tuple[Column | str, ...]) -> DataFrame:
+    def _tested(self, rows: DataFrame, key: tuple[Column | str, ...], how: str) -> DataFrame:
         slots = rows.select(F.struct("*").alias("row"), *self._slot(F.xxhash64(*key)))
-        joined = slots.join(F.broadcast(self._bits), "place", "left")
+        joined = slots.join(F.broadcast(self._bits), "place", how)
         return joined.selectExpr("row", "coalesce(bits & bit, 0) != 0 as hit")
 
     def _slot(self, key_hash: Column) -> tuple[Column, Column]:

@@ -77,6 +77,12 @@ def test_the_packing_does_not_depend_on_the_layout_of_the_table(spark):
     assert tuples(one) == tuples(other)
 
 
+def test_even_identical_rows_are_spread_over_the_groups(spark):
+    pieces = pack_documents(documents(spark, [(None, "same")] * 25_000), group_bytes=200_000)
+    sizes = [size for _, size in tuples(pieces.selectExpr("sequence_id >> 32 as group").groupBy("group").count())]
+    assert sum(sizes) == 25_000 and max(sizes) < 4000
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def packed(*ids):
         return np.array(ids, "<u4").tobytes()
