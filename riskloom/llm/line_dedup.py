@@ -100,9 +100,8 @@ def _with_possible_partners(index: DataFrame, rows: DataFrame, content: Column)
     variety = segments.groupBy("segment").agg((F.min(line_hash) < F.max(line_hash)).alias("shared"))
     shared = materialize(variety.where("shared").select("segment"))
 
-    earliest = Sieve(shared).caught(segments, "segment").groupBy("segment", "digest").agg(F.min("place").alias("place"))
-    confirmed = salted_join(materialize(earliest), shared, ["segment"], ["digest"], "semi")
-    wanted = materialize(confirmed.select("place").distinct())
+    confirmed = salted_join(Sieve(shared).caught(segments, "segment"), shared, ["segment"], ["place"], "semi")
+    wanted = materialize(confirmed.groupBy("digest").agg(F.min("place").alias("place")).drop("digest"))
     holders = Sieve(wanted.select("place.version")).caught(rows, "version")
     lines = _lines(holders, content).select("place", "line").distinct()
     return materialize(lines.join(wanted, "place", "semi"))

@@ -22,7 +22,8 @@ class Sieve:
     def __init__(self, keys: DataFrame, words: int = WORDS) -> None:
         self._words = words
         place, bit = self._slot(F.xxhash64("*"))
-        self._bits = materialize(keys.select(place, bit).groupBy("place").agg(F.bit_or("bit").alias("bits")))
+        bits = keys.select(place, bit).groupBy("place").agg(F.bit_or("bit").alias("bits"))
+        self._bits = materialize(bits.repartition(1))
 
     def caught(self, rows: DataFrame, *key: Column | str) -> DataFrame:
         """The rows whose key may be in the sieve. The key's types must be those that it was built from."""
