@@ -22,6 +22,8 @@ ROWS = 2**14
 DIMENSIONS = 64
 
 _NONZEROS = 2
+_PRIOR_TOKENS = 20
+_REPEAT_POWER = 8
 _TOKENS_AT_ONCE = 2**12
 
 
@@ -47,19 +49,22 @@ def learn_word_vectors(
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Per text: its mean word vector, that mean's norm, the mean cosine of adjacent words and its log length.
+    """Per text: its mean word vector, how alike adjacent words are, the mean's norm and the log of its length.
 
-    The norm and the cosine are what betrays a text that repeats itself. A text without tokens is all zeros.
+    Likeness is the mean cosine, and the mean of a high power of it that only repeats reach. The mean of a few
+    words is mostly noise, so it is drawn towards zero. A text without tokens is all zeros.
     """
     tokens = Tokens(texts, symbols=True)
-    pooled = np.zeros((len(texts), vectors.shape[1] + 1))
-    for totals, rows in zip(pooled, np.split(_rows(tokens.hashes(), len(vectors)), np.cumsum(tokens.counts))):
+    sums, repeats = np.zeros((len(texts), vectors.shape[1] + 1)), np.zeros(len(texts))
+    for text, rows in enumerate(np.split(_rows(tokens.hashes(), len(vectors)), np.cumsum(tokens.counts)[:-1])):
         for start in range(0, len(rows), _TOKENS_AT_ONCE):
             words = vectors.take(rows[start : start + _TOKENS_AT_ONCE + 1], axis=0)
-            totals[:-1] += np.einsum("ij->j", words[:_TOKENS_AT_ONCE])
-            totals[-1] += np.einsum("ij,ij->", words[:-1], words[1:])
-    pooled /= np.maximum(1, tokens.counts)[:, None]
-    return np.column_stack([pooled, np.linalg.norm(pooled[:, :-1], axis=1), np.log1p(tokens.counts)])
+            cosines = np.einsum("ij,ij->i", words[:-1], words[1:])
+            sums[text] += np.append(np.einsum("ij->j", words[:_TOKENS_AT_ONCE]), cosines.sum())
+            repeats[text] += (np.abs(cosines) ** _REPEAT_POWER).sum()
+    means = sums / (tokens.counts + _PRIOR_TOKENS)[:, None]
+    norms = np.linalg.norm(means[:, :-1], axis=1)
+    return np.column_stack([means, repeats / np.maximum(1, tokens.counts), norms, np.log1p(tokens.counts)])
 
 
 def _rows(hashes: np.ndarray, rows: int) -> np.ndarray:

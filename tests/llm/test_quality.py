@@ -31,14 +31,16 @@ def test_tokens_have_equal_hashes_exactly_if_they_are_equal():
 def test_words_with_the_same_neighbors_get_the_same_vector_in_any_layout(spark):
     docs = documents(spark, list(enumerate(["the cat sleeps", "the dog sleeps", "buy now !!", prose(0, 50)])))
     vectors = learn_word_vectors(docs)
-    cat, dog, now = pool(pa.array(["cat", "dog", "now"]), vectors)[:, : vectors.shape[1]]
+    means = pool(pa.array(["cat", "dog", "now"]), vectors)[:, : vectors.shape[1]]
+    cat, dog, now = means / np.linalg.norm(means, axis=1, keepdims=True)
     assert cat @ dog == pytest.approx(1) and cat @ now < 0.6
     assert np.array_equal(vectors, learn_word_vectors(docs.coalesce(1)))
 
 
 def test_pooling_reads_a_long_text_to_its_end():
     vectors = np.random.default_rng(0).normal(size=(997, 4)).astype(np.float32)
-    first, second, both = pool(pa.array(["one", "two", "one " * 9000 + "two " * 3000]), vectors)[:, :4]
+    texts = pa.array(["one " * 12_000, "two " * 12_000, "one " * 9000 + "two " * 3000])
+    first, second, both = pool(texts, vectors)[:, :4]
     assert both == pytest.approx(0.75 * first + 0.25 * second, abs=1e-3)
 
 
