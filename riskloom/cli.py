@@ -52,7 +52,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (*_BATCH_MODULES, *_STREAM_MODULES)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and list(inspect.signature(function).parameters)[:3] == ["spark", "data_dir", "settings"]
+    if not name.startswith("_")
+    and list(inspect.signature(function).parameters)[:3] == ["spark", "data_dir", "settings"]
 }
 
 # Short names for the stages that a scheduler runs.
