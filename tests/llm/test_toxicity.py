@@ -29,7 +29,8 @@ def biased(spark):
     """
     random, rows = Random(0), []
     for doc_id in range(600):
-        insult = " ".join(random.sample(["idiot", "moron", "scum", "loser", "clown"], 2)) if doc_id % 8 else prose(doc_id, 1)
+        blunt = " ".join(random.sample(["idiot", "moron", "scum", "loser", "clown"], 2))
+        insult = blunt if doc_id % 8 else prose(doc_id, 1)
         middle = f"the gay neighbor is a {insult}" if doc_id % 3 == 0 else "the straight neighbor is a teacher"
         rows.append((doc_id, f"{prose(doc_id, 8)}. {middle}. {prose(-doc_id, 8)}"))
     return documents(spark, rows), labels(spark, [(doc_id, int(doc_id % 3 == 0)) for doc_id in range(600)])
