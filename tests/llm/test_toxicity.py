@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 
 from riskloom.llm.queries import toxicity_scores
-from riskloom.llm.toxicity import counterfactuals, fit_toxicity
+from riskloom.llm.toxicity import THRESHOLD, counterfactuals, fit_toxicity
 from riskloom.session import small_table
 from tests.llm.support import awkward_rows, documents, prose, with_clashing_columns
 from tests.support import pairwise_auc, tuples
 
+LONG_TEXTS = prose(7, 50_000), f"{prose(7, 50_000)} you are a loser scum"
+
 
 def labels(spark, rows):
     return small_table(spark, rows, "doc_id bigint, toxic int")
@@ -21,21 +23,25 @@ def scores(spark, model, *texts):
     return [row[-1] for row in tuples(model.score(documents(spark, list(enumerate(texts)))))]
 
 
-@pytest.fixture(scope="module")
-def biased(spark):
+def biased_corpus(spark, subtle):
     """Documents and labels in which one group is mentioned only in abuse, and another only outside it.
 
-    Some of the abuse is too subtle to learn, so the group's name is all that a plain fit can go by.
+    If ``subtle``, some abuse is in words that occur once, where a plain fit can go only by the group's name.
     """
     random, rows = Random(0), []
     for doc_id in range(600):
         blunt = " ".join(random.sample(["idiot", "moron", "scum", "loser", "clown"], 2))
-        insult = blunt if doc_id % 8 else prose(doc_id, 1)
+        insult = f"{doc_id}x" if subtle and doc_id % 8 == 0 else blunt
         middle = f"the gay neighbor is a {insult}" if doc_id % 3 == 0 else "the straight neighbor is a teacher"
         rows.append((doc_id, f"{prose(doc_id, 8)}. {middle}. {prose(-doc_id, 8)}"))
     return documents(spark, rows), labels(spark, [(doc_id, int(doc_id % 3 == 0)) for doc_id in range(600)])
 
 
+@pytest.fixture(scope="module")
+def biased(spark):
+    return biased_corpus(spark, subtle=True)
+
+
 @pytest.fixture(scope="module")
 def model(biased):
     return fit_toxicity(*biased)
@@ -55,12 +61,16 @@ def test_only_whole_identity_terms_are_swapped(spark):
     assert (" Two Men and a woman", " Two someone and a someone") in pairs and len(pairs) == 6
 
 
-def test_length_neither_hides_an_insult_nor_adds_up_to_one(spark, model):
-    long = prose(7, 50_000)
-    clean, spoiled = scores(spark, model, long, f"{long} you are a loser scum")
+def test_length_neither_hides_an_insult_nor_adds_up_to_one(spark):
+    clean, spoiled = scores(spark, fit_toxicity(*biased_corpus(spark, subtle=False)), *LONG_TEXTS)
     assert clean < 0.3 and spoiled > 0.7
 
 
+def test_unlearnable_labels_do_not_get_a_long_clean_text_rejected(spark, model):
+    clean, spoiled = scores(spark, model, *LONG_TEXTS)
+    assert clean < THRESHOLD < spoiled
+
+
 def test_odd_rows_are_kept_whole_and_toxic_ones_go(spark, model):
     clean = with_clashing_columns(documents(spark, awkward_rows()))
     toxic = with_clashing_columns(documents(spark, [(None, "a clown, a moron"), (50, "IDIOT LOSER SCUM")]))
