@@ -8,6 +8,7 @@ A component of any size stays spread over the tasks, because edges are dealt out
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,11 +31,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the same two columns, without nulls and in any direction. Every step is stored in the shared
     folder, so a lost executor costs one step at most.
     """
-    forest = _contract(edges)
+    forest = materialize(edges)
+    # The more edges a task sees, the more it contracts. So there are only as many as cores and memory call for.
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(forest.count() / _EDGES_AT_ONCE))
+    forest = _contract(forest, tasks)
     while not _only_stars(forest):
         above = forest.groupBy("node").agg(F.min("parent").alias("above")).withColumnRenamed("node", "parent")
-        moved = salted_join(forest, materialize(above), ["parent"], ["node"])
-        forest = _contract(moved.select("node", F.coalesce("above", "parent").alias("parent")))
+        moved = salted_join(forest, above, ["parent"], ["node"])
+        forest = _contract(moved.select("node", F.coalesce("above", "parent").alias("parent")), tasks)
     return forest
 
 
@@ -52,12 +56,13 @@ def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[is_child], "parent": nodes[root[is_child]]})
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, tasks: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches, "node", _EDGES_AT_ONCE):
             yield stars(part["node"].to_numpy(), part["parent"].to_numpy())
 
-    return materialize(edges.repartition("node").sortWithinPartitions("node").mapInArrow(contract, EDGE_DDL))
+    by_node = edges.repartition("node").coalesce(tasks).sortWithinPartitions("node")
+    return materialize(by_node.mapInArrow(contract, EDGE_DDL))
 
 
 def _only_stars(forest: DataFrame) -> bool:

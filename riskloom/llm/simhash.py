@@ -92,7 +92,7 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.col("id").isNull(), "id", "version")).alias("first")
     crowded = materialize(members.groupBy("component").agg(first, F.count("*").alias("size")).where("size > 1"))
     linked = materialize(salted_join(members, crowded, ["component"], ["id"], "inner"))
-    losers = materialize(linked.where("version != first.version").select("id", "version").distinct())
+    losers = linked.where("version != first.version").select("id", "version").distinct()
 
     versions = rows.select("row", "id", _version())
     suspects = Sieve(linked.select("version"))
@@ -105,7 +105,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, til
     """Edges that connect exactly those values of ``fingerprint`` that chains of near pairs connect."""
     if not 0 <= max_distance <= 7:
         raise ValueError(f"max_distance must lie between 0 and 7, not at {max_distance}")
-    visits = _visits(materialize(fingerprints.select("fingerprint").distinct()), max_distance // 2)
+    visits = _visits(fingerprints.select("fingerprint").distinct(), max_distance // 2)
     tiles = _in_tiles(visits, tile_side).repartition("tile").sortWithinPartitions("tile")
     return tiles.mapInArrow(partial(_compare, max_distance=max_distance), EDGE_DDL)
 
