@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.functions.literals import quoted
 from riskloom.functions.numeric import nan_to_null
+from riskloom.operators.ordering import running_totals
 from riskloom.session import materialize
 from riskloom.sources import storage
 
@@ -18,6 +19,9 @@ ROW_NO = "row_no"
 # monotonically_increasing_id counts the rows of a task in its low 33 bits.
 _ROWS_PER_TASK = 2**33
 
+# Leaves room for a task that counts through thousands of splits, and still numbers two petabytes.
+_NUMBERS_PER_BYTE = 2**12
+
 
 def is_csv(path: str) -> bool:
     return path.endswith((".csv", ".csv.gz"))
@@ -104,14 +108,19 @@ def _read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame
         for name in spark.read.csv(path, **options).columns
     ]
     rows = spark.read.csv(path, StructType(fields), **options)
-    return _number_in_file_order(rows) if ROW_NO in declared.names and ROW_NO not in rows.columns else rows
+    return _number_in_file_order(rows, path) if ROW_NO in declared.names and ROW_NO not in rows.columns else rows
+
 
+def _number_in_file_order(rows: DataFrame, path: str) -> DataFrame:
+    """Add a row number, with gaps, that rises through each file and from file to file by name.
 
-def _number_in_file_order(rows: DataFrame) -> DataFrame:
-    """Add a row number, with gaps, that rises through each file and from file to file by name."""
-    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_block")
-    # One row per input split: a list that Spark already holds in memory to plan the scan.
-    blocks = rows.select(block).distinct().withColumn("_block_no", F.rank().over(Window.orderBy("_block")))
-    placed = rows.select("*", block, (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_place"))
-    row_no = F.col("_block_no").cast("bigint") * _ROWS_PER_TASK + F.col("_place")
-    return placed.join(materialize(blocks), "_block").select(row_no.alias(ROW_NO), *map(quoted, rows.columns))
+    A split's numbers start from the place of its first byte among all files. Their sizes tell that, so no file
+    is read for it.
+    """
+    listing = rows.sparkSession.read.format("binaryFile").load(path)
+    ranges = listing.selectExpr("_metadata.file_path", f"length * {_NUMBERS_PER_BYTE} + {_ROWS_PER_TASK} as numbers")
+    by_name = materialize(ranges.orderBy("file_path").withColumn("file_no", F.monotonically_increasing_id()))
+    starts = running_totals(by_name, "file_no", ["numbers"]).selectExpr("file_path _file", "numbers_before _start")
+    place = f"_metadata.file_block_start * {_NUMBERS_PER_BYTE} + monotonically_increasing_id() % {_ROWS_PER_TASK}"
+    placed = rows.selectExpr("*", "_metadata.file_path as _file", f"{place} as _place").join(starts, "_file")
+    return placed.selectExpr(f"_start + _place as {ROW_NO}", *map(quoted, rows.columns))
