@@ -1,8 +1,8 @@
 """Apply registered models (see ``export``) to rows that each name the model they want.
 
-A forest has too many branches for one Spark expression, so trees are walked in NumPy, an Arrow batch at
-a time. The models are broadcast if they are small enough: all of them, or else those that the rows ask for.
-Failing that, they reach their rows through a shuffle.
+A few linear models are one Spark expression. A forest has too many branches for that, so trees, and any models
+served beside them, are applied in NumPy, an Arrow batch at a time. The models are broadcast if they are small
+enough: all of them, or else those that the rows ask for. Failing that, they reach their rows through a shuffle.
 """
 
 from __future__ import annotations
@@ -15,16 +15,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from riskloom.functions.literals import quoted
+from riskloom.functions.literals import double_sql, quoted
 from riskloom.session import materialize
 
 # Terms and nodes of all models together; about 100 MB.
 MAX_BROADCAST_PARAMETERS = 2_000_000
 
+# A longer expression would compile to a method that the JVM declines to optimize.
+_MAX_INLINE_TERMS = 64
+
 _ROWS_PER_GROUP = 250_000
 _STEPS_AT_ONCE = 2**15
 _MODEL_KEY = "concat(served_version, ':', served_model) as _model"
@@ -55,6 +58,8 @@ class Scorer:
             shipped = self._broadcast_if_small(self._models.join(keyed.select("_model").distinct(), "_model"))
         if shipped is None:
             return self._apply_shuffled(keyed, max_depth).drop("_model", "_group")
+        if _fit_one_expression(shipped.value):
+            return keyed.withColumn("probability", _linear_probability(shipped.value, self._features)).drop("_model")
         return self._apply_broadcast(keyed, shipped, max_depth).drop("_model")
 
     def _broadcast_if_small(self, models: DataFrame) -> Broadcast | None:
@@ -99,6 +104,26 @@ class Scorer:
         return paired.applyInArrow(score_group, StructType([*dealt.schema, StructField("probability", DoubleType())]))
 
 
+def _fit_one_expression(models: pa.Table) -> bool:
+    all_linear = set(models["model_kind"].to_pylist()) <= {"linear"}
+    return all_linear and len(models) + len(pc.list_flatten(models["terms"])) <= _MAX_INLINE_TERMS
+
+
+def _linear_probability(models: pa.Table, features: list[str]) -> Column:
+    """What ``predictor`` gives for the linear model that a row names, without leaving the JVM."""
+    probability = F.lit(None).cast("double")
+    for name, intercept, terms in zip(models["_model"], models["intercept"], models["terms"]):
+        parts = ["0d"]
+        for place, term in zip(_feature_places(terms.values, features), terms.as_py()):
+            value = f"double({quoted(features[place])})"
+            weight, centre, spread = (double_sql(term[field]) for field in ("weight", "centre", "spread"))
+            parts.append(f"if(abs({value}) < double('inf'), {weight} * ({value} - {centre}) / {spread}, 0d)")
+        margin = f"{double_sql(intercept.as_py())} + ({' + '.join(parts)})"
+        logistic = F.expr(f"1 / (1 + exp(least(700d, -({margin}))))")
+        probability = F.when(F.col("_model") == name.as_py(), logistic).otherwise(probability)
+    return probability
+
+
 def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     """Feature columns as a matrix of doubles in which null is NaN."""
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns], axis=1, dtype=float)

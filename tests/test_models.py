@@ -12,7 +12,16 @@ from riskloom.plans.datasets import usable_examples
 from riskloom.settings import TrainingSettings
 from riskloom.sources.workspace import Workspace
 from riskloom.stores.registry import Registry
-from tests.support import best_threshold, pairwise_auc, read_csv, run_sql, tuples, usable_patients, write_tables
+from tests.support import (
+    assert_same_table,
+    best_threshold,
+    pairwise_auc,
+    read_csv,
+    run_sql,
+    tuples,
+    usable_patients,
+    write_tables,
+)
 
 FEW_TREES = {
     "logistic_regression": {"c": 0.1},
@@ -87,6 +96,22 @@ def test_a_registry_too_large_to_broadcast_scores_the_same(spark, odd_dir, capsy
     assert tuples(scored) == tuples(Scorer(models, FEATURES).with_probability(rows))
 
 
+def test_a_linear_model_scores_in_the_jvm_as_it_does_beside_trees(spark, odd_dir, capsys):
+    workspace = Workspace(spark, odd_dir)
+    registry = Registry(workspace)
+    rows = workspace.read("online_store").selectExpr(
+        "* except (bmi)",
+        "explode(cast(array('31.5', '1e30', '-1e30', 'inf', '-inf', 'nan', null) as array<float>)) as bmi",
+    )
+    wanted = "stack(2, 'diabetes_logistic_regression', 3, null, null) as (served_model, served_version)"
+    rows = rows.selectExpr("*", wanted)
+    alone = Scorer(registry.find("diabetes_logistic_regression", "3"), FEATURES).with_probability(rows)
+    alone.explain()
+    assert "Python" not in capsys.readouterr().out
+    assert 2 * alone.where("probability between 0 and 1").count() == rows.count() > 0
+    assert_same_table(alone.toArrow(), Scorer(registry.servable(), FEATURES).with_probability(rows).toArrow())
+
+
 @pytest.mark.parametrize(
     "job, family, least_auc, least_recall",
     [
