@@ -17,6 +17,7 @@ from riskloom.functions.literals import quoted
 from riskloom.functions.times import epoch_micros, moment
 from riskloom.operators import skew
 from riskloom.operators.ordering import SLICE, with_slices
+from riskloom.session import materialize
 from riskloom.specs import FeatureService, FeatureView
 
 FEATURE_TIME = "feature_timestamp"
@@ -26,6 +27,31 @@ _STRETCH = ("_key", SLICE, "_salt")
 # Doubles hold every whole number below this one.
 _EXACT_IN_DOUBLES = 2**53
 
+# The outline of the observations has at most this many rows of four numbers, 32 MB, however many they are.
+OUTLINE_GROUPS = 2**20
+
+
+def within_reach(
+    history: DataFrame, observations: DataFrame, view: FeatureView, groups: int = OUTLINE_GROUPS
+) -> DataFrame:
+    """``history`` without most of the rows that ``join_features`` would shuffle in vain. No match is lost.
+
+    One scan outlines the observations: per hash group of keys, a bit for each key and the span of their times.
+    A history row stays if its bit is set and it is alive in that span. The span of all groups reaches the scan.
+    """
+    key_type = history.select(view.key).union(observations.select(view.key)).schema[0].dataType
+    key_hash = f"xxhash64(cast({view.key} as {key_type.simpleString()}))"
+    slot = f"pmod(shiftright({key_hash}, 6), {groups}) as _group", f"shiftleft(1L, int({key_hash} & 63)) as _bit"
+    time = F.col(view.time)
+    span = (F.min(time) - F.lit(view.lifetime)).alias("_from"), F.max(time).alias("_until")
+    asking = observations.where(F.col(view.key).isNotNull() & time.isNotNull()).selectExpr(view.time, *slot)
+    outline = materialize(asking.groupBy("_group").agg(F.bit_or("_bit").alias("_bits"), *span))
+
+    in_any_span = time.between(outline.select(F.min("_from")).scalar(), outline.select(F.max("_until")).scalar())
+    placed = history.where(in_any_span).selectExpr("*", *slot).join(F.broadcast(outline), "_group")
+    reached = placed.where(F.expr("_bits & _bit != 0") & time.between(F.col("_from"), F.col("_until")))
+    return reached.select(*map(quoted, history.columns))
+
 
 def newest_before(
     observations: DataFrame, history: DataFrame, view: FeatureView, drop_copies: bool = False, by_key: bool = False

@@ -105,7 +105,8 @@ def approx_column_quantiles(spark: SparkSession, data_dir: str, settings: Settin
 def diagnoses_with_features(workspace: Workspace) -> DataFrame:
     """Each distinct diagnosis with the newest unexpired feature row at its time, or nulls."""
     diagnoses = workspace.read("diagnoses").select(*DIAGNOSIS)
-    return point_in_time.join_features(diagnoses, workspace.read("feature_history"), FEATURE_VIEW, drop_copies=True)
+    history = point_in_time.within_reach(workspace.read("feature_history"), diagnoses, FEATURE_VIEW)
+    return point_in_time.join_features(diagnoses, history, FEATURE_VIEW, drop_copies=True)
 
 
 def _quarter_starts(before: datetime, count: int) -> list[datetime]:

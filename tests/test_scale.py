@@ -1,15 +1,18 @@
 """Properties that decide whether a job holds on a large cluster: pruned scans and evenly loaded tasks."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.diabetes import FEATURE_VIEW, FEATURES
 from riskloom.operators.ordering import number_rows
-from riskloom.operators.point_in_time import join_features
+from riskloom.operators.point_in_time import join_features, within_reach
 from riskloom.operators.skew import salted_join
 from riskloom.plans import evaluation, ingestion, monitoring, preparation, retrieval
-from tests.support import counting_scans, spark_options
+from tests.support import counting_scans, spark_options, tuples
 
 ROWS = 30_000
 
@@ -53,6 +56,19 @@ def test_the_point_in_time_join_spreads_a_hot_entity(spark, many_tasks, second):
     assert largest_task_share(joined) < 0.2
 
 
+@pytest.mark.parametrize("groups, most_rows", [(2**20, 8), (1, 300)], ids=["a roomy outline", "a crowded outline"])
+def test_only_history_that_observations_can_reach_is_shuffled(spark, groups, most_rows):
+    view = replace(FEATURE_VIEW, features=("bmi",), lifetime=timedelta(days=3))
+    at = "timestamp_ntz'2024-01-01' + make_dt_interval(int({})) as event_timestamp".format
+    history = spark.range(ROWS).selectExpr("id div 100 as patient_id", at("id % 100"), "id as write_id", "0f as bmi")
+    asked = spark.sql("from values (7, 10), (8, 20), (null, 50), (9, null), (-1, 15) as asked(patient_id, day)")
+    observations = asked.selectExpr("patient_id", at("day"))
+    reached = within_reach(history, observations, view, groups)
+    writes = {write_id for (write_id,) in tuples(reached, "write_id")}
+    assert writes >= {*range(707, 711), *range(817, 821)} and len(writes) <= most_rows
+    assert tuples(join_features(observations, reached, view)) == tuples(join_features(observations, history, view))
+
+
 @pytest.mark.parametrize(
     "job, pushed, unread",
     [
