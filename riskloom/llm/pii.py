@@ -8,6 +8,7 @@ Votes, traits and the classifier are Spark expressions within a document's row,
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
 import numpy as np
@@ -152,17 +153,30 @@ def _propose(texts: pa.Array) -> pa.Array:
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    """Spans are taken from the left, the longer first. ``rest`` is the text from offset ``done`` on."""
+    """Spans are taken from the left, the longer first, in time that is linear in the text however many they are.
 
-    def state(head: Column, rest: Column, done: Column) -> Column:
-        return F.struct(head.alias("head"), rest.alias("rest"), done.alias("done"))
+    With starts and ends sorted separately, a span overlaps no earlier one exactly if it starts at or after the end
+    before it. The text is cut as UTF-32, where finding an offset takes no scan.
+    """
 
-    def mask(so_far: Column, span: Column) -> Column:
-        head, rest, done = so_far["head"], so_far["rest"], so_far["done"]
-        marked = F.concat(head, F.left(rest, span["start"] - done), F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        end = F.greatest(done, span["end"])
-        return state(F.when(span["start"] >= done, marked).otherwise(head), F.substr(rest, end - done + 1), end)
+    def masked(row: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            piece = F.substring(row["wide"], 4 * start + 1, 4 * (end - start))
+            # Decoding drops one leading byte-order mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
 
-    keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
-    start = state(F.lit(""), text, F.lit(0))
-    return F.aggregate(F.sort_array(keyed)["span"], start, mask, lambda last: F.concat(last["head"], last["rest"]))
+        def mask(span: Column, place: Column) -> Column:
+            done, marker = row["ends"][place], F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), marker))
+
+        rest = between(F.element_at(row["ends"], -1), F.length(text))
+        return F.concat(F.array_join(F.transform(row["spans"], mask), ""), rest)
+
+    def unless_clean(found: Column) -> Column:
+        keyed = F.transform(found, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
+        ends = F.array_prepend(F.sort_array(found["end"]), 0).alias("ends")
+        row = F.struct(F.sort_array(keyed)["span"].alias("spans"), ends, F.encode(text, "UTF-32").alias("wide"))
+        return F.when(F.size(found) > 0, F.transform(F.array(row), masked)[0]).otherwise(text)
+
+    # As the argument of a lambda, a value is computed once and not again for every use.
+    return F.transform(F.array(spans), unless_clean)[0]

@@ -61,14 +61,34 @@ def test_votes_add_spans_and_leave_look_alikes_alone(spark, model):
     assert [text for _, text in redacted] == [*REDACTIONS.values(), *HARMLESS]
 
 
-def test_base_spans_equal_plain_patterns_on_scrambled_text(spark, model):
+def scrambled(spark, *more_fragments):
     random = Random(0)
-    fragments = [*"a_@. -+(é1", "25", "0007", "256", "4111111111111111", "a@b.c", "1.2.3"]
-    texts = ["".join(random.choices(fragments, k=25)) for _ in range(1500)]
-    for row in model.find(documents(spark, list(enumerate(texts)))).collect():
+    fragments = [*"a_@. -+(é1", "25", "0007", "256", "4111111111111111", "a@b.c", "1.2.3", *more_fragments]
+    return documents(spark, [(doc_id, "".join(random.choices(fragments, k=25))) for doc_id in range(1500)])
+
+
+def test_base_spans_equal_plain_patterns_on_scrambled_text(spark, model):
+    for row in model.find(scrambled(spark)).collect():
         assert [tuple(span)[:3] for span in row.spans if span.base] == plain_base_spans(row.text)
 
 
+def test_masking_equals_a_plain_loop_over_nested_and_touching_spans(spark, model):
+    docs = scrambled(spark, "\N{BYTE ORDER MARK}", "🦄", "\x00")
+    redacted = dict(tuples(model.redact(docs)))
+    for row in model.find(docs).collect():
+        expected, done = "", 0
+        for span in sorted(row.spans, key=lambda span: (span.start, -span.end, span.kind)):
+            if span.start >= done:
+                expected += f"{row.text[done : span.start]}[{span.kind.upper()}]"
+            done = max(done, span.end)
+        assert redacted[row.doc_id] == expected + row.text[done:]
+
+
+def test_a_long_address_list_is_masked_whole(spark, model):
+    docs = documents(spark, [(1, " é ".join(f"user{number}@example.com" for number in range(100_000)))])
+    assert model.redact(docs).first().text.split(" é ") == ["[EMAIL]"] * 100_000
+
+
 def test_odd_rows_and_endless_runs_pass_unchanged(spark, model):
     runs = [(90, "a" * 300_000 + " @"), (91, "7" * 300_000 + " 1.2.3"), (92, "9" * 5000 + ".1.1.1")]
     docs = with_clashing_columns(documents(spark, [*awkward_rows(), *runs]))
