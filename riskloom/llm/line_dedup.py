@@ -123,16 +123,23 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
 def _emit_variants(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         places = batch.drop_columns("line")
-        waiting: list[pa.RecordBatch] = []
+        waiting, count = [], 0
         for row, line in enumerate(batch["line"].to_pylist()):
             for hashes, gaps in _variants(line, max_edits):
-                emitted = places.take(np.full(len(hashes), row))
-                waiting.append(emitted.append_column("variant", pa.array(hashes)).append_column("gaps", gaps))
-                if sum(map(len, waiting)) >= _VARIANTS_AT_ONCE:
-                    yield pa.concat_batches(waiting)
-                    waiting = []
+                waiting.append((row, hashes, gaps))
+                count += len(hashes)
+                if count >= _VARIANTS_AT_ONCE:
+                    yield _with_places(places, waiting)
+                    waiting, count = [], 0
         if waiting:
-            yield pa.concat_batches(waiting)
+            yield _with_places(places, waiting)
+
+
+def _with_places(places: pa.RecordBatch, variants: list[tuple[int, np.ndarray, pa.ListArray]]) -> pa.RecordBatch:
+    rows, hashes, gaps = zip(*variants)
+    placed = places.take(np.repeat(rows, list(map(len, hashes))))
+    hashed = placed.append_column("variant", pa.array(np.concatenate(hashes)))
+    return hashed.append_column("gaps", pa.concat_arrays(gaps))
 
 
 def _variants(line: str, max_edits: int) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
