@@ -37,7 +37,8 @@ def within_reach(
     """``history`` without most of the rows that ``join_features`` would shuffle in vain. No match is lost.
 
     One scan outlines the observations: per hash group of keys, a bit for each key and the span of their times.
-    A history row stays if its bit is set and it is alive in that span. The span of all groups reaches the scan.
+    A history row stays if its bit is set and it is alive in that span. Of a history that is partitioned by its
+    time, only the partitions within the span of all groups are read.
     """
     key_type = history.select(view.key).union(observations.select(view.key)).schema[0].dataType
     key_hash = f"xxhash64(cast({view.key} as {key_type.simpleString()}))"

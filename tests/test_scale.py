@@ -15,6 +15,7 @@ from riskloom.plans import evaluation, ingestion, monitoring, preparation, retri
 from tests.support import counting_scans, spark_options, tuples
 
 ROWS = 30_000
+SHORT_LIVED = replace(FEATURE_VIEW, features=("bmi",), lifetime=timedelta(days=3))
 
 
 @pytest.fixture
@@ -56,17 +57,34 @@ def test_the_point_in_time_join_spreads_a_hot_entity(spark, many_tasks, second):
     assert largest_task_share(joined) < 0.2
 
 
+def on_day(day):
+    return f"timestamp_ntz'2024-01-01' + make_dt_interval(int({day})) as event_timestamp"
+
+
+@pytest.fixture
+def daily_history(spark):
+    return spark.range(ROWS).selectExpr("id div 100 as patient_id", on_day("id % 100"), "id as write_id", "0f as bmi")
+
+
 @pytest.mark.parametrize("groups, most_rows", [(2**20, 8), (1, 300)], ids=["a roomy outline", "a crowded outline"])
-def test_only_history_that_observations_can_reach_is_shuffled(spark, groups, most_rows):
-    view = replace(FEATURE_VIEW, features=("bmi",), lifetime=timedelta(days=3))
-    at = "timestamp_ntz'2024-01-01' + make_dt_interval(int({})) as event_timestamp".format
-    history = spark.range(ROWS).selectExpr("id div 100 as patient_id", at("id % 100"), "id as write_id", "0f as bmi")
+def test_only_history_that_observations_can_reach_is_shuffled(spark, daily_history, groups, most_rows):
     asked = spark.sql("from values (7, 10), (8, 20), (null, 50), (9, null), (-1, 15) as asked(patient_id, day)")
-    observations = asked.selectExpr("patient_id", at("day"))
-    reached = within_reach(history, observations, view, groups)
+    observations = asked.selectExpr("patient_id", on_day("day"))
+    reached = within_reach(daily_history, observations, SHORT_LIVED, groups)
     writes = {write_id for (write_id,) in tuples(reached, "write_id")}
     assert writes >= {*range(707, 711), *range(817, 821)} and len(writes) <= most_rows
-    assert tuples(join_features(observations, reached, view)) == tuples(join_features(observations, history, view))
+    pruned, whole = (tuples(join_features(observations, rows, SHORT_LIVED)) for rows in (reached, daily_history))
+    assert pruned == whole
+
+
+def test_partitions_of_other_days_are_not_read(spark, daily_history, tmp_path):
+    path = str(tmp_path / "history.parquet")
+    daily_history.coalesce(1).write.partitionBy("event_timestamp").parquet(path)
+    history = spark.read.schema(daily_history.schema).parquet(path)
+    observations = spark.range(1).selectExpr("7 as patient_id", on_day(15))
+    with spark_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}), counting_scans(spark, "history") as read:
+        assert len(within_reach(history, observations, SHORT_LIVED).collect()) == 4
+    assert sum(read) == 4 * ROWS // 100
 
 
 @pytest.mark.parametrize(
