@@ -19,6 +19,8 @@ from riskloom.operators import skew
 
 SLICE = "_slice"
 
+ROWS_PER_SORT = 400_000
+
 
 def slice_cuts(rows: DataFrame, column: str) -> list[float]:
     """Values of a numeric column that cut the table into even slices; none for a small table."""
@@ -76,6 +78,22 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     )
 
 
+def latest_in_small_tasks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """``latest_by`` for a table of any size. ``rows`` is read several times, so it should be a scan.
+
+    On its own, ``latest_by`` sorts all that a task reads, and a split of well-compressed files holds millions of
+    rows. Here they are first dealt out by key, about ``ROWS_PER_SORT`` to a task, and a hot key to several tasks.
+    """
+    tasks = math.ceil(rows.count() / ROWS_PER_SORT)
+    if tasks <= 1:
+        return latest_by(rows, [key], order)
+    key_hash = F.xxhash64(key)
+    if hot := skew.hot_keys(row[0] for row in skew.load_sample(rows.select(key_hash.alias("key")))):
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*order), skew.salt_count(key_hash, hot)))
+        rows = latest_by(salted.repartition(tasks, key, "_salt"), [key, "_salt"], order).drop("_salt")
+    return latest_by(rows.repartition(tasks, key), [key], order)
+
+
 def _window_totals(rows: DataFrame, by: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(*by).orderBy(order)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)

@@ -11,6 +11,7 @@ wants a few keys opens a few buckets.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -33,17 +34,27 @@ MAX_PARTS = 12
 BUCKET_BYTES = 2**27
 MAX_BUCKETS = 2**16
 
+# How much Parquet one task merges. In memory, the rows take many times as much.
+MERGE_BYTES = 2**23
+
 
 class VersionedTable:
     """A table, empty at first, whose updates cost in proportion to the change and not to the table.
 
     ``merge`` turns appends into upserts. It reduces rows that belong together to one, and must give the same
     result in whichever order and grouping it meets them, as "keep the newest" and "add up" do. ``key`` is the
-    whole-number column by which rows are looked up; rows that belong together have the same.
+    whole-number column by which rows are looked up; rows that belong together have the same. ``unique_key`` says
+    that ``merge`` leaves one row per key, so that parts can be dealt out evenly by key before they are merged.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, ddl: str, merge: Merge | None = None, key: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        ddl: str,
+        merge: Merge | None = None,
+        key: str | None = None,
+        unique_key: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -51,6 +62,7 @@ class VersionedTable:
         self._schema = StructType.fromDDL(ddl)
         self._merge = merge
         self._key = key
+        self._unique_key = unique_key
         self._version = 0
         self._commit: dict = {"parts": [], "marks": {}}
 
@@ -147,7 +159,10 @@ class VersionedTable:
 
     def _read_parts(self, parts: Sequence[dict]) -> DataFrame:
         rows = self._scan(self._folders(parts))
-        return self._merged(rows) if self._must_merge(parts) else rows
+        if not self._must_merge(parts):
+            return rows
+        tasks = math.ceil(sum(part["bytes"] for part in parts) / MERGE_BYTES)
+        return self._merged(rows.repartition(tasks, self._key) if self._unique_key and tasks > 1 else rows)
 
     def _must_merge(self, parts: Sequence[dict]) -> bool:
         return self._merge is not None and len(parts) > 1

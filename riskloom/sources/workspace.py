@@ -73,6 +73,8 @@ class Workspace:
         files.write_csv(rows, path, partition_by)
         return path
 
-    def stored(self, name: str, ddl: str, merge: Merge | None = None, key: str | None = None) -> VersionedTable:
+    def stored(
+        self, name: str, ddl: str, merge: Merge | None = None, key: str | None = None, unique_key: bool = False
+    ) -> VersionedTable:
         """A table in the output folder that jobs keep up to date from run to run."""
-        return VersionedTable(self.spark, self.output(name), ddl, merge, key)
+        return VersionedTable(self.spark, self.output(name), ddl, merge, key, unique_key)

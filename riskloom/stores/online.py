@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import moment
-from riskloom.operators.ordering import latest_by
+from riskloom.operators.ordering import latest_by, latest_in_small_tasks
 from riskloom.operators.point_in_time import is_servable
 from riskloom.sources.versioned import KeyedReader, Marks
 from riskloom.sources.workspace import Workspace
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 def newest_rows(history: DataFrame, view: FeatureView) -> DataFrame:
     """Each entity's newest history row, with all its features taken from that one row."""
     rows = history.selectExpr(view.key, view.tiebreak, view.time, *view.features)
-    return latest_by(rows, [view.key], [view.time, view.tiebreak])
+    return latest_in_small_tasks(rows, view.key, [view.time, view.tiebreak])
 
 
 def load_ends(after: datetime, until: datetime, months: int) -> Iterator[datetime]:
@@ -50,6 +50,7 @@ class OnlineStore:
             f"{view.key} bigint, {view.time} timestamp_ntz, {view.feature_ddl}, {origin}",
             lambda rows: latest_by(rows, [view.key], [view.time, "turn", "push_id", "slot", view.tiebreak]),
             view.key,
+            unique_key=True,
         )
 
     @property

@@ -8,10 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.diabetes import FEATURE_VIEW, FEATURES
+from riskloom.operators import ordering
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.point_in_time import join_features, within_reach
 from riskloom.operators.skew import salted_join
 from riskloom.plans import evaluation, ingestion, monitoring, preparation, retrieval
+from riskloom.sources import versioned
+from riskloom.sources.workspace import Workspace
+from riskloom.stores.online import OnlineStore, newest_rows
 from tests.support import counting_scans, spark_options, tuples
 
 ROWS = 30_000
@@ -66,6 +70,30 @@ def daily_history(spark):
     return spark.range(ROWS).selectExpr("id div 100 as patient_id", on_day("id % 100"), "id as write_id", "0f as bmi")
 
 
+def sorts_before_the_first_shuffle(rows, capsys):
+    rows.explain()
+    return "Sort" in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize("hot_key", ["patient_id", "0", "null"])
+def test_newest_rows_are_sorted_in_small_tasks(spark, sliced, daily_history, monkeypatch, capsys, hot_key):
+    monkeypatch.setattr(ordering, "ROWS_PER_SORT", ROWS // 20)
+    history = daily_history.withColumn("patient_id", F.expr(f"if(write_id % 2 = 0, {hot_key}, patient_id)"))
+    newest = newest_rows(history, SHORT_LIVED)
+    assert not sorts_before_the_first_shuffle(newest, capsys) and newest.rdd.getNumPartitions() == 20
+    expected = ordering.latest_by(history, ["patient_id"], ["event_timestamp", "write_id"])
+    assert tuples(newest) == tuples(expected, *newest.columns)
+
+
+def test_large_parts_of_the_store_are_merged_in_small_tasks(spark, daily_history, settings, monkeypatch, capsys):
+    store = OnlineStore(Workspace(spark, "unused", settings), SHORT_LIVED)
+    for days in (50, 20):
+        store.upsert(newest_rows(daily_history.where(f"write_id % 100 < {days}"), SHORT_LIVED), {})
+    monkeypatch.setattr(versioned, "MERGE_BYTES", 1000)
+    assert not sorts_before_the_first_shuffle(store.read(), capsys)
+    assert tuples(store.read(), "write_id") == [(write_id,) for write_id in range(49, ROWS, 100)]
+
+
 @pytest.mark.parametrize("groups, most_rows", [(2**20, 8), (1, 300)], ids=["a roomy outline", "a crowded outline"])
 def test_only_history_that_observations_can_reach_is_shuffled(spark, daily_history, groups, most_rows):
     asked = spark.sql("from values (7, 10), (8, 20), (null, 50), (9, null), (-1, 15) as asked(patient_id, day)")
