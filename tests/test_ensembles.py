@@ -119,3 +119,12 @@ def test_encoded_inputs_are_fitted_in_blocks_and_scored_in_batches(spark, patien
     options = replace(QUICK, grids=dict.fromkeys(FEW_TREES, {}))
     scored = training.train_on_encoded_inputs(spark, patients_dir, replace(settings, training=options))
     assert scored.where("probability between 0 and 1").count() == 2 * 300
+
+
+def test_boosting_takes_one_pass_per_level_and_frees_its_rows(spark, in_blocks):
+    assert in_blocks.binned.block_count > 1
+    stored = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with counting_jobs(spark) as jobs:
+        estimators.fit("boosted_trees", {"trees": 10, "max_depth": 2}, in_blocks, seed=1)
+    assert len(jobs) <= 10 * 2 + 1
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= stored
