@@ -121,6 +121,42 @@ def test_encoded_inputs_are_fitted_in_blocks_and_scored_in_batches(spark, patien
     assert scored.where("probability between 0 and 1").count() == 2 * 300
 
 
+@contextmanager
+def counting_jobs(spark):
+    """Gives a list that, once the block has ended, holds the ids of the Spark jobs that it ran."""
+    context, jobs = spark.sparkContext, []
+
+    def last_job():
+        spark.range(1).collect()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(context.statusTracker().getJobIdsForGroup())
+
+    before = last_job()
+    yield jobs
+    jobs += range(before + 1, last_job())
+
+
+@pytest.mark.parametrize(
+    "family, name, values", [("random_forest", "min_leaf", (5, 300)), ("boosted_trees", "learning_rate", (0.05, 0.5))]
+)
+def test_settings_that_share_their_passes_give_the_models_of_single_fits(in_blocks, family, name, values):
+    grid = [{"trees": depth, "max_depth": depth, name: value} for depth in (2, 3) for value in values]
+    together = [model.learned.nodes for model in estimators.fit_each(family, grid, in_blocks, seed=1)]
+    assert together == [estimators.fit(family, params, in_blocks, seed=1).learned.nodes for params in grid]
+    assert together[2] != together[3]
+
+
+def test_more_boosted_settings_take_no_more_passes(spark, cases):
+    counts = []
+    for rates in ((0.1,), (0.05, 0.1, 0.2)):
+        grids = {"boosted_trees": {"trees": (4,), "max_depth": (3,), "learning_rate": rates}}
+        with counting_jobs(spark) as jobs:
+            search.tune(cases, COLUMNS, ["id"], TrainingSettings(folds=2, grids=grids))
+        counts.append(len(jobs))
+    added_trials, jobs_per_recall = 2 * 2, 2
+    assert counts[1] - counts[0] <= added_trials * jobs_per_recall
+
+
 def test_boosting_takes_one_pass_per_level_and_frees_its_rows(spark, in_blocks):
     assert in_blocks.binned.block_count > 1
     stored = set(spark.sparkContext._jsc.getPersistentRDDs())
