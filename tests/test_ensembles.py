@@ -157,6 +157,24 @@ def test_more_boosted_settings_take_no_more_passes(spark, cases):
     assert counts[1] - counts[0] <= added_trials * jobs_per_recall
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.prepare_train_and_serve,
+    ],
+)
+def test_the_train_stage_boosts_each_fold_once(spark, patients_dir, settings, without_vectors, monkeypatch, job):
+    def grow(binned, grid, seed, grow=boosting.grow):
+        sizes.append(len(grid))
+        return grow(binned, grid, seed)
+
+    sizes = []
+    monkeypatch.setattr(boosting, "grow", grow)
+    grids = {"boosted_trees": {"trees": (2,), "max_depth": (1, 2), "learning_rate": (0.05, 0.1)}}
+    job(spark, patients_dir, replace(settings, training=TrainingSettings(folds=2, oversample=False, grids=grids)))
+    assert sizes == [4, 4, 1]
+
+
 def test_boosting_takes_one_pass_per_level_and_frees_its_rows(spark, in_blocks):
     assert in_blocks.binned.block_count > 1
     stored = set(spark.sparkContext._jsc.getPersistentRDDs())
