@@ -162,6 +162,7 @@ def test_more_boosted_settings_take_no_more_passes(spark, cases):
     [
         training.prepare_train_and_serve,
         training.train_and_register_models,
+        training.prepare_and_train,
     ],
 )
 def test_the_train_stage_boosts_each_fold_once(spark, patients_dir, settings, without_vectors, monkeypatch, job):
