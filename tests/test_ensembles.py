@@ -177,6 +177,13 @@ def test_the_train_stage_boosts_each_fold_once(spark, patients_dir, settings, wi
     assert sizes == [4, 4, 1]
 
 
+def test_a_forest_of_any_size_takes_one_pass_per_level(spark, in_blocks):
+    assert in_blocks.binned.block_count > 1
+    with counting_jobs(spark) as jobs:
+        estimators.fit("random_forest", {"trees": 500, "max_depth": 7}, in_blocks, seed=1)
+    assert len(jobs) <= 7 + 1
+
+
 def test_boosting_takes_one_pass_per_level_and_frees_its_rows(spark, in_blocks):
     assert in_blocks.binned.block_count > 1
     stored = set(spark.sparkContext._jsc.getPersistentRDDs())
