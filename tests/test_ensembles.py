@@ -177,6 +177,14 @@ def test_the_train_stage_boosts_each_fold_once(spark, patients_dir, settings, wi
     assert sizes == [4, 4, 1]
 
 
+def test_importances_of_both_ensembles_come_from_one_binned_table(spark, patients_dir, settings, monkeypatch):
+    binned = []
+    monkeypatch.setattr(training_set, "bin_rows", lambda *given: binned.append(given) or bins.bin_rows(*given))
+    report = experiments.feature_importance_report(spark, patients_dir, replace(settings, training=QUICK))
+    leading = report.where("model_name = 'boosted_trees' and rank_no <= 2").collect()
+    assert len(binned) == 1 and {row.feature for row in leading} == {"highbp", "highchol"}
+
+
 def test_a_forest_of_any_size_takes_one_pass_per_level(spark, in_blocks):
     assert in_blocks.binned.block_count > 1
     with counting_jobs(spark) as jobs:
