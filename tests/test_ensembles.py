@@ -192,6 +192,11 @@ def test_a_forest_of_any_size_takes_one_pass_per_level(spark, in_blocks):
     assert len(jobs) <= 7 + 1
 
 
+def test_the_served_forest_is_retrained_in_blocks(spark, patients_dir, settings, without_vectors):
+    scored = training.retrain_register_and_score(spark, patients_dir, replace(settings, training=QUICK))
+    assert scored.where("model_version = 1 and probability between 0 and 1").count() == 300
+
+
 def test_boosting_takes_one_pass_per_level_and_frees_its_rows(spark, in_blocks):
     assert in_blocks.binned.block_count > 1
     stored = set(spark.sparkContext._jsc.getPersistentRDDs())
