@@ -7,6 +7,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -204,3 +205,12 @@ def test_boosting_takes_one_pass_per_level_and_frees_its_rows(spark, in_blocks):
         estimators.fit("boosted_trees", {"trees": 10, "max_depth": 2}, in_blocks, seed=1)
     assert len(jobs) <= 10 * 2 + 1
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= stored
+
+
+def test_the_sums_of_few_boosting_tasks_need_no_merge_tree(in_blocks, monkeypatch):
+    monkeypatch.setattr(boosting, "_BLOCKS_WORTH_A_TASK", 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting, "_SUMS_PER_MERGE", 2)
+        merged = estimators.fit("boosted_trees", FEW_TREES["boosted_trees"], in_blocks, seed=1).learned.nodes
+    monkeypatch.setattr(RDD, "treeReduce", lambda *_: pytest.fail("built a merge tree for a few sums"))
+    assert estimators.fit("boosted_trees", FEW_TREES["boosted_trees"], in_blocks, seed=1).learned.nodes == merged
