@@ -214,3 +214,9 @@ def test_the_sums_of_few_boosting_tasks_need_no_merge_tree(in_blocks, monkeypatc
         merged = estimators.fit("boosted_trees", FEW_TREES["boosted_trees"], in_blocks, seed=1).learned.nodes
     monkeypatch.setattr(RDD, "treeReduce", lambda *_: pytest.fail("built a merge tree for a few sums"))
     assert estimators.fit("boosted_trees", FEW_TREES["boosted_trees"], in_blocks, seed=1).learned.nodes == merged
+
+
+def test_logistic_iterations_start_only_tasks_that_are_worth_their_start(spark):
+    rows = spark.range(300_000).selectExpr("id", "id % 7 as level", "int(id % 2) as true_class")
+    vectors = TrainingSet(rows, ["level"], ["id"]).vectors(estimators.FAMILIES["logistic_regression"].rows_per_task)
+    assert (vectors.rdd.getNumPartitions(), vectors.count()) == (2, 300_000)
