@@ -1,5 +1,6 @@
 """Forests and boosted trees: the same rules as Spark ML's, in few passes over compact rows."""
 
+import time
 from contextlib import contextmanager
 from dataclasses import replace
 from operator import itemgetter
@@ -220,3 +221,24 @@ def test_logistic_iterations_start_only_tasks_that_are_worth_their_start(spark):
     rows = spark.range(300_000).selectExpr("id", "id % 7 as level", "int(id % 2) as true_class")
     vectors = TrainingSet(rows, ["level"], ["id"]).vectors(estimators.FAMILIES["logistic_regression"].rows_per_task)
     assert (vectors.rdd.getNumPartitions(), vectors.count()) == (2, 300_000)
+
+
+def test_few_fits_queue_before_the_passes_of_the_boosted_refit(cases, monkeypatch):
+    def recalls(family, shared, *_):
+        if family != "boosted_trees":
+            started.append(family)
+            while not beside:
+                time.sleep(0.01)
+        return dict.fromkeys(shared, 0.5)
+
+    def refit(family, *_):
+        if family == "boosted_trees":
+            time.sleep(1)
+            beside.append(list(started))
+
+    started, beside = [], []
+    monkeypatch.setattr(search, "_held_out_recalls", recalls)
+    monkeypatch.setattr(estimators, "fit", refit)
+    tuned = search.tune(cases, COLUMNS, ["id"], TrainingSettings(folds=2))
+    assert len(beside[0]) <= 3 and "random_forest" not in beside[0]
+    assert [len(trial.fold_recalls) for one in tuned for trial in one.trials] == [2] * 13
