@@ -14,7 +14,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from riskloom.diabetes import ANSWERS, FEATURES, TARGET
-from riskloom.models import bins, boosting, ensembles, estimators, forests, search, training_set, trees
+from riskloom.models import bins, boosting, ensembles, estimators, forests, paths, search, training_set, trees
 from riskloom.models.training_set import TrainingSet, feature_vector
 from riskloom.plans import experiments, training
 from riskloom.settings import STANDARD_PARAMS, TrainingSettings
@@ -242,3 +242,16 @@ def test_few_fits_queue_before_the_passes_of_the_boosted_refit(cases, monkeypatc
     tuned = search.tune(cases, COLUMNS, ["id"], TrainingSettings(folds=2))
     assert len(beside[0]) <= 3 and "random_forest" not in beside[0]
     assert [len(trial.fold_recalls) for one in tuned for trial in one.trials] == [2] * 13
+
+
+def test_a_forest_finds_the_same_nodes_a_level_at_a_time(in_blocks):
+    binned, params = in_blocks.binned, STANDARD_PARAMS["random_forest"] | {"trees": 1, "max_depth": paths.MAX_LEVELS}
+    ((tree,),) = forests.grow(binned, in_blocks.class_weights, [params], seed=1)
+    tree = tree._replace(open=range(np.searchsorted(tree.nodes["depth"], paths.MAX_LEVELS), len(tree.nodes)))
+    level, cut_counts = forests._Level(tree, tree.tried(len(COLUMNS), 2, seed=1), [0]), list(map(len, binned.cuts))
+    by_path, by_node = (forests._Counter(level, np.cumsum([0, *cut_counts]), seed=1) for _ in range(2))
+    by_node._tests = None
+    for block in binned.blocks().collect():
+        for counter in (by_path, by_node):
+            counter.add(forests._prepare(cut_counts, block))
+    assert by_path._tests and by_path.counts().any() and np.array_equal(by_path.counts(), by_node.counts())
