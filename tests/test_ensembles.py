@@ -255,3 +255,13 @@ def test_a_forest_finds_the_same_nodes_a_level_at_a_time(in_blocks):
         for counter in (by_path, by_node):
             counter.add(forests._prepare(cut_counts, block))
     assert by_path._tests and by_path.counts().any() and np.array_equal(by_path.counts(), by_node.counts())
+
+
+def test_tasks_that_divide_the_trees_grow_the_same_forest(in_blocks, monkeypatch):
+    binned, params = in_blocks.binned, {"trees": 40, "max_depth": 2}
+    dealt = [(block.copy_no, block.number) for block in binned.blocks(copies=3).collect()]
+    assert sorted(dealt) == [(copy, number) for copy in range(3) for number in range(binned.block_count)]
+    divided = estimators.fit("random_forest", params, in_blocks, seed=1)
+    monkeypatch.setattr(forests, "_BLOCKS_WORTH_A_TASK", 0)
+    undivided = estimators.fit("random_forest", params, in_blocks, seed=1)
+    assert divided.learned.nodes == undivided.learned.nodes and divided.importances() == undivided.importances()
