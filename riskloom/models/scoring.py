@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from riskloom.functions.literals import double_sql, quoted
+from riskloom.models import paths
 from riskloom.session import materialize
 
 # Terms and nodes of all models together; about 100 MB.
@@ -28,8 +29,12 @@ MAX_BROADCAST_PARAMETERS = 2_000_000
 # A longer expression would compile to a method that the JVM declines to optimize.
 _MAX_INLINE_TERMS = 64
 
+# Trees that use no more pairs of feature and cut than this share one comparison per pair and row.
+_MAX_SHARED_TESTS = 4096
+
 _ROWS_PER_GROUP = 250_000
 _STEPS_AT_ONCE = 2**15
+_ROWS_AT_ONCE = 2**14
 _MODEL_KEY = "concat(served_version, ':', served_model) as _model"
 
 Predictor = Callable[[np.ndarray], np.ndarray]
@@ -176,14 +181,33 @@ def _leaf_sum(nodes: pa.StructArray, features: list[str], max_depth: int | None)
     while depth != max_depth and len(level := children[level[~is_leaf[level]]].ravel()):
         depth += 1
 
+    tests, test_of = _distinct_tests(feature, cut)
+    shared_depth = min(depth, paths.MAX_LEVELS) if len(tests) <= _MAX_SHARED_TESTS else 0
+    *inner, ends = paths.unfold(children, roots, shared_depth)
+    met = [test_of[nodes] for nodes in inner]
+    cuts_by_feature = {place: cut[tests[feature[tests] == place], None] for place in np.unique(feature[tests])}
+
+    def after_shared_tests(values: np.ndarray) -> Iterator[np.ndarray]:
+        """The node of each row, for a few trees at a time."""
+        at_once = max(1, _STEPS_AT_ONCE // max(len(values), ends.shape[1]))
+        groups = [slice(first, first + at_once) for first in range(0, len(roots), at_once)]
+        if not shared_depth:
+            yield from (ends[trees] for trees in groups)
+            return
+        passing = np.vstack([paths.pack(values[:, place].copy() <= cuts) for place, cuts in cuts_by_feature.items()])
+        for trees in groups:
+            reached = ends[trees]
+            taken = paths.follow(passing, [lines[trees] for lines in met], len(reached), len(values))
+            yield reached.take(taken + np.arange(0, reached.size, ends.shape[1])[:, None], mode="wrap")
+
     def total(values: np.ndarray) -> np.ndarray:
+        if len(values) > _ROWS_AT_ONCE:
+            return np.concatenate([total(half) for half in np.array_split(values, 2)])
         result = np.zeros(len(values))
         cells = values.ravel()
         row_start = np.arange(len(values)) * values.shape[1]
-        trees_at_once = max(1, _STEPS_AT_ONCE // len(values))
-        for first in range(0, len(roots), trees_at_once):
-            at = roots[first : first + trees_at_once, None]
-            for _ in range(depth):
+        for at in after_shared_tests(values):
+            for _ in range(depth - shared_depth):
                 at = children.take(2 * at + (cells.take(row_start + feature.take(at)) <= cut.take(at)))
             for leaves in leaf_value.take(at):
                 result += leaves
@@ -192,6 +216,12 @@ def _leaf_sum(nodes: pa.StructArray, features: list[str], max_depth: int | None)
     return total, len(roots)
 
 
+def _distinct_tests(feature: np.ndarray, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One node for each pair of feature and cut, in their order, and each node's place among those."""
+    cuts, cut_no = np.unique(cut, return_inverse=True)
+    return np.unique(feature * len(cuts) + cut_no, return_index=True, return_inverse=True)[1:]
+
+
 def _feature_places(entries: pa.StructArray, features: list[str]) -> np.ndarray:
     names = entries.field("feature")
     places = pc.index_in(names, pa.array(features))

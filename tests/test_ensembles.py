@@ -14,7 +14,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from riskloom.diabetes import ANSWERS, FEATURES, TARGET
-from riskloom.models import bins, boosting, ensembles, estimators, forests, paths, search, training_set, trees
+from riskloom.models import bins, boosting, ensembles, estimators, forests, paths, scoring, search, training_set, trees
 from riskloom.models.training_set import TrainingSet, feature_vector
 from riskloom.plans import experiments, training
 from riskloom.settings import STANDARD_PARAMS, TrainingSettings
@@ -265,3 +265,19 @@ def test_tasks_that_divide_the_trees_grow_the_same_forest(in_blocks, monkeypatch
     monkeypatch.setattr(forests, "_BLOCKS_WORTH_A_TASK", 0)
     undivided = estimators.fit("random_forest", params, in_blocks, seed=1)
     assert divided.learned.nodes == undivided.learned.nodes and divided.importances() == undivided.importances()
+
+
+def test_shared_comparisons_score_exactly_like_a_walk_per_row(in_blocks, monkeypatch):
+    params = {"trees": 5, "max_depth": 10, "min_leaf": 2}
+    model = estimators.fit("random_forest", params, in_blocks, seed=1).learned._definition()
+    choices = [[*cuts, np.nan, np.inf, -np.inf] for cuts in in_blocks.binned.cuts]
+    random = np.random.default_rng(2)
+    values = np.column_stack([random.choice(among, 20_001) for among in choices])
+
+    def probabilities():
+        predictors = [scoring.predictor(model, 0, list(COLUMNS), depth) for depth in (None, 0, 3, 8)]
+        return [predict(batch).tolist() for predict in predictors for batch in (values, values[:1])]
+
+    shared = probabilities()
+    monkeypatch.setattr(scoring, "_MAX_SHARED_TESTS", 0)
+    assert shared == probabilities()
