@@ -244,13 +244,14 @@ def test_few_fits_queue_before_the_passes_of_the_boosted_refit(cases, monkeypatc
     assert [len(trial.fold_recalls) for one in tuned for trial in one.trials] == [2] * 13
 
 
-def test_a_forest_finds_the_same_nodes_a_level_at_a_time(in_blocks):
+def test_a_forest_finds_the_same_nodes_a_level_at_a_time(in_blocks, monkeypatch):
     binned, params = in_blocks.binned, STANDARD_PARAMS["random_forest"] | {"trees": 1, "max_depth": paths.MAX_LEVELS}
     ((tree,),) = forests.grow(binned, in_blocks.class_weights, [params], seed=1)
     tree = tree._replace(open=range(np.searchsorted(tree.nodes["depth"], paths.MAX_LEVELS), len(tree.nodes)))
     level, cut_counts = forests._Level(tree, tree.tried(len(COLUMNS), 2, seed=1), [0]), list(map(len, binned.cuts))
-    by_path, by_node = (forests._Counter(level, np.cumsum([0, *cut_counts]), seed=1) for _ in range(2))
-    by_node._tests = None
+    by_path = forests._Counter(level, np.cumsum([0, *cut_counts]), seed=1)
+    monkeypatch.setattr(paths, "MAX_LEVELS", 0)
+    by_node = forests._Counter(level, np.cumsum([0, *cut_counts]), seed=1)
     for block in binned.blocks().collect():
         for counter in (by_path, by_node):
             counter.add(forests._prepare(cut_counts, block))
@@ -281,3 +282,12 @@ def test_shared_comparisons_score_exactly_like_a_walk_per_row(in_blocks, monkeyp
     shared = probabilities()
     monkeypatch.setattr(scoring, "_MAX_SHARED_TESTS", 0)
     assert shared == probabilities()
+
+
+def test_boosting_counts_two_of_the_finest_features_in_one_go():
+    values = np.random.default_rng(3).integers(0, bins.BINS, (2, 500), np.uint8)
+    bundles = boosting._bundles([np.arange(bins.BINS - 1)] * 2)
+    (codes,) = boosting._codes(bundles, bins.Block(0, np.zeros(500, np.uint8), values))
+    (sums,) = boosting._by_feature(np.bincount(codes, minlength=bins.BINS**2) * (1 + 3j), bundles)
+    counts = np.array([np.bincount(line, minlength=bins.BINS) for line in values])
+    assert np.array_equal(sums, np.dstack([counts, 3 * counts]))
